@@ -14,6 +14,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.session import checkpointed
 from martworks.functions.geo import EARTH_RADIUS_KM, haversine_km, sphere_xyz
 
 #: Largest place list inlined into the plan as a literal array.
@@ -83,7 +84,7 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, lat: str, lon: str, o
     earth's diameter every place is a candidate, so the loop ends after at
     most five rounds.
     """
-    keyed = points.withColumn("_ptid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    keyed = checkpointed(points.withColumn("_ptid", F.monotonically_increasing_id()))
     size = start_km
     pending = keyed
     results = []
@@ -99,7 +100,7 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, lat: str, lon: str, o
         results.append(done)
         if final:
             break
-        pending = pending.join(done.select("_ptid"), "_ptid", "left_anti").checkpoint(eager=True)
+        pending = checkpointed(pending.join(done.select("_ptid"), "_ptid", "left_anti"))
         size *= 8
     found = results[0]
     for r in results[1:]:

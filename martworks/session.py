@@ -81,3 +81,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(spark: SparkSession, layer: str, name: str) -> str:
     """Stable location of a warehouse table, ``<warehouse>/<layer>/<name>``."""
     return _join(warehouse_dir(spark), layer, name)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its
+    lineage, so later stages and retries reuse the same rows."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

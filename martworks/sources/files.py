@@ -28,7 +28,12 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType, sep: str = ",",
     return df
 
 
+_INTEGRAL = ("byte", "short", "integer", "long")
+
+
 def _typed_field(text, data_type: DataType, timestamp_format: str | None):
+    if data_type.typeName() in _INTEGRAL:
+        return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(data_type))
     if data_type.typeName() == "timestamp" and timestamp_format:
         return F.try_to_timestamp(text, F.lit(timestamp_format))
     if data_type.typeName() == "string":
@@ -38,7 +43,7 @@ def _typed_field(text, data_type: DataType, timestamp_format: str | None):
 
 def parse_delimited(lines: DataFrame, line_col: str, schema: StructType, sep: str = ",",
                     not_null: Sequence[str] = (), empty_as_null: bool = True,
-                    timestamp_format: str | None = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+                    timestamp_format: str | None = "yyyy-MM-dd HH:mm:ss", null_value: str | None = None) -> DataFrame:
     """Split text lines into typed fields and flag the lines that do not
     parse.  A line is good when it has exactly ``len(schema)`` fields, every
     non-empty field converts to its type, and the ``not_null`` fields are not
@@ -50,7 +55,9 @@ def parse_delimited(lines: DataFrame, line_col: str, schema: StructType, sep: st
     checks = [F.size(parts) == n]
     typed = []
     for f, text in zip(schema.fields, raw):
-        empty = text == F.lit("")
+        if null_value is not None:
+            text = F.when(text != F.lit(null_value), text)
+        empty = F.coalesce(text == F.lit(""), F.lit(null_value is not None))
         value = _typed_field(text, f.dataType, timestamp_format)
         if empty_as_null:
             value = F.when(~empty, value)

@@ -1,0 +1 @@
+"""Structured Streaming sources, stateful operators and exactly-once sinks."""
