@@ -287,3 +287,112 @@ def snapshot_journal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def courier_layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return courier_layer_row_counts(_pages(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+
+_DELIVERY_ELEMENTS = """
+WITH e AS (
+  SELECT id AS page_id, update_ts, entity, unnest(json_extract(object_value, '$[*]')) AS j,
+         unnest(range(CAST(coalesce(json_array_length(object_value), 0) AS BIGINT))) AS position
+  FROM api_snapshots WHERE entity = 'deliveries' AND json_valid(object_value)),
+d AS (
+  SELECT page_id, CAST(position AS INTEGER) AS position, update_ts,
+    json_extract_string(j, '$.order_id') AS order_id,
+    coalesce(try_strptime(json_extract_string(j, '$.order_ts'), '%Y-%m-%d %H:%M:%S.%f'),
+             try_strptime(json_extract_string(j, '$.order_ts'), '%Y-%m-%d %H:%M:%S')) AS order_ts,
+    json_extract_string(j, '$.delivery_id') AS delivery_id,
+    json_extract_string(j, '$.courier_id') AS courier_id,
+    json_extract_string(j, '$.address') AS address,
+    coalesce(try_strptime(json_extract_string(j, '$.delivery_ts'), '%Y-%m-%d %H:%M:%S.%f'),
+             try_strptime(json_extract_string(j, '$.delivery_ts'), '%Y-%m-%d %H:%M:%S')) AS delivery_ts,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.rate'), '-?[0-9]+')
+         THEN TRY_CAST(json_extract_string(j, '$.rate') AS INTEGER) END AS rate,
+    TRY_CAST(json_extract_string(j, '$.sum') AS DECIMAL(14,2)) AS sum,
+    TRY_CAST(json_extract_string(j, '$.tip_sum') AS DECIMAL(14,2)) AS tip_sum
+  FROM e),
+couriers AS (
+  SELECT courier_id, courier_name FROM (
+    SELECT json_extract_string(j, '$._id') AS courier_id, json_extract_string(j, '$.name') AS courier_name,
+           row_number() OVER (PARTITION BY json_extract_string(j, '$._id')
+                              ORDER BY update_ts DESC, json_extract_string(j, '$.name') DESC NULLS LAST) AS rn
+    FROM (SELECT update_ts, unnest(json_extract(object_value, '$[*]')) AS j FROM api_snapshots
+          WHERE entity = 'couriers' AND json_valid(object_value))
+    WHERE json_extract_string(j, '$._id') IS NOT NULL) WHERE rn = 1),
+versions AS (
+  SELECT delivery_id, order_id, courier_id, address, order_ts, delivery_ts, rate, sum, tip_sum FROM (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY update_ts DESC, rate DESC NULLS LAST,
+      tip_sum DESC NULLS LAST, order_id DESC NULLS LAST, courier_id DESC NULLS LAST, address DESC NULLS LAST,
+      order_ts DESC NULLS LAST, delivery_ts DESC NULLS LAST, sum DESC NULLS LAST) AS rn
+    FROM d WHERE delivery_id IS NOT NULL) WHERE rn = 1),
+fact AS (
+  SELECT v.* FROM versions v WHERE rate BETWEEN 1 AND 5 AND courier_id IN (SELECT courier_id FROM couriers))
+"""
+
+COURIER_DIMENSION_SQL = _DELIVERY_ELEMENTS + "SELECT * FROM couriers"
+
+LATEST_DELIVERY_SNAPSHOT_SQL = _DELIVERY_ELEMENTS + """
+SELECT page_id, position, order_id, order_ts, delivery_id, courier_id, address, delivery_ts, rate, sum, tip_sum, update_ts
+FROM d WHERE update_ts = (SELECT max(update_ts) FROM api_snapshots WHERE entity = 'deliveries')
+"""
+
+COURIER_DELIVERIES_SQL = _DELIVERY_ELEMENTS + "SELECT * FROM fact"
+
+DELIVERY_ORPHANS_SQL = _DELIVERY_ELEMENTS + """
+SELECT delivery_id, courier_id FROM versions
+WHERE courier_id IS NOT NULL AND courier_id NOT IN (SELECT courier_id FROM couriers)
+"""
+
+DELIVERY_RULE_CHECK_SQL = _DELIVERY_ELEMENTS + """
+SELECT delivery_id, failed FROM (
+  SELECT delivery_id, list_sort(list_filter([
+    CASE WHEN NOT coalesce(delivery_ts >= order_ts, true) THEN 'delivered_after_order' END,
+    CASE WHEN NOT coalesce(rate BETWEEN 1 AND 5, true) THEN 'rate_range' END,
+    CASE WHEN rate IS NULL THEN 'rate_not_null' END,
+    CASE WHEN NOT coalesce(sum >= 0, true) THEN 'sum_not_negative' END,
+    CASE WHEN NOT coalesce(tip_sum >= 0, true) THEN 'tip_not_negative' END], lambda x: x IS NOT NULL)) AS failed
+  FROM versions) WHERE len(failed) > 0
+"""
+
+COURIER_ORDERS_SQL = _DELIVERY_ELEMENTS + """
+SELECT order_id, order_ts, deliveries FROM (
+  SELECT order_id, order_ts, count(*) OVER (PARTITION BY order_id) AS deliveries,
+         row_number() OVER (PARTITION BY order_id ORDER BY delivery_ts DESC NULLS LAST, delivery_id DESC NULLS LAST,
+                                                          order_ts DESC NULLS LAST) AS rn
+  FROM fact) WHERE rn = 1
+"""
+
+TIMESTAMP_DIMENSION_SQL = _DELIVERY_ELEMENTS + """
+SELECT ts, year(ts) AS year, month(ts) AS month, day(ts) AS day, strftime(ts, '%H:%M:%S') AS time,
+       CAST(ts AS DATE) AS date
+FROM (SELECT order_ts AS ts FROM fact UNION SELECT delivery_ts FROM fact) WHERE ts IS NOT NULL
+"""
+
+SNAPSHOT_JOURNAL_SQL = """
+SELECT entity, update_ts, count(*) AS pages,
+  CAST(sum(CASE WHEN json_valid(object_value) THEN coalesce(json_array_length(object_value), 0) ELSE 0 END) AS BIGINT) AS objects,
+  update_ts = max(update_ts) OVER (PARTITION BY entity) AS is_latest
+FROM api_snapshots GROUP BY entity, update_ts
+"""
+
+COURIER_LEDGER_SQL = _DELIVERY_ELEMENTS + """,
+per_order AS (
+  SELECT courier_id, year(delivery_ts) AS y, month(delivery_ts) AS m, order_id, avg(rate) AS r, max(sum) AS s
+  FROM fact GROUP BY ALL),
+pay AS (
+  SELECT courier_id, y, m, sum(CASE
+    WHEN r >= 4.9 THEN greatest(0.10 * s, 200) WHEN r >= 4.5 THEN greatest(0.08 * s, 175)
+    WHEN r >= 4.0 THEN greatest(0.07 * s, 150) ELSE greatest(0.05 * s, 100) END) AS p
+  FROM per_order GROUP BY ALL),
+monthly AS (
+  SELECT courier_id, year(delivery_ts) AS y, month(delivery_ts) AS m, count(*) AS n, sum(sum) AS total,
+         avg(rate) AS rate_avg, coalesce(sum(tip_sum), 0) AS tips
+  FROM fact GROUP BY ALL)
+SELECT x.courier_id, c.courier_name, CAST(x.y AS INTEGER) AS settlement_year, CAST(x.m AS INTEGER) AS settlement_month,
+  x.n AS orders_count, CAST(round(x.total, 2) AS DECIMAL(20,2)) AS order_total_sum, CAST(x.rate_avg AS DOUBLE) AS rate_avg,
+  CAST(round(x.total * 0.25, 2) AS DECIMAL(20,2)) AS order_processing_fee,
+  CAST(round(p.p, 2) AS DECIMAL(20,2)) AS courier_order_sum,
+  CAST(round(x.tips, 2) AS DECIMAL(20,2)) AS courier_tips_sum,
+  CAST(round(p.p + 0.95 * x.tips, 2) AS DECIMAL(20,2)) AS courier_reward_sum
+FROM monthly x JOIN pay p USING (courier_id, y, m) LEFT JOIN couriers c USING (courier_id)
+"""

@@ -178,3 +178,70 @@ def group_conversion_job(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     good, _ = split_group_log(_lines(spark, tables_dir))
     v = vault_rows(good)
     return group_conversion(v["h_groups"], v["l_user_group_activity"], v["s_auth_history"], k)
+
+
+# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+
+def _hash_key_sql(*exprs: str) -> str:
+    """DuckDB form of :func:`martworks.functions.hash_key`."""
+    parts = ", ".join(f"coalesce(CAST({e} AS VARCHAR), chr(0))" for e in exprs)
+    return f"CAST('0x' || substr(md5(concat_ws('|', {parts})), 1, 15) AS BIGINT)"
+
+
+_INT = "(regexp_full_match({0}, '-?[0-9]+') AND TRY_CAST({0} AS BIGINT) IS NOT NULL)"
+
+_PARSED_LINES = f"""
+WITH p AS (SELECT line_no, string_split(line, ',') AS f FROM group_log_lines),
+t AS (SELECT line_no, len(f) = 5 AS n5, f[1] AS g, f[2] AS u, f[3] AS uf, f[4] AS ev, f[5] AS dtt FROM p),
+c AS (SELECT *, coalesce(n5 AND g <> '' AND {_INT.format('g')}
+                         AND (u = '' OR {_INT.format('u')}) AND (uf = '' OR {_INT.format('uf')})
+                         AND (dtt = '' OR try_strptime(dtt, '%Y-%m-%d %H:%M:%S') IS NOT NULL), false) AS good FROM t),
+parsed AS (
+  SELECT line_no,
+    CASE WHEN good THEN TRY_CAST(g AS BIGINT) END AS group_id,
+    CASE WHEN good AND u <> '' THEN TRY_CAST(u AS BIGINT) END AS user_id,
+    CASE WHEN good AND uf <> '' THEN TRY_CAST(uf AS BIGINT) END AS user_id_from,
+    CASE WHEN good AND ev <> '' THEN ev END AS event,
+    CASE WHEN good AND dtt <> '' THEN try_strptime(dtt, '%Y-%m-%d %H:%M:%S') END AS datetime,
+    NOT good AS rejected
+  FROM c),
+good AS (SELECT * FROM parsed WHERE NOT rejected),
+lines AS (SELECT DISTINCT group_id, user_id, user_id_from, event, datetime FROM good),
+groups AS (SELECT group_id, min(datetime) AS registration_dt FROM lines WHERE event = 'create' GROUP BY group_id),
+placed AS (SELECT * FROM lines WHERE group_id IN (SELECT group_id FROM groups)),
+satellite AS (
+  SELECT DISTINCT {_hash_key_sql('user_id', 'group_id')} AS hk_l_user_group_activity, group_id, user_id, user_id_from,
+         event, datetime AS event_dt, 'group_log' AS load_src
+  FROM placed WHERE event IN ('add', 'leave'))
+"""
+
+GROUP_LOG_LOAD_SQL = _PARSED_LINES + "SELECT * FROM parsed"
+
+GROUP_HUBS_SQL = _PARSED_LINES + f"""
+SELECT {_hash_key_sql('group_id')} AS hk_group_id, group_id, registration_dt, 'group_log' AS load_src FROM groups
+"""
+
+GROUP_UNREGISTERED_LINES_SQL = _PARSED_LINES + """
+SELECT line_no, group_id, user_id, user_id_from, event, datetime FROM good
+WHERE group_id NOT IN (SELECT group_id FROM groups)
+"""
+
+GROUP_VAULT_LOAD_SQL = _PARSED_LINES + "SELECT * FROM satellite"
+
+GROUP_VAULT_INCREMENT_SQL = _PARSED_LINES + """,
+early_lines AS (SELECT * FROM lines WHERE datetime < TIMESTAMP '2024-04-15 00:00:00'),
+early_sat AS (
+  SELECT DISTINCT group_id, user_id, user_id_from, event, datetime AS event_dt FROM early_lines
+  WHERE event IN ('add', 'leave') AND group_id IN (SELECT group_id FROM early_lines WHERE event = 'create'))
+SELECT group_id, user_id, user_id_from, event, event_dt FROM satellite
+EXCEPT SELECT * FROM early_sat
+"""
+
+GROUP_CONVERSION_SQL = _PARSED_LINES + """,
+oldest AS (SELECT * FROM groups ORDER BY registration_dt ASC NULLS LAST, group_id LIMIT 10),
+added AS (SELECT group_id, count(DISTINCT user_id) AS a FROM satellite WHERE event = 'add' GROUP BY 1),
+linked AS (SELECT group_id, count(DISTINCT user_id) AS m FROM placed WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT o.group_id, o.registration_dt, coalesce(a, 0) AS cnt_added_users, coalesce(m, 0) AS cnt_users_in_group_with_messages,
+       CASE WHEN coalesce(a, 0) > 0 THEN CAST(coalesce(m, 0) AS DOUBLE) / a END AS group_conversion
+FROM oldest o LEFT JOIN added USING (group_id) LEFT JOIN linked USING (group_id)
+"""

@@ -253,3 +253,62 @@ def payments_daily_load_job(spark: SparkSession, tables_dir: str, first=None, la
         first, last = whole_range(tx, "transaction_dt")
     return payments_daily_load(spark, tx, _raw(spark, tables_dir, "currencies"), new_run_dir(spark, "payments"),
                                first, last, base, include_base)
+
+
+# Reference SQL (DuckDB dialect, over the raw tables as views) -----------------------
+
+CLEAN_TRANSACTIONS_SQL = """
+SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,
+       amount, transaction_dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY operation_id, transaction_dt
+    ORDER BY account_number_from, account_number_to, currency_code, country, status, transaction_type, amount) AS rn
+  FROM transactions
+  WHERE operation_id IS NOT NULL AND account_number_from IS NOT NULL AND account_number_to IS NOT NULL
+    AND currency_code IS NOT NULL AND country IS NOT NULL AND status IS NOT NULL AND transaction_type IS NOT NULL
+    AND amount IS NOT NULL AND transaction_dt IS NOT NULL AND account_number_from > 0) WHERE rn = 1
+"""
+
+CLEAN_RATES_SQL = """
+SELECT date_update, currency_code, currency_code_with, min(currency_with_div) AS currency_with_div
+FROM currencies
+WHERE date_update IS NOT NULL AND currency_code IS NOT NULL AND currency_code_with IS NOT NULL
+  AND currency_with_div IS NOT NULL
+GROUP BY date_update, currency_code, currency_code_with
+"""
+
+GLOBAL_METRICS_SQL = """
+WITH ops AS (SELECT * FROM (""" + CLEAN_TRANSACTIONS_SQL + """) WHERE status = 'done'),
+r AS (SELECT * FROM (""" + CLEAN_RATES_SQL + """) WHERE currency_code_with = 420)
+SELECT CAST(o.transaction_dt AS DATE) AS date_update, o.currency_code AS currency_from,
+  CAST(sum(CAST(o.amount AS DECIMAL(20,0)) * r.currency_with_div) AS DECIMAL(38,3)) AS amount_total,
+  count(*) AS cnt_transactions,
+  CAST(round(CAST(count(*) AS DECIMAL(38,10)) / count(DISTINCT o.account_number_from), 3) AS DECIMAL(17,3))
+    AS avg_transactions_per_account,
+  count(DISTINCT o.account_number_from) AS cnt_accounts_make_transactions
+FROM ops o JOIN r ON CAST(r.date_update AS DATE) = CAST(o.transaction_dt AS DATE) AND r.currency_code = o.currency_code
+GROUP BY 1, 2
+"""
+
+TRANSACTIONS_DUPLICATE_KEYS_SQL = """
+SELECT operation_id, transaction_dt, count(*) AS copies,
+  count(DISTINCT (account_number_from, account_number_to, currency_code, country, status, transaction_type, amount))
+    AS variants
+FROM transactions GROUP BY operation_id, transaction_dt HAVING count(*) > 1
+"""
+
+TRANSACTIONS_NULL_ROWS_SQL = """
+SELECT *, list_filter([
+  CASE WHEN operation_id IS NULL THEN 'operation_id' END, CASE WHEN account_number_from IS NULL THEN 'account_number_from' END,
+  CASE WHEN account_number_to IS NULL THEN 'account_number_to' END, CASE WHEN currency_code IS NULL THEN 'currency_code' END,
+  CASE WHEN country IS NULL THEN 'country' END, CASE WHEN status IS NULL THEN 'status' END,
+  CASE WHEN transaction_type IS NULL THEN 'transaction_type' END, CASE WHEN amount IS NULL THEN 'amount' END,
+  CASE WHEN transaction_dt IS NULL THEN 'transaction_dt' END], lambda x: x IS NOT NULL) AS null_columns
+FROM transactions
+WHERE operation_id IS NULL OR account_number_from IS NULL OR account_number_to IS NULL OR currency_code IS NULL
+   OR country IS NULL OR status IS NULL OR transaction_type IS NULL OR amount IS NULL OR transaction_dt IS NULL
+"""
+
+TRANSACTIONS_DAY_EXTRACT_SQL = """
+SELECT * FROM transactions
+WHERE transaction_dt >= TIMESTAMPTZ '2024-04-15 00:00:00+00' AND transaction_dt < TIMESTAMPTZ '2024-04-16 00:00:00+00'
+"""

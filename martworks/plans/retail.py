@@ -167,3 +167,41 @@ def retail_daily_load_job(spark: SparkSession, tables_dir: str, first=None, last
         bounds = log.agg(F.min(F.to_date("date_time")).alias("lo"), F.max(F.to_date("date_time")).alias("hi")).first()
         first, last = bounds["lo"], bounds["hi"]
     return retail_daily_load(spark, log, new_run_dir(spark, "retail"), first, last)
+
+
+# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+
+STAGE_ORDER_LOG_SQL = """
+SELECT id, date_time, city_id, city_name, customer_id, first_name, last_name, item_id, item_name, quantity,
+       payment_amount, coalesce(status, 'shipped') AS status
+FROM (SELECT *, row_number() OVER (PARTITION BY id) AS rn FROM user_order_log) WHERE rn = 1
+"""
+
+SALES_FACT_SQL = """
+SELECT id, CAST(strftime(date_time, '%Y%m%d') AS INTEGER) AS date_id, item_id, customer_id, city_id, quantity,
+       CAST(CASE WHEN status = 'shipped' THEN payment_amount ELSE -payment_amount END AS DECIMAL(10,2)) AS payment_amount,
+       status
+FROM (""" + STAGE_ORDER_LOG_SQL + """)
+"""
+
+RETAIL_CUSTOMER_DIMENSION_SQL = """
+SELECT customer_id, first_name, last_name, city_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY date_time DESC, id DESC) AS rn
+  FROM (""" + STAGE_ORDER_LOG_SQL + """)) WHERE rn = 1
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH s AS (SELECT *, CAST(weekofyear(strptime(CAST(date_id AS VARCHAR), '%Y%m%d')) AS INTEGER) AS period_id
+           FROM (""" + SALES_FACT_SQL + """)),
+c AS (SELECT period_id, customer_id, item_id, count(*) AS n, sum(payment_amount) AS revenue,
+             count(*) FILTER (WHERE status = 'refunded') AS refunds
+      FROM s GROUP BY ALL)
+SELECT 'weekly' AS period_name, period_id, item_id,
+  count(*) FILTER (WHERE n = 1) AS new_customers_count,
+  count(*) FILTER (WHERE n > 1) AS returning_customers_count,
+  count(*) FILTER (WHERE refunds > 0) AS refunded_customer_count,
+  CAST(sum(refunds) AS BIGINT) AS customers_refunded,
+  CAST(sum(revenue) FILTER (WHERE n = 1) AS DECIMAL(20,2)) AS new_customers_revenue,
+  CAST(sum(revenue) FILTER (WHERE n > 1) AS DECIMAL(20,2)) AS returning_customers_revenue
+FROM c GROUP BY period_id, item_id
+"""

@@ -197,3 +197,104 @@ def shipping_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_dimension_increment_job(spark: SparkSession, tables_dir: str, cut: str = "2024-04-01 00:00:00") -> DataFrame:
     return country_dimension_increment(_log(spark, tables_dir), cut)
+
+
+# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+
+_LATEST_SHIPMENT_ROWS = """
+WITH s AS (
+  SELECT *, coalesce(list_position(['booked','fulfillment','queued','transition','pending','recieved','returned'], state), 0) AS r
+  FROM shipping_log),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shippingid ORDER BY state_datetime DESC, r DESC,
+      vendorid DESC NULLS LAST, payment_amount DESC NULLS LAST, shipping_plan_datetime DESC NULLS LAST,
+      status DESC NULLS LAST, state DESC NULLS LAST, shipping_transfer_description DESC NULLS LAST,
+      shipping_transfer_rate DESC NULLS LAST, shipping_country DESC NULLS LAST,
+      shipping_country_base_rate DESC NULLS LAST, vendor_agreement_description DESC NULLS LAST) AS rn
+    FROM s) WHERE rn = 1),
+ends AS (
+  SELECT shippingid,
+         min(state_datetime) FILTER (WHERE state = 'booked') AS st,
+         max(state_datetime) FILTER (WHERE state = 'recieved') AS en
+  FROM shipping_log GROUP BY shippingid)
+"""
+
+SHIPPING_STATUS_SQL = _LATEST_SHIPMENT_ROWS + """
+SELECT l.shippingid, l.status, l.state, e.st AS shipping_start_fact_datetime, e.en AS shipping_end_fact_datetime
+FROM latest l JOIN ends e USING (shippingid)
+"""
+
+SHIPPING_DATAMART_SQL = _LATEST_SHIPMENT_ROWS + """
+SELECT l.shippingid, l.vendorid,
+  regexp_split_to_array(l.shipping_transfer_description, ':+')[1] AS transfer_type,
+  CAST(trunc((epoch_us(e.en) - epoch_us(e.st)) / 86400000000.0) AS INTEGER) AS full_day_at_shipping,
+  CASE WHEN e.en > l.shipping_plan_datetime THEN 1 ELSE 0 END AS is_delay,
+  CASE WHEN l.status = 'finished' THEN 1 ELSE 0 END AS is_shipping_finished,
+  CASE WHEN e.en > l.shipping_plan_datetime
+       THEN CAST(trunc((epoch_us(e.en) - epoch_us(l.shipping_plan_datetime)) / 86400000000.0) AS INTEGER) ELSE 0 END
+    AS delay_day_at_shipping,
+  l.payment_amount,
+  CAST(l.payment_amount * (l.shipping_country_base_rate
+       + TRY_CAST(regexp_split_to_array(l.vendor_agreement_description, ':+')[3] AS DECIMAL(2,2))
+       + l.shipping_transfer_rate) AS DECIMAL(20,7)) AS vat,
+  CAST(l.payment_amount * TRY_CAST(regexp_split_to_array(l.vendor_agreement_description, ':+')[4] AS DECIMAL(2,2))
+       AS DECIMAL(20,7)) AS profit
+FROM latest l JOIN ends e USING (shippingid)
+"""
+
+SHIPPING_COUNTRY_RATES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY shipping_country_base_rate ASC NULLS FIRST, shipping_country ASC NULLS FIRST) AS INTEGER)
+         AS shipping_country_id, shipping_country, shipping_country_base_rate
+FROM (SELECT DISTINCT shipping_country, shipping_country_base_rate FROM shipping_log)
+"""
+
+COUNTRY_DIMENSION_INCREMENT_SQL = """
+WITH old AS (
+  SELECT row_number() OVER (ORDER BY shipping_country_base_rate ASC NULLS FIRST, shipping_country ASC NULLS FIRST) AS id,
+         shipping_country, shipping_country_base_rate
+  FROM (SELECT DISTINCT shipping_country, shipping_country_base_rate FROM shipping_log
+        WHERE state_datetime < TIMESTAMPTZ '2024-04-01 00:00:00+00')),
+new AS (
+  SELECT DISTINCT shipping_country, shipping_country_base_rate FROM shipping_log a
+  WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.shipping_country IS NOT DISTINCT FROM a.shipping_country
+                    AND o.shipping_country_base_rate IS NOT DISTINCT FROM a.shipping_country_base_rate))
+SELECT CAST(id AS INTEGER) AS shipping_country_id, shipping_country, shipping_country_base_rate FROM old
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id), 0) FROM old)
+            + row_number() OVER (ORDER BY shipping_country_base_rate ASC NULLS FIRST, shipping_country ASC NULLS FIRST) AS INTEGER),
+       shipping_country, shipping_country_base_rate FROM new
+"""
+
+SHIPPING_AGREEMENTS_SQL = """
+SELECT vendor_agreement_description,
+  TRY_CAST(regexp_split_to_array(vendor_agreement_description, ':+')[1] AS BIGINT) AS agreementid,
+  regexp_split_to_array(vendor_agreement_description, ':+')[2] AS agreement_number,
+  TRY_CAST(regexp_split_to_array(vendor_agreement_description, ':+')[3] AS DECIMAL(2,2)) AS agreement_rate,
+  TRY_CAST(regexp_split_to_array(vendor_agreement_description, ':+')[4] AS DECIMAL(2,2)) AS agreement_commission
+FROM (SELECT DISTINCT vendor_agreement_description FROM shipping_log WHERE vendor_agreement_description IS NOT NULL)
+"""
+
+SHIPPING_TRANSFERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY transfer_type ASC NULLS FIRST, transfer_model ASC NULLS FIRST,
+                                 shipping_transfer_rate ASC NULLS FIRST) AS INTEGER) AS transfer_type_id,
+       transfer_type, transfer_model, shipping_transfer_rate
+FROM (SELECT DISTINCT regexp_split_to_array(shipping_transfer_description, ':+')[1] AS transfer_type,
+             regexp_split_to_array(shipping_transfer_description, ':+')[2] AS transfer_model,
+             shipping_transfer_rate FROM shipping_log)
+"""
+
+SHIPPING_INFO_SQL = _LATEST_SHIPMENT_ROWS + """,
+countries AS (""" + SHIPPING_COUNTRY_RATES_SQL + """),
+transfers AS (""" + SHIPPING_TRANSFERS_SQL + """)
+SELECT l.shippingid, l.vendorid, l.payment_amount, l.shipping_plan_datetime, t.transfer_type_id, c.shipping_country_id,
+       TRY_CAST(regexp_split_to_array(l.vendor_agreement_description, ':+')[1] AS BIGINT) AS agreementid
+FROM latest l
+LEFT JOIN transfers t
+  ON t.transfer_type IS NOT DISTINCT FROM regexp_split_to_array(l.shipping_transfer_description, ':+')[1]
+ AND t.transfer_model IS NOT DISTINCT FROM regexp_split_to_array(l.shipping_transfer_description, ':+')[2]
+ AND t.shipping_transfer_rate IS NOT DISTINCT FROM l.shipping_transfer_rate
+LEFT JOIN countries c
+  ON c.shipping_country IS NOT DISTINCT FROM l.shipping_country
+ AND c.shipping_country_base_rate IS NOT DISTINCT FROM l.shipping_country_base_rate
+"""

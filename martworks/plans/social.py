@@ -315,3 +315,149 @@ def friend_suggestions_job(spark, tables_dir: str, km: float = 1.0, min_shared:
 def geo_events_quality_job(spark, tables_dir: str) -> DataFrame:
     from martworks.sources.tables import read_table
     return geo_events_quality(read_table(spark, tables_dir, "geo_events"))
+
+
+# Reference SQL (DuckDB dialect, over the raw tables as views) ------------------------
+# Written the naive way - every event against every city, every user against
+# every user - to check the grid rewrites independently.
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+            f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))")
+
+
+_TS_SQL = ("coalesce(try_strptime(event.datetime, '%Y-%m-%d %H:%M:%S.%f'), "
+           "try_strptime(event.datetime, '%Y-%m-%d %H:%M:%S'))")
+
+_GEO_BASE = f"""
+WITH cities_p AS (
+  SELECT TRY_CAST(id AS INTEGER) AS city_id, city, TRY_CAST(replace(lat, ',', '.') AS DOUBLE) AS lat,
+         TRY_CAST(replace(lng, ',', '.') AS DOUBLE) AS lng, timezone FROM cities),
+ev AS (
+  SELECT row_number() OVER () AS rid, event_type, event.message_id AS message_id, event.message_from AS message_from,
+         coalesce(event.message_from, event."user") AS actor, {_TS_SQL} AS event_ts, date, lat, lon
+  FROM geo_events WHERE lat IS NOT NULL AND lon IS NOT NULL),
+lab AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT ev.*, c.city_id, {_haversine_sql('ev.lat', 'ev.lon', 'c.lat', 'c.lng')} AS distance_km,
+           row_number() OVER (PARTITION BY rid ORDER BY {_haversine_sql('ev.lat', 'ev.lon', 'c.lat', 'c.lng')}, c.city_id) AS rn
+    FROM ev CROSS JOIN cities_p c) WHERE rn = 1),
+msgs AS (SELECT * FROM lab WHERE event_type = 'message' AND message_from IS NOT NULL),
+last_msg AS (
+  SELECT message_from AS user_id, city_id AS act_city, lat AS last_lat, lon AS last_lon FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_from ORDER BY date DESC, event_ts DESC NULLS LAST,
+      message_id DESC NULLS LAST, lat DESC, lon DESC) AS rn FROM msgs) WHERE rn = 1),
+days AS (SELECT DISTINCT message_from AS user_id, city_id, date FROM msgs),
+stays AS (
+  SELECT user_id, city_id, min(date) AS start_date, max(date) AS end_date,
+         CAST(max(date) - min(date) + 1 AS INTEGER) AS days
+  FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id, city_id ORDER BY date) AS INTEGER) AS grp FROM days)
+  GROUP BY user_id, city_id, grp),
+home AS (
+  SELECT user_id, city_id AS home_city, days AS stay_days FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY end_date DESC, start_date DESC, city_id DESC) AS rn
+    FROM stays WHERE days >= 28) WHERE rn = 1),
+regs AS (
+  SELECT actor AS user_id, city_id AS zone_id, date AS registered_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY actor ORDER BY date, event_ts ASC NULLS LAST, city_id) AS rn
+    FROM lab WHERE actor IS NOT NULL) WHERE rn = 1),
+channels AS (
+  SELECT DISTINCT event."user" AS user_id, event.subscription_channel AS channel FROM geo_events
+  WHERE event_type = 'subscription' AND event."user" IS NOT NULL AND event.subscription_channel IS NOT NULL),
+contacts AS (
+  SELECT event.message_from AS user_id, event.message_to AS contact_id FROM geo_events
+  WHERE event_type = 'message' AND event.message_from IS NOT NULL AND event.message_to IS NOT NULL
+  UNION
+  SELECT event.message_to, event.message_from FROM geo_events
+  WHERE event_type = 'message' AND event.message_from IS NOT NULL AND event.message_to IS NOT NULL),
+pairs AS (
+  SELECT a.user_id AS user_left, b.user_id AS user_right, a.last_lat AS l_lat, a.last_lon AS l_lon,
+         b.last_lat AS r_lat, b.last_lon AS r_lon,
+         {_haversine_sql('a.last_lat', 'a.last_lon', 'b.last_lat', 'b.last_lon')} AS distance_km
+  FROM last_msg a CROSS JOIN last_msg b
+  WHERE a.user_id <> b.user_id
+    AND {_haversine_sql('a.last_lat', 'a.last_lon', 'b.last_lat', 'b.last_lon')} <= 1.0)
+"""
+
+CITIES_PARSE_SQL = _GEO_BASE + "SELECT * FROM cities_p"
+
+EVENT_NEAREST_CITY_SQL = _GEO_BASE + """
+SELECT event_type, message_id, actor, event_ts, date, lat, lon, city_id, distance_km FROM lab
+"""
+
+USER_CURRENT_CITY_SQL = _GEO_BASE + "SELECT * FROM last_msg"
+
+USER_STAYS_SQL = _GEO_BASE + "SELECT * FROM stays"
+
+USER_HOME_CITY_SQL = _GEO_BASE + "SELECT * FROM home"
+
+USER_TRAVEL_SUMMARY_SQL = _GEO_BASE + """
+SELECT user_id, count(*) AS travel_count, list(city_id ORDER BY start_date, city_id) AS travel_array
+FROM stays GROUP BY user_id
+"""
+
+USER_GEO_MART_SQL = _GEO_BASE + f""",
+senders AS (
+  SELECT event.message_from AS user_id, max({_TS_SQL}) AS time FROM geo_events
+  WHERE event_type = 'message' AND event.message_from IS NOT NULL GROUP BY 1)
+SELECT s.user_id, l.act_city, h.home_city, s.time, c.timezone,
+  CASE WHEN c.timezone IS NOT NULL AND s.time IS NOT NULL THEN timezone(c.timezone, CAST(s.time AS TIMESTAMPTZ)) END
+    AS local_time
+FROM senders s LEFT JOIN last_msg l USING (user_id) LEFT JOIN home h USING (user_id)
+LEFT JOIN cities_p c ON c.city_id = l.act_city
+"""
+
+ZONE_REGISTRATIONS_SQL = _GEO_BASE + "SELECT * FROM regs"
+
+ZONE_ACTIVITY_SQL = _GEO_BASE + """,
+e AS (SELECT city_id AS zone_id, date_trunc('week', date) AS week, date_trunc('month', date) AS month, event_type FROM lab),
+r AS (SELECT zone_id, date_trunc('week', registered_date) AS week, date_trunc('month', registered_date) AS month FROM regs),
+keys AS (SELECT DISTINCT month, week, zone_id FROM e),
+w AS (SELECT zone_id, week, count(*) FILTER (WHERE event_type = 'message') AS wm,
+             count(*) FILTER (WHERE event_type = 'reaction') AS wr,
+             count(*) FILTER (WHERE event_type = 'subscription') AS ws FROM e GROUP BY ALL),
+m AS (SELECT zone_id, month, count(*) FILTER (WHERE event_type = 'message') AS mm,
+             count(*) FILTER (WHERE event_type = 'reaction') AS mr,
+             count(*) FILTER (WHERE event_type = 'subscription') AS ms FROM e GROUP BY ALL),
+wu AS (SELECT zone_id, week, count(*) AS n FROM r GROUP BY ALL),
+mu AS (SELECT zone_id, month, count(*) AS n FROM r GROUP BY ALL)
+SELECT CAST(k.month AS DATE) AS month, CAST(k.week AS DATE) AS week, k.zone_id,
+  w.wm AS week_message, w.wr AS week_reaction, w.ws AS week_subscription, coalesce(wu.n, 0) AS week_user,
+  m.mm AS month_message, m.mr AS month_reaction, m.ms AS month_subscription, coalesce(mu.n, 0) AS month_user
+FROM keys k JOIN w USING (zone_id, week) JOIN m USING (zone_id, month)
+LEFT JOIN wu USING (zone_id, week) LEFT JOIN mu USING (zone_id, month)
+"""
+
+USER_CHANNELS_SQL = _GEO_BASE + """
+SELECT user_id, list(channel ORDER BY channel) AS channels FROM channels GROUP BY user_id
+"""
+
+USER_CONTACT_EDGES_SQL = _GEO_BASE + "SELECT * FROM contacts"
+
+NEARBY_USER_PAIRS_SQL = _GEO_BASE + "SELECT user_left, user_right, distance_km FROM pairs"
+
+FRIEND_SUGGESTIONS_SQL = _GEO_BASE + f""",
+shared AS (
+  SELECT p.user_left, p.user_right, any_value((p.l_lat + p.r_lat) / 2) AS mlat, any_value((p.l_lon + p.r_lon) / 2) AS mlon
+  FROM pairs p JOIN channels a ON a.user_id = p.user_left JOIN channels b ON b.user_id = p.user_right AND a.channel = b.channel
+  GROUP BY 1, 2),
+strangers AS (
+  SELECT * FROM shared s WHERE NOT EXISTS (
+    SELECT 1 FROM contacts c WHERE c.user_id = s.user_left AND c.contact_id = s.user_right)),
+zoned AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT s.user_left, s.user_right, c.city_id AS zone_id, c.timezone,
+      row_number() OVER (PARTITION BY s.user_left, s.user_right
+                         ORDER BY {_haversine_sql('s.mlat', 's.mlon', 'c.lat', 'c.lng')}, c.city_id) AS rn
+    FROM strangers s CROSS JOIN cities_p c) WHERE rn = 1)
+SELECT user_left, user_right, zone_id, timezone, TIMESTAMP '2024-06-04 00:00:00' AS processed_dttm FROM zoned
+"""
+
+GEO_EVENTS_QUALITY_SQL = f"""
+WITH g AS (SELECT date, event, event_type, lat, lon, count(*) AS n FROM geo_events GROUP BY ALL)
+SELECT date, sum(n) AS rows, sum(n - 1) AS repeated_rows,
+  sum(CASE WHEN lat IS NULL OR lon IS NULL THEN n ELSE 0 END) AS no_coordinates,
+  sum(CASE WHEN {_TS_SQL} IS NULL THEN n ELSE 0 END) AS no_time,
+  sum(CASE WHEN CAST({_TS_SQL} AS DATE) < date THEN n ELSE 0 END) AS late_rows
+FROM g GROUP BY date
+"""
