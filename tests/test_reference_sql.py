@@ -1,0 +1,103 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from compare import diff, duck_rows, duckdb_connection, spark_rows
+from martworks.functions import week_start
+from martworks.plans import couriers, groups, order_stream, payments, retail, shipping, social
+
+CASES = [
+    (shipping.shipping_datamart_job, shipping.SHIPPING_DATAMART_SQL),
+    (shipping.shipping_country_rates_job, shipping.SHIPPING_COUNTRY_RATES_SQL),
+    (shipping.shipping_agreements_job, shipping.SHIPPING_AGREEMENTS_SQL),
+    (shipping.shipping_transfers_job, shipping.SHIPPING_TRANSFERS_SQL),
+    (shipping.shipping_info_job, shipping.SHIPPING_INFO_SQL),
+    (shipping.shipping_status_job, shipping.SHIPPING_STATUS_SQL),
+    (shipping.country_dimension_increment_job, shipping.COUNTRY_DIMENSION_INCREMENT_SQL),
+    (retail.stage_order_log_job, retail.STAGE_ORDER_LOG_SQL),
+    (retail.sales_fact_job, retail.SALES_FACT_SQL),
+    (retail.retail_daily_load_job, retail.SALES_FACT_SQL),
+    (retail.customer_retention_job, retail.CUSTOMER_RETENTION_SQL),
+    (retail.retail_customer_dimension_job, retail.RETAIL_CUSTOMER_DIMENSION_SQL),
+    (payments.payments_daily_load_job, payments.GLOBAL_METRICS_SQL),
+    (payments.clean_transactions_job, payments.CLEAN_TRANSACTIONS_SQL),
+    (payments.clean_rates_job, payments.CLEAN_RATES_SQL),
+    (payments.global_metrics_job, payments.GLOBAL_METRICS_SQL),
+    (payments.transactions_day_extract_job, payments.TRANSACTIONS_DAY_EXTRACT_SQL),
+    (payments.transactions_duplicate_keys_job, payments.TRANSACTIONS_DUPLICATE_KEYS_SQL),
+    (payments.transactions_null_rows_job, payments.TRANSACTIONS_NULL_ROWS_SQL),
+    (couriers.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
+    (couriers.courier_dimension_job, couriers.COURIER_DIMENSION_SQL),
+    (couriers.latest_delivery_snapshot_job, couriers.LATEST_DELIVERY_SNAPSHOT_SQL),
+    (couriers.courier_deliveries_job, couriers.COURIER_DELIVERIES_SQL),
+    (couriers.courier_orders_job, couriers.COURIER_ORDERS_SQL),
+    (couriers.timestamp_dimension_job, couriers.TIMESTAMP_DIMENSION_SQL),
+    (couriers.delivery_rule_check_job, couriers.DELIVERY_RULE_CHECK_SQL),
+    (couriers.delivery_orphans_job, couriers.DELIVERY_ORPHANS_SQL),
+    (couriers.snapshot_journal_job, couriers.SNAPSHOT_JOURNAL_SQL),
+    (groups.group_log_load_job, groups.GROUP_LOG_LOAD_SQL),
+    (groups.group_vault_load_job, groups.GROUP_VAULT_LOAD_SQL),
+    (groups.group_hubs_job, groups.GROUP_HUBS_SQL),
+    (groups.group_unregistered_lines_job, groups.GROUP_UNREGISTERED_LINES_SQL),
+    (groups.group_vault_increment_job, groups.GROUP_VAULT_INCREMENT_SQL),
+    (groups.group_conversion_job, groups.GROUP_CONVERSION_SQL),
+    (social.cities_parse_job, social.CITIES_PARSE_SQL),
+    (social.event_nearest_city_job, social.EVENT_NEAREST_CITY_SQL),
+    (social.user_current_city_job, social.USER_CURRENT_CITY_SQL),
+    (social.user_stays_job, social.USER_STAYS_SQL),
+    (social.user_home_city_job, social.USER_HOME_CITY_SQL),
+    (social.user_travel_summary_job, social.USER_TRAVEL_SUMMARY_SQL),
+    (social.user_geo_mart_job, social.USER_GEO_MART_SQL),
+    (social.zone_registrations_job, social.ZONE_REGISTRATIONS_SQL),
+    (social.zone_activity_job, social.ZONE_ACTIVITY_SQL),
+    (social.user_channels_job, social.USER_CHANNELS_SQL),
+    (social.user_contact_edges_job, social.USER_CONTACT_EDGES_SQL),
+    (social.nearby_user_pairs_job, social.NEARBY_USER_PAIRS_SQL),
+    (social.friend_suggestions_job, social.FRIEND_SUGGESTIONS_SQL),
+    (social.geo_events_quality_job, social.GEO_EVENTS_QUALITY_SQL),
+    (order_stream.order_stream_staging_job, order_stream.ORDER_STREAM_STAGING_SQL),
+    (order_stream.order_vault_orders_job, order_stream.ORDER_VAULT_ORDERS_SQL),
+    (order_stream.order_vault_products_job, order_stream.ORDER_VAULT_PRODUCTS_SQL),
+    (order_stream.closed_order_lines_job, order_stream.CLOSED_ORDER_LINES_SQL),
+    (order_stream.user_product_counters_job, order_stream.USER_PRODUCT_COUNTERS_SQL),
+    (order_stream.user_category_counters_job, order_stream.USER_CATEGORY_COUNTERS_SQL),
+    (order_stream.user_tags_job, order_stream.USER_TAGS_SQL),
+]
+
+SCALES = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module")
+def connections(data_dir):
+    return {s: duckdb_connection(os.path.join(data_dir, s)) for s in SCALES}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, connections, scale, job, sql):
+    df = job(spark, os.path.join(data_dir, scale))
+    cols = [c for c in df.columns if c != "load_dt"]
+    problems = diff(spark_rows(df, cols), duck_rows(connections[scale], sql, cols))
+    assert not problems, problems
+
+
+def test_approximate_distinct_counts_within_bound(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    approx = social.zone_weekly_users_approx_job(spark, root)
+    labelled = social.event_nearest_city_job(spark, root).where(F.col("actor").isNotNull())
+    exact = labelled.groupBy(F.col("city_id").alias("zone_id"), week_start("date").alias("week")).agg(
+        F.count_distinct("actor").alias("exact"), F.count(F.lit(1)).alias("n"))
+    bad = approx.join(exact, ["zone_id", "week"], "full").where(
+        F.col("exact").isNull() | F.col("users").isNull() | (F.col("events") != F.col("n"))
+        | (F.abs(F.col("users") - F.col("exact")) > 0.05 * F.col("exact") + 1))
+    assert bad.count() == 0
+    senders = payments.daily_senders_approx_job(spark, root)
+    done = payments.clean_transactions_job(spark, root).where(F.col("status") == "done")
+    exact = done.groupBy(F.to_date("transaction_dt").alias("day"), "currency_code").agg(
+        F.count_distinct("account_number_from").alias("exact"))
+    bad = senders.join(exact, ["day", "currency_code"], "full").where(
+        F.col("exact").isNull() | (F.abs(F.col("senders") - F.col("exact")) > 0.05 * F.col("exact") + 1))
+    assert bad.count() == 0
