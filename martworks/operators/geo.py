@@ -18,7 +18,7 @@ from martworks.session import checkpointed
 from martworks.functions.geo import EARTH_RADIUS_KM, haversine_km, sphere_xyz
 
 #: Largest place list inlined into the plan as a literal array.
-MAX_LITERAL_PLACES = 2000
+MAX_LITERAL_PLACES = 500
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -52,8 +52,8 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
     id) and its haversine distance.  Points without coordinates are dropped.
 
     A place list of at most ``max_literal`` rows (checked with a count) is
-    inlined as a literal array and searched in a projection: the points are
-    neither shuffled nor joined.  A longer list goes through the grid search
+    inlined into one projection: the points are neither shuffled nor
+    joined.  A longer list goes through the grid search
     of :func:`_nearest_by_grid`.
     """
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
@@ -63,12 +63,21 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
     n_places = clean.limit(max_literal + 1).count()
     if n_places <= max_literal:
         rows = clean.collect()
-        arr = F.array(*[
-            F.struct(F.lit(r["_pid"]).alias("id"), F.lit(float(r["_plat"])).alias("lat"), F.lit(float(r["_plon"])).alias("lon"))
-            for r in rows
-        ])
-        best = F.array_min(F.transform(arr, lambda p: F.struct(
-            haversine_km(F.col(lat), F.col(lon), p["lat"], p["lon"]).alias("d"), p["id"].alias("id"))))
+        if not rows:
+            return located.withColumn(out_id, F.lit(None)).withColumn(out_distance, F.lit(None).cast("double"))
+        # One (distance, id) struct per place, reduced with ``least``: a plain
+        # expression that whole-stage code generation compiles, with the
+        # place coordinates folded into constants.
+        phi, lmb = F.radians(F.col(lat)), F.radians(F.col(lon))
+        cos_phi = F.cos(phi)
+        cands = []
+        for r in rows:
+            plat, plon = float(r["_plat"]), float(r["_plon"])
+            p_phi, p_lmb = F.radians(F.lit(plat)), F.radians(F.lit(plon))
+            a = F.pow(F.sin((p_phi - phi) / 2), 2) + cos_phi * F.cos(p_phi) * F.pow(F.sin((p_lmb - lmb) / 2), 2)
+            d = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+            cands.append(F.struct(d.alias("d"), F.lit(r["_pid"]).alias("id")))
+        best = cands[0] if len(cands) == 1 else F.least(*cands)
         return (located.withColumn("_best", best)
                 .withColumn(out_id, F.col("_best.id")).withColumn(out_distance, F.col("_best.d")).drop("_best"))
     return _nearest_by_grid(located, clean, lat, lon, out_id, out_distance)

@@ -79,3 +79,28 @@ def dense_ids(df: DataFrame, order_by: Sequence, id_col: str, start: Column | in
     ranked = global_rank(df, order_by, rank_col="_rank")
     offset = start if isinstance(start, Column) else F.lit(start)
     return ranked.withColumn(id_col, (F.col("_rank") + offset).cast("int")).drop("_rank")
+
+
+def ordered_lag(df: DataFrame, keys: Sequence[str], order_by: Sequence, cols: Sequence[str],
+                prefix: str = "previous_") -> DataFrame:
+    """Previous row's ``cols`` within each key, in ``order_by`` order (which
+    with ``keys`` must be a total order), as ``prefix + col``; NULL for a
+    key's first row.
+
+    Equivalent to ``lag`` over ``Window.partitionBy(keys).orderBy(order_by)``
+    but without gathering a key into one task: rows are ranked over the
+    whole table in (keys, order_by) order, and each row is joined to the row
+    ranked just before it.  Both steps spread a hot key over many tasks.
+    """
+    ranked = global_rank(df, [*keys, *order_by], rank_col="_rank")
+    prev = ranked.select((F.col("_rank") + 1).alias("_next"),
+                         *[F.col(k).alias(f"_pk_{k}") for k in keys],
+                         *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    joined = ranked.join(prev, ranked["_rank"] == prev["_next"], "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
+    out = joined
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.when(same, F.col(f"{prefix}{c}")))
+    return out.drop("_rank", "_next", *[f"_pk_{k}" for k in keys])

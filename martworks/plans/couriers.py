@@ -11,7 +11,7 @@ replaying the fetches in order with an upsert by natural key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,9 +38,8 @@ def snapshot_journal(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.sum(F.coalesce(F.json_array_length("object_value"), F.lit(0))).cast("long").alias("objects"),
     )
-    newest = per_fetch.groupBy("entity").agg(F.max("update_ts").alias("_newest"))
-    return per_fetch.join(F.broadcast(newest), "entity").select(
-        "entity", "update_ts", "pages", "objects", (F.col("update_ts") == F.col("_newest")).alias("is_latest"))
+    newest = F.max("update_ts").over(Window.partitionBy("entity"))
+    return per_fetch.select("entity", "update_ts", "pages", "objects", (F.col("update_ts") == newest).alias("is_latest"))
 
 
 def parse_deliveries(pages: DataFrame) -> DataFrame:

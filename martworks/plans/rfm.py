@@ -8,12 +8,12 @@ single-task ``ntile`` window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import seconds_between
 from martworks.operators.quality import bucket_balance, count_null_rows, profile
-from martworks.operators.ranking import quantile_score
+from martworks.operators.ranking import ordered_lag, quantile_score
 from martworks.sources.sinks import write_parquet
 
 SCORES = ("recency", "frequency", "monetary_value")
@@ -121,19 +121,16 @@ def order_gaps(status_log: DataFrame, closed_status: int = 4) -> DataFrame:
     """Gap between each user's consecutive closed orders, from closing rows
     only: (user_id, order_id, previous_close_time, close_time, gap_seconds).
 
-    The window is partitioned by user; its rows are one per closed order of
-    that user.
+    The previous close time comes from :func:`ordered_lag`, so a user with a
+    large share of all orders is still spread over many tasks.
     """
     closing = status_log.where(F.col("status_id") == closed_status).groupBy("order_id").agg(
         F.min("dttm").cast("timestamp").alias("close_time"), F.max("user_id").alias("user_id"))
-    w = Window.partitionBy("user_id").orderBy("close_time", "order_id")
-    prev = F.lag("close_time").over(w)
-    return closing.select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.col("order_id").cast("long").alias("order_id"),
-        prev.alias("previous_close_time"),
-        "close_time",
-    ).withColumn("gap_seconds", seconds_between("previous_close_time", "close_time"))
+    closing = closing.select(F.col("user_id").cast("long").alias("user_id"),
+                             F.col("order_id").cast("long").alias("order_id"), "close_time")
+    lagged = ordered_lag(closing, ["user_id"], ["close_time", "order_id"], ["close_time"])
+    return lagged.select("user_id", "order_id", "previous_close_time", "close_time",
+                         seconds_between("previous_close_time", "close_time").alias("gap_seconds"))
 
 
 def order_gap_extremes(gaps: DataFrame) -> DataFrame:

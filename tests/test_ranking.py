@@ -36,3 +36,15 @@ def test_dense_ids_with_offset(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     rows = dense_ids(df, ["k"], "id", start=10).orderBy("k").collect()
     assert [(r.k, r.id) for r in rows] == [("a", 11), ("b", 12), ("c", 13)]
+
+
+def test_ordered_lag_equals_window_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from martworks.operators.ranking import ordered_lag
+
+    df = spark.range(500).select((F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 17)).alias("k"),
+                                 ((F.col("id") * 37) % 101).alias("t"), F.col("id"))
+    got = {(r.id, r.previous_t) for r in ordered_lag(df, ["k"], ["t", "id"], ["t"]).collect()}
+    want = {(r.id, r.p) for r in df.select("id", F.lag("t").over(Window.partitionBy("k").orderBy("t", "id")).alias("p")).collect()}
+    assert got == want
