@@ -395,3 +395,37 @@ SELECT x.courier_id, c.courier_name, CAST(x.y AS INTEGER) AS settlement_year, CA
   CAST(round(p.p + 0.95 * x.tips, 2) AS DECIMAL(20,2)) AS courier_reward_sum
 FROM monthly x JOIN pay p USING (courier_id, y, m) LEFT JOIN couriers c USING (courier_id)
 """
+
+
+def courier_layer_reset(spark: SparkSession, raw: DataFrame, database: str, location: str) -> DataFrame:
+    """Create the courier warehouse tables as a catalog layer, fill them
+    from a full load, then empty them as before a reload.  Returns per
+    table the rows after the load and after the reset."""
+    from martworks.operators.quality import row_counts
+    from martworks.sources.sinks import reset_tables
+
+    couriers = courier_dimension(raw)
+    deliveries = courier_deliveries(raw, couriers)
+    tables = {
+        "stg_pages": raw, "stg_journal": snapshot_journal(raw), "dm_couriers": couriers,
+        "dm_restaurants": restaurant_dimension(raw), "fct_deliveries": deliveries,
+        "dm_orders": courier_orders(deliveries), "dm_timestamps": timestamp_dimension(deliveries),
+        "cdm_courier_ledger": courier_ledger(deliveries, couriers),
+    }
+    reset_tables(spark, database, {n: df.schema for n, df in tables.items()}, "create", location)
+    for name, df in tables.items():
+        df.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
+    loaded = row_counts({n: spark.table(f"`{database}`.`{n}`") for n in tables}).withColumnRenamed("row_count", "rows_loaded")
+    loaded = loaded.collect()
+    reset_tables(spark, database, {n: df.schema for n, df in tables.items()}, "truncate")
+    after = row_counts({n: spark.table(f"`{database}`.`{n}`") for n in tables}).withColumnRenamed("row_count", "rows_after_reset")
+    before = spark.createDataFrame(loaded, "table_name string, rows_loaded long")
+    return before.join(after, "table_name")
+
+
+def warehouse_layer_reset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    import uuid
+
+    from martworks.session import new_run_dir
+    return courier_layer_reset(spark, _pages(spark, tables_dir), f"couriers_{uuid.uuid4().hex[:8]}",
+                               new_run_dir(spark, "courier_layer"))

@@ -55,26 +55,31 @@ def publish_views(frames: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def reset_tables(spark: SparkSession, root: str, schemas: dict, mode: str = "create") -> dict[str, str]:
-    """Create, empty or drop the tables of one layer (``mode`` is ``create``,
-    ``truncate`` or ``drop``).  Tables are Parquet folders under ``root``
-    registered in the session catalog; returns table name -> location."""
-    locations = {}
+def reset_tables(spark: SparkSession, database: str, schemas: dict, mode: str = "create",
+                 location: str | None = None) -> list[str]:
+    """Create, empty or drop the tables of one warehouse layer.
+
+    The layer is a catalog database (at ``location`` when given) whose
+    tables are managed Parquet tables: ``create`` adds missing tables with
+    the given schemas, ``truncate`` empties them and ``drop`` removes them.
+    Returns the qualified table names.
+    """
+    if mode not in ("create", "truncate", "drop"):
+        raise ValueError(f"unknown mode {mode!r}")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    names = []
     for name, schema in schemas.items():
-        location = f"{root.rstrip('/')}/{name}"
-        ident = f"`{name}`"
-        if mode == "drop":
-            spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        elif mode in ("create", "truncate"):
-            exists = spark.catalog.tableExists(name)
-            if mode == "truncate" or not exists:
-                spark.createDataFrame([], schema).write.mode("overwrite").parquet(location)
-                spark.sql(f"DROP TABLE IF EXISTS {ident}")
-                spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+        qualified = f"`{database}`.`{name}`"
+        if mode == "create":
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet")
+        elif mode == "truncate":
+            spark.sql(f"TRUNCATE TABLE {qualified}")
         else:
-            raise ValueError(f"unknown mode {mode!r}")
-        locations[name] = location
-    return locations
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        names.append(f"{database}.{name}")
+    return names
 
 
 def with_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
