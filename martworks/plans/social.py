@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import decimal_comma, local_time, month_start, parse_timestamp, week_start
 from martworks.operators.geo import nearest_place, radius_join
 from martworks.operators.relational import consecutive_runs, latest_per_key, symmetric_edges
+from martworks.session import checkpointed
 from martworks.sources.sinks import write_parquet
 
 
@@ -189,7 +190,7 @@ def friend_suggestions(events: DataFrame, cities: DataFrame, km: float = 1.0, mi
     city = cities_parse(cities)
     positions = user_current_city(events, city).select("user_id", "last_lat", "last_lon")
     channels = user_channels(events).select("user_id", F.explode("channels").alias("channel"))
-    located = positions.join(channels, "user_id")
+    located = checkpointed(positions.join(channels, "user_id"))
     left = located.select(F.col("user_id").alias("user_left"), F.col("last_lat").alias("l_lat"),
                           F.col("last_lon").alias("l_lon"), F.col("channel").alias("l_channel"))
     right = located.select(F.col("user_id").alias("user_right"), F.col("last_lat").alias("r_lat"),
@@ -279,7 +280,7 @@ def zone_registrations_job(spark, tables_dir: str) -> DataFrame:
 
 
 def zone_activity_job(spark, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    from martworks.session import checkpointed, table_path
+    from martworks.session import table_path
     labelled = checkpointed(event_nearest_city(*_geo(spark, tables_dir)))
     return write_mart(zone_activity(labelled), out_path or table_path(spark, "marts", "zone_activity"))
 
@@ -300,7 +301,7 @@ def user_contact_edges_job(spark, tables_dir: str) -> DataFrame:
 
 def nearby_user_pairs_job(spark, tables_dir: str, km: float = 1.0) -> DataFrame:
     events, cities = _geo(spark, tables_dir)
-    return nearby_user_pairs(user_current_city(events, cities), km)
+    return nearby_user_pairs(checkpointed(user_current_city(events, cities)), km)
 
 
 def friend_suggestions_job(spark, tables_dir: str, km: float = 1.0, min_shared: int = 1,
