@@ -44,6 +44,16 @@ def _neighbour_cells(lat: Column, lon: Column, size_km: float) -> Column:
     ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the
+    input arrives in fewer splits than there are cores (small files); large
+    inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: str = "lon",
                   place_id: str = "id", place_lat: str = "lat", place_lon: str = "lng",
                   out_id: str = "place_id", out_distance: str = "distance_km",
@@ -65,21 +75,28 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
         rows = clean.collect()
         if not rows:
             return located.withColumn(out_id, F.lit(None)).withColumn(out_distance, F.lit(None).cast("double"))
-        # One (distance, id) struct per place, reduced with ``least``: a plain
-        # expression that whole-stage code generation compiles, with the
-        # place coordinates folded into constants.
+        # The haversine term a = sin^2(dphi/2) + cos(phi1) cos(phi2) sin^2(dlambda/2)
+        # grows with distance, so the nearest place has the least a.  One
+        # double per place, a primitive ``least`` and a first-match CASE
+        # (places in id order, so ties go to the smaller id) compile into
+        # one generated projection; the distance is 2R asin(sqrt(a)).
+        rows = sorted(rows, key=lambda r: r["_pid"])
         phi, lmb = F.radians(F.col(lat)), F.radians(F.col(lon))
         cos_phi = F.cos(phi)
-        cands = []
+        terms = []
         for r in rows:
-            plat, plon = float(r["_plat"]), float(r["_plon"])
-            p_phi, p_lmb = F.radians(F.lit(plat)), F.radians(F.lit(plon))
-            a = F.pow(F.sin((p_phi - phi) / 2), 2) + cos_phi * F.cos(p_phi) * F.pow(F.sin((p_lmb - lmb) / 2), 2)
-            d = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-            cands.append(F.struct(d.alias("d"), F.lit(r["_pid"]).alias("id")))
-        best = cands[0] if len(cands) == 1 else F.least(*cands)
-        return (located.withColumn("_best", best)
-                .withColumn(out_id, F.col("_best.id")).withColumn(out_distance, F.col("_best.d")).drop("_best"))
+            p_phi, p_lmb = F.radians(F.lit(float(r["_plat"]))), F.radians(F.lit(float(r["_plon"])))
+            s_phi, s_lmb = F.sin((p_phi - phi) / 2), F.sin((p_lmb - lmb) / 2)
+            terms.append(s_phi * s_phi + cos_phi * F.cos(p_phi) * (s_lmb * s_lmb))
+        names = [f"_a{i}" for i in range(len(rows))]
+        staged = spread(located).select("*", *[t.alias(n) for t, n in zip(terms, names)])
+        smallest = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
+        staged = staged.withColumn("_amin", smallest)
+        pick = F.when(F.col(names[0]) == F.col("_amin"), F.lit(rows[0]["_pid"]))
+        for n, r in zip(names[1:], rows[1:]):
+            pick = pick.when(F.col(n) == F.col("_amin"), F.lit(r["_pid"]))
+        dist = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(F.col("_amin"))))
+        return staged.withColumn(out_id, pick).withColumn(out_distance, dist).drop(*names, "_amin")
     return _nearest_by_grid(located, clean, lat, lon, out_id, out_distance)
 
 
