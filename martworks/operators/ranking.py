@@ -104,3 +104,32 @@ def ordered_lag(df: DataFrame, keys: Sequence[str], order_by: Sequence, cols: Se
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.when(same, F.col(f"{prefix}{c}")))
     return out.drop("_rank", "_next", *[f"_pk_{k}" for k in keys])
+
+
+def quantile_scores(df: DataFrame, metrics: dict[str, str], tie_break: str, tiles: int = 5) -> DataFrame:
+    """Several equal-count scores in one pass: ``metrics`` maps an output
+    column to the metric it scores (ascending by (metric, tie_break)).
+
+    The metrics are stacked into one frame keyed by metric number, ranked
+    once over (metric number, value, tie_break), and folded back per
+    ``tie_break`` value, which must be unique.  One range shuffle and one
+    aggregation instead of one ranked pass per metric.
+    """
+    names = list(metrics)
+    value_cols = [f"_v{i}" for i in range(len(names))]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = []
+    for i, name in enumerate(names):
+        vals = [F.col(metrics[name]).alias(v) if j == i else F.lit(None).cast(types[metrics[names[j]]]).alias(v)
+                for j, v in enumerate(value_cols)]
+        parts.append(df.select(F.lit(i).alias("_m"), *vals, F.col(tie_break)))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    ranked = global_rank(stacked, ["_m", *value_cols, tie_break], rank_col="_rank", total_col="_n")
+    per_metric = F.col("_n") / F.lit(len(names))
+    local = F.col("_rank") - F.col("_m") * per_metric
+    scored = ranked.select(tie_break, "_m", tile_of_rank(local, per_metric, tiles).alias("_s"))
+    folded = scored.groupBy(tie_break).agg(*[F.max(F.when(F.col("_m") == i, F.col("_s"))).alias(n)
+                                             for i, n in enumerate(names)])
+    return df.join(folded, tie_break)

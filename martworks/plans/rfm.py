@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import seconds_between
 from martworks.operators.quality import bucket_balance, count_null_rows, profile
-from martworks.operators.ranking import ordered_lag, quantile_score
+from martworks.operators.ranking import ordered_lag, quantile_scores
 from martworks.sources.sinks import write_parquet
 
 SCORES = ("recency", "frequency", "monetary_value")
@@ -63,9 +63,8 @@ def rfm_metrics(users: DataFrame, orders: DataFrame, since=None) -> DataFrame:
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Score each metric 1..tiles, ascending by (metric, user_id), 5 best."""
-    scored = quantile_score(metrics, "last_order_ts", "user_id", "recency", tiles)
-    scored = quantile_score(scored, "order_count", "user_id", "frequency", tiles)
-    scored = quantile_score(scored, "spend", "user_id", "monetary_value", tiles)
+    scored = quantile_scores(metrics, {"recency": "last_order_ts", "frequency": "order_count",
+                                       "monetary_value": "spend"}, "user_id", tiles)
     return scored.select("user_id", "recency", "frequency", "monetary_value")
 
 

@@ -48,3 +48,13 @@ def test_ordered_lag_equals_window_lag_with_a_hot_key(spark):
     got = {(r.id, r.previous_t) for r in ordered_lag(df, ["k"], ["t", "id"], ["t"]).collect()}
     want = {(r.id, r.p) for r in df.select("id", F.lag("t").over(Window.partitionBy("k").orderBy("t", "id")).alias("p")).collect()}
     assert got == want
+
+
+def test_stacked_scores_equal_separate_scores(spark):
+    from martworks.operators.ranking import quantile_scores
+
+    df = spark.range(53).select(F.col("id").alias("u"), (F.col("id") % 4).alias("a"), ((F.col("id") * 13) % 7).cast("double").alias("b"))
+    together = {r.u: (r.sa, r.sb) for r in quantile_scores(df, {"sa": "a", "sb": "b"}, "u").collect()}
+    one = {r.u: r.sa for r in quantile_score(df, "a", "u", "sa").collect()}
+    two = {r.u: r.sb for r in quantile_score(df, "b", "u", "sb").collect()}
+    assert together == {u: (one[u], two[u]) for u in one}
