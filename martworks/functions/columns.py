@@ -108,3 +108,21 @@ def json_array_elements(col, element_schema: DataType | str) -> Column:
 def to_json_row(*cols) -> Column:
     """Columns as one JSON object text, e.g. for a topic value."""
     return F.to_json(F.struct(*[_col(c) for c in cols]))
+
+
+def timestamp_literal(value) -> Column:
+    """A date, datetime or text as a timestamp literal read in the session
+    time zone (Python ``datetime`` literals would be read in the local zone
+    of the Python process instead)."""
+    import datetime as _dt
+
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ") if value.tzinfo is None else \
+            value.astimezone(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ") + "+00:00"
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp")

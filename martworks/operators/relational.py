@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import timestamp_literal
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -57,7 +59,7 @@ def day_slice(df: DataFrame, ts_col: str, start, end=None) -> DataFrame:
     lo = dt.datetime.combine(start_d, dt.time())
     hi = dt.datetime.combine(end_d + dt.timedelta(days=1), dt.time())
     c = F.col(ts_col)
-    return df.where((c >= F.lit(lo)) & (c < F.lit(hi)))
+    return df.where((c >= timestamp_literal(lo)) & (c < timestamp_literal(hi)))
 
 
 def _as_date(value) -> dt.date:

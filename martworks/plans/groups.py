@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from martworks.functions.columns import timestamp_literal
 from martworks.functions.keys import hash_key
 from martworks.operators.vault import load_new
 from martworks.session import checkpointed
@@ -117,7 +118,7 @@ def group_vault_increment(spark: SparkSession, lines: DataFrame, root: str, cut)
     Returns the satellite rows the second load inserted; raises if the
     third load inserts anything."""
     good = checkpointed(split_group_log(lines)[0])
-    load_group_vault(spark, good.where(F.col("datetime") < F.lit(cut).cast("timestamp")), root)
+    load_group_vault(spark, good.where(F.col("datetime") < timestamp_literal(cut)), root)
     second = load_group_vault(spark, good, root)
     third = load_group_vault(spark, good, root)
     leaked = {name: df.count() for name, df in third.items()}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import seconds_between
+from martworks.functions.columns import seconds_between, timestamp_literal
 from martworks.operators.quality import bucket_balance, count_null_rows, profile
 from martworks.operators.ranking import ordered_lag, quantile_scores
 from martworks.sources.sinks import write_parquet
@@ -30,7 +30,7 @@ def rfm_metrics(users: DataFrame, orders: DataFrame, since=None) -> DataFrame:
     a single shuffle and the orders are pre-aggregated map-side.
     """
     if since is not None:
-        orders = orders.where(F.col("order_ts") >= F.lit(since).cast("timestamp"))
+        orders = orders.where(F.col("order_ts") >= timestamp_literal(since))
     fallback = orders.agg(F.min(F.col("order_ts").cast("timestamp"))).scalar()
     closed = F.coalesce(F.col("closed"), F.lit(False))
     from_orders = orders.select(

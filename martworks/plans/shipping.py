@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import full_days_between, split_part
+from martworks.functions.columns import full_days_between, split_part, timestamp_literal
 from martworks.operators.loading import build_dimension, resolve_keys
 from martworks.session import checkpointed
 from martworks.sources.sinks import publish_views, write_parquet
@@ -74,7 +74,7 @@ def shipping_country_rates(log: DataFrame, existing: DataFrame | None = None) ->
 def country_dimension_increment(log: DataFrame, cut) -> DataFrame:
     """Build the country dimension from rows before ``cut``, then extend it
     with the pairs of the whole log, keeping the ids already issued."""
-    first = shipping_country_rates(log.where(F.col("state_datetime") < F.lit(cut).cast("timestamp")))
+    first = shipping_country_rates(log.where(F.col("state_datetime") < timestamp_literal(cut)))
     return shipping_country_rates(log, existing=first)
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import decimal_comma, local_time, month_start, parse_timestamp, week_start
+from martworks.functions.columns import (decimal_comma, local_time, month_start, parse_timestamp, timestamp_literal,
+                                         week_start)
 from martworks.operators.geo import nearest_place, radius_join
 from martworks.operators.relational import consecutive_runs, latest_per_key, symmetric_edges
 from martworks.session import checkpointed
@@ -208,7 +209,7 @@ def friend_suggestions(events: DataFrame, cities: DataFrame, km: float = 1.0, mi
                            ((F.col("l_lon") + F.col("r_lon")) / 2).alias("mid_lon"))
     zoned = label_city(mid, city, "mid_lat", "mid_lon")
     zones = city.select(F.col("city_id").alias("zone_id"), "timezone")
-    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    stamp = timestamp_literal(now) if now is not None else F.current_timestamp()
     return zoned.select("user_left", "user_right", F.col("city_id").alias("zone_id")).join(zones, "zone_id", "left") \
         .select("user_left", "user_right", "zone_id", "timezone", stamp.alias("processed_dttm"))
 

@@ -89,3 +89,10 @@ def checkpointed(df):
     lineage, so later stages and retries reuse the same rows."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Days, weeks and months in every job are UTC calendar days: set the
+    session time zone to UTC if it is anything else."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

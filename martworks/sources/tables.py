@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.session import ensure_utc
+
 
 def table_location(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
@@ -12,7 +14,9 @@ def table_location(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table.  Column pruning and filters reach the scan."""
+    """Read one raw table.  Column pruning and filters reach the scan.
+    Jobs work in UTC calendar days, so the session time zone is set to UTC."""
+    ensure_utc(spark)
     return spark.read.parquet(table_location(root, name))
 
 
