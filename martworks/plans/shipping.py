@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import full_days_between, split_part, timestamp_literal
 from martworks.operators.loading import build_dimension, resolve_keys
 from martworks.session import checkpointed
-from martworks.sources.sinks import publish_views, write_parquet
+from martworks.sources.sinks import publish_views, write_many
 
 #: Shipment states in lifecycle order; a later state wins a tie in time.
 STATE_ORDER = ["booked", "fulfillment", "queued", "transition", "pending", "recieved", "returned"]
@@ -154,9 +154,8 @@ def publish_shipping(spark: SparkSession, log: DataFrame, root: str, view_name:
         "shipping_status": shipping_status(log, summary),
         "shipping_datamart": shipping_datamart(log, summary),
     }
-    for name, df in tables.items():
-        write_parquet(df, f"{root.rstrip('/')}/{name}")
-    mart = spark.read.parquet(f"{root.rstrip('/')}/shipping_datamart")
+    paths = write_many(tables, root)
+    mart = spark.read.parquet(paths["shipping_datamart"])
     publish_views({view_name: mart})
     return mart
 

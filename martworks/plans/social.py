@@ -218,10 +218,14 @@ def geo_events_quality(events: DataFrame) -> DataFrame:
     """Per filing day: rows, repeated rows (beyond the first of identical
     rows), rows without coordinates, without a parseable time, and filed
     after the day of their time."""
-    per_row = events.groupBy("date", "event", "event_type", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
     ts = parse_timestamp(_ev("datetime"))
-    flags = per_row.select("date", "_n", (F.col("lat").isNull() | F.col("lon").isNull()).alias("_nc"),
-                           ts.isNull().alias("_nt"), F.coalesce(F.to_date(ts) < F.col("date"), F.lit(False)).alias("_late"))
+    # Identical rows share a SHA-256 digest of their JSON form, so only the
+    # digest and the row's flags are shuffled, not long message texts.
+    digest = F.sha2(F.to_json(F.struct("event", "event_type", "lat", "lon", "date"), {"ignoreNullFields": "false"}), 256)
+    rows = events.select("date", digest.alias("_h"), (F.col("lat").isNull() | F.col("lon").isNull()).alias("_nc"),
+                         ts.isNull().alias("_nt"), F.coalesce(F.to_date(ts) < F.col("date"), F.lit(False)).alias("_late"))
+    flags = rows.groupBy("date", "_h").agg(F.count(F.lit(1)).alias("_n"), F.max("_nc").alias("_nc"),
+                                           F.max("_nt").alias("_nt"), F.max("_late").alias("_late"))
     return flags.groupBy("date").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.sum(F.col("_n") - 1).cast("long").alias("repeated_rows"),

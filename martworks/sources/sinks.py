@@ -85,3 +85,20 @@ def reset_tables(spark: SparkSession, database: str, schemas: dict, mode: str =
 def with_day(df: DataFrame, ts_col: str, day_col: str = "day") -> DataFrame:
     """Add the calendar day of ``ts_col`` as a partition column."""
     return df.withColumn(day_col, F.to_date(ts_col))
+
+
+def write_many(tables: dict[str, DataFrame], root: str, max_parallel: int = 4) -> dict[str, str]:
+    """Replace several independent tables under ``root`` at once: each write
+    is its own Spark job, submitted from its own driver thread, so small
+    tables share the cluster instead of waiting in line.  Returns name ->
+    path; the first failure is raised after all writes finish."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = [pool.submit(write_parquet, df, paths[name]) for name, df in tables.items()]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return paths
