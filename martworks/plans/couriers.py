@@ -288,7 +288,7 @@ def courier_layer_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
     return courier_layer_row_counts(_pages(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+# Expected results as SQL (DuckDB dialect, over the raw table as a view) -----------------------
 
 _DELIVERY_ELEMENTS = """
 WITH e AS (

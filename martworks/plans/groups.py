@@ -181,7 +181,7 @@ def group_conversion_job(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return group_conversion(v["h_groups"], v["l_user_group_activity"], v["s_auth_history"], k)
 
 
-# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+# Expected results as SQL (DuckDB dialect, over the raw table as a view) -----------------------
 
 def _hash_key_sql(*exprs: str) -> str:
     """DuckDB form of :func:`martworks.functions.hash_key`."""

@@ -34,7 +34,7 @@ TRANSACTION_SCHEMA = StructType([
 TRANSACTION_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
 RATE_COLUMNS = ["date_update", "currency_code", "currency_code_with", "currency_with_div"]
 
-#: Currency the reference mart reports in.
+#: Currency the turnover mart reports in (US dollars).
 BASE_CURRENCY = 420
 
 
@@ -255,7 +255,7 @@ def payments_daily_load_job(spark: SparkSession, tables_dir: str, first=None, la
                                first, last, base, include_base)
 
 
-# Reference SQL (DuckDB dialect, over the raw tables as views) -----------------------
+# Expected results as SQL (DuckDB dialect, over the raw tables as views) -----------------------
 
 CLEAN_TRANSACTIONS_SQL = """
 SELECT operation_id, account_number_from, account_number_to, currency_code, country, status, transaction_type,

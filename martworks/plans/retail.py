@@ -169,7 +169,7 @@ def retail_daily_load_job(spark: SparkSession, tables_dir: str, first=None, last
     return retail_daily_load(spark, log, new_run_dir(spark, "retail"), first, last)
 
 
-# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+# Expected results as SQL (DuckDB dialect, over the raw table as a view) -----------------------
 
 STAGE_ORDER_LOG_SQL = """
 SELECT id, date_time, city_id, city_name, customer_id, first_name, last_name, item_id, item_name, quantity,

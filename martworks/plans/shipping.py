@@ -198,7 +198,7 @@ def country_dimension_increment_job(spark: SparkSession, tables_dir: str, cut: s
     return country_dimension_increment(_log(spark, tables_dir), cut)
 
 
-# Reference SQL (DuckDB dialect, over the raw table as a view) -----------------------
+# Expected results as SQL (DuckDB dialect, over the raw table as a view) -----------------------
 
 _LATEST_SHIPMENT_ROWS = """
 WITH s AS (

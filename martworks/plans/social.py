@@ -323,7 +323,7 @@ def geo_events_quality_job(spark, tables_dir: str) -> DataFrame:
     return geo_events_quality(read_table(spark, tables_dir, "geo_events"))
 
 
-# Reference SQL (DuckDB dialect, over the raw tables as views) ------------------------
+# Expected results as SQL (DuckDB dialect, over the raw tables as views) ------------------------
 # Written the naive way - every event against every city, every user against
 # every user - to check the grid rewrites independently.
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against SQL stating its expected result, run by DuckDB over the same tables."""
 
 import os
 
@@ -77,7 +77,7 @@ def connections(data_dir):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, connections, scale, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, connections, scale, job, sql):
     df = job(spark, os.path.join(data_dir, scale))
     cols = [c for c in df.columns if c != "load_dt"]
     problems = diff(spark_rows(df, cols), duck_rows(connections[scale], sql, cols))
