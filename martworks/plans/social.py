@@ -461,9 +461,9 @@ SELECT user_left, user_right, zone_id, timezone, TIMESTAMP '2024-06-04 00:00:00'
 
 GEO_EVENTS_QUALITY_SQL = f"""
 WITH g AS (SELECT date, event, event_type, lat, lon, count(*) AS n FROM geo_events GROUP BY ALL)
-SELECT date, sum(n) AS rows, sum(n - 1) AS repeated_rows,
-  sum(CASE WHEN lat IS NULL OR lon IS NULL THEN n ELSE 0 END) AS no_coordinates,
-  sum(CASE WHEN {_TS_SQL} IS NULL THEN n ELSE 0 END) AS no_time,
-  sum(CASE WHEN CAST({_TS_SQL} AS DATE) < date THEN n ELSE 0 END) AS late_rows
+SELECT date, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS repeated_rows,
+  CAST(sum(CASE WHEN lat IS NULL OR lon IS NULL THEN n ELSE 0 END) AS BIGINT) AS no_coordinates,
+  CAST(sum(CASE WHEN {_TS_SQL} IS NULL THEN n ELSE 0 END) AS BIGINT) AS no_time,
+  CAST(sum(CASE WHEN CAST({_TS_SQL} AS DATE) < date THEN n ELSE 0 END) AS BIGINT) AS late_rows
 FROM g GROUP BY date
 """
