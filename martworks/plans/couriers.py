@@ -256,6 +256,10 @@ def courier_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return courier_dimension(_pages(spark, tables_dir))
 
 
+def restaurant_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restaurant_dimension(_pages(spark, tables_dir))
+
+
 def latest_delivery_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_delivery_snapshot(_pages(spark, tables_dir))
 
@@ -429,3 +433,13 @@ def warehouse_layer_reset_job(spark: SparkSession, tables_dir: str) -> DataFrame
     from martworks.session import new_run_dir
     return courier_layer_reset(spark, _pages(spark, tables_dir), f"couriers_{uuid.uuid4().hex[:8]}",
                                new_run_dir(spark, "courier_layer"))
+
+RESTAURANT_DIMENSION_SQL = """
+SELECT restaurant_id, restaurant_name FROM (
+  SELECT json_extract_string(j, '$._id') AS restaurant_id, json_extract_string(j, '$.name') AS restaurant_name,
+         row_number() OVER (PARTITION BY json_extract_string(j, '$._id')
+                            ORDER BY update_ts DESC, json_extract_string(j, '$.name') DESC NULLS LAST) AS rn
+  FROM (SELECT update_ts, unnest(json_extract(object_value, '$[*]')) AS j FROM api_snapshots
+        WHERE entity = 'restaurants' AND json_valid(object_value))
+  WHERE json_extract_string(j, '$._id') IS NOT NULL) WHERE rn = 1
+"""

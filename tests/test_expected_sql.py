@@ -31,6 +31,7 @@ CASES = [
     (payments.transactions_null_rows_job, payments.TRANSACTIONS_NULL_ROWS_SQL),
     (couriers.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
     (couriers.courier_dimension_job, couriers.COURIER_DIMENSION_SQL),
+    (couriers.restaurant_dimension_job, couriers.RESTAURANT_DIMENSION_SQL),
     (couriers.latest_delivery_snapshot_job, couriers.LATEST_DELIVERY_SNAPSHOT_SQL),
     (couriers.courier_deliveries_job, couriers.COURIER_DELIVERIES_SQL),
     (couriers.courier_orders_job, couriers.COURIER_ORDERS_SQL),
