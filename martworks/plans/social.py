@@ -154,6 +154,14 @@ def zone_weekly_users_approx(labelled: DataFrame, rsd: float = 0.01) -> DataFram
         F.approx_count_distinct("actor", rsd).cast("long").alias("users"))
 
 
+def zone_monthly_users_approx(labelled: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Events and an HLL++ estimate of distinct actors per (zone, month)."""
+    rows = labelled.where(F.col("actor").isNotNull())
+    return rows.groupBy(F.col("city_id").alias("zone_id"), month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.approx_count_distinct("actor", rsd).cast("long").alias("users"))
+
+
 def user_channels(events: DataFrame) -> DataFrame:
     """Ascending distinct channels each user subscribed to."""
     subs = events.where((F.col("event_type") == "subscription") & _ev("user").isNotNull()
@@ -294,6 +302,10 @@ def zone_weekly_users_approx_job(spark, tables_dir: str) -> DataFrame:
     return zone_weekly_users_approx(event_nearest_city(*_geo(spark, tables_dir)))
 
 
+def zone_monthly_users_approx_job(spark, tables_dir: str) -> DataFrame:
+    return zone_monthly_users_approx(event_nearest_city(*_geo(spark, tables_dir)))
+
+
 def user_channels_job(spark, tables_dir: str) -> DataFrame:
     from martworks.sources.tables import read_table
     return user_channels(read_table(spark, tables_dir, "geo_events"))

@@ -95,6 +95,13 @@ def test_approximate_distinct_counts_within_bound(spark, data_dir):
         F.col("exact").isNull() | F.col("users").isNull() | (F.col("events") != F.col("n"))
         | (F.abs(F.col("users") - F.col("exact")) > 0.05 * F.col("exact") + 1))
     assert bad.count() == 0
+    monthly = social.zone_monthly_users_approx_job(spark, root)
+    exact = labelled.groupBy(F.col("city_id").alias("zone_id"), F.trunc("date", "month").alias("month")).agg(
+        F.count_distinct("actor").alias("exact"), F.count(F.lit(1)).alias("n"))
+    bad = monthly.join(exact, ["zone_id", "month"], "full").where(
+        F.col("exact").isNull() | F.col("users").isNull() | (F.col("events") != F.col("n"))
+        | (F.abs(F.col("users") - F.col("exact")) > 0.05 * F.col("exact") + 1))
+    assert bad.count() == 0
     senders = payments.daily_senders_approx_job(spark, root)
     done = payments.clean_transactions_job(spark, root).where(F.col("status") == "done")
     exact = done.groupBy(F.to_date("transaction_dt").alias("day"), "currency_code").agg(
