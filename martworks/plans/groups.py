@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from martworks.functions.columns import timestamp_literal
 from martworks.functions.keys import hash_key
-from martworks.operators.vault import load_new
+from martworks.operators.vault import hub, link, load_new
 from martworks.session import checkpointed
 from martworks.sources.files import parse_delimited
 from martworks.sources.sinks import append_parquet
@@ -63,18 +63,18 @@ def vault_rows(good: DataFrame, load_dt: Column | None = None) -> dict[str, Data
     groups = registered_groups(lines)
     placed = lines.join(groups.select("group_id"), "group_id", "left_semi")
     stamp = [load_dt.alias("load_dt"), F.lit(LOAD_SRC).alias("load_src")]
-    users = lines.select(F.explode(F.array("user_id", "user_id_from")).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-    h_users = users.select(hash_key("user_id").alias("hk_user_id"), "user_id", *stamp)
-    h_groups = groups.select(hash_key("group_id").alias("hk_group_id"), "group_id", "registration_dt", *stamp)
-    pairs = placed.select("user_id", "group_id").where(F.col("user_id").isNotNull()).distinct()
-    link = pairs.select(hash_key("user_id", "group_id").alias("hk_l_user_group_activity"),
-                        hash_key("user_id").alias("hk_user_id"), hash_key("group_id").alias("hk_group_id"),
-                        "user_id", "group_id", *stamp)
+    users = lines.select(F.explode(F.array("user_id", "user_id_from")).alias("user_id"))
+    h_users = hub(users, ["user_id"], "hk_user_id", hash_key).select("*", *stamp)
+    h_groups = hub(lines.where(F.col("event") == "create"), ["group_id"], "hk_group_id", hash_key,
+                   {"registration_dt": F.min("datetime")}).select("*", *stamp)
+    pairs = link(placed, ["user_id", "group_id"], "hk_l_user_group_activity", hash_key)
+    link_rows = pairs.select("hk_l_user_group_activity", hash_key("user_id").alias("hk_user_id"),
+                             hash_key("group_id").alias("hk_group_id"), "user_id", "group_id", *stamp)
     events = placed.where(F.col("event").isin("add", "leave")).select(
         "group_id", "user_id", "user_id_from", "event", F.col("datetime").alias("event_dt")).distinct()
     satellite = events.select(hash_key("user_id", "group_id").alias("hk_l_user_group_activity"),
                               *SATELLITE_KEY, F.lit(LOAD_SRC).alias("load_src"), load_dt.alias("load_dt"))
-    return {"h_users": h_users, "h_groups": h_groups, "l_user_group_activity": link, "s_auth_history": satellite}
+    return {"h_users": h_users, "h_groups": h_groups, "l_user_group_activity": link_rows, "s_auth_history": satellite}
 
 
 VAULT_KEYS = {
