@@ -93,3 +93,17 @@ def test_batch_partitioned_sink_reads_newest_per_key(spark, scratch):
     write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), path, 1)   # retried batch
     assert sorted(tuple(r) for r in current_state(spark, path, ["k"]).collect()) == [("a", 2), ("b", 1)]
     assert spark.read.parquet(path).where(F.col("batch_id") == 1).count() == 1
+
+
+def test_watermarked_dedupe_keeps_a_key_once_across_batches(spark, scratch):
+    from martworks.streaming.operators import stream_dedupe, stream_fan_out, write_batch
+
+    schema = "k string, ts timestamp"
+    t = dt.datetime(2024, 4, 1, 12, 0, tzinfo=UTC)
+    topic, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    _land(spark, [("a", t), ("b", t)], schema, topic)
+    _land(spark, [("a", t + dt.timedelta(minutes=1)), ("c", t + dt.timedelta(minutes=2))], schema, topic)
+    stream = stream_read(spark, "parquet", {"maxFilesPerTrigger": 1}, spark.read.parquet(topic).schema, topic)
+    deduped = stream_dedupe(stream, ["k"], "ts", "10 minutes")
+    _run(stream_fan_out(deduped, {"t": lambda b, i: write_batch(b, out, i)}, ckpt, {"availableNow": True}))
+    assert sorted(r.k for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
