@@ -154,3 +154,17 @@ def test_clean_transactions_validates_before_dedupe(spark):
     damaged = ("op", 1, 9, 430, None, "done", "t", 100, ts("2024-03-01 10:00:00"))
     df = spark.createDataFrame([good, damaged], payments.TRANSACTION_SCHEMA)
     assert [tuple(r) for r in payments.clean_transactions(df).collect()] == [good]
+
+
+def test_shipping_job_publishes_view_and_reruns_unchanged(spark, scratch):
+    common = (1, Decimal("10.00"), ts("2024-03-05 00:00:00"))
+    tail = ("1p:ship", Decimal("0.015"), "caldria", Decimal("0.10"), "7:vspn-2:0.05:0.01")
+    log = _shipping_rows(spark, [
+        (1, *common, "in_progress", "booked", ts("2024-03-01 08:00:00"), *tail),
+        (1, *common, "finished", "recieved", ts("2024-03-04 09:00:00"), *tail),
+        (2, *common, "in_progress", "booked", ts("2024-03-02 08:00:00"), *tail),
+    ])
+    first = sorted(tuple(r) for r in shipping.publish_shipping(spark, log, scratch).collect())
+    again = sorted(tuple(r) for r in shipping.publish_shipping(spark, log, scratch).collect())
+    assert first == again and len(first) == 2
+    assert spark.sql("SELECT count(*) AS n FROM shipping_datamart").first().n == 2
