@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, LongType, ShortType, StringType, StructField, StructType,
+from pyspark.sql.types import (LongType, ShortType, StringType, StructField, StructType,
                                TimestampType)
 
 from martworks.functions.columns import all_present
