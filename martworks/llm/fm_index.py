@@ -43,8 +43,9 @@ _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 SPANS = "n_words long, spans array<struct<first: int, last: int>>, items array<string>"
 
 
-def _bytes(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass").lower()  # of bytes, lower() changes A-Z only
+def words_in(text: str | None) -> list[bytes]:
+    """The words of a text, with A-Z in small letters."""
+    return _WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())  # of bytes, lower() changes A-Z only
 
 
 class FmIndex:
@@ -132,7 +133,7 @@ class Phrases:
     def __init__(self, rows: list[tuple[str, str]], window: int):
         items: dict[tuple[bytes, ...], set[str]] = {}
         for item_id, text in rows:
-            words = _WORD.findall(_bytes(text))
+            words = words_in(text)
             for i in range(max(1, len(words) - window + 1) if words else 0):
                 items.setdefault(tuple(words[i:i + window]), set()).add(str(item_id))
         self.number = {w: i + 1 for i, w in enumerate(sorted({w for p in items for w in p}))}
@@ -147,7 +148,7 @@ class Phrases:
         empty = np.zeros(1, dtype=np.int64)
         numbered = []
         for text in texts:
-            words = _WORD.findall(_bytes(text))
+            words = words_in(text)
             numbered.append(np.fromiter(map(self.number.get, words, repeat(0)), dtype=np.int64, count=len(words)))
         counts = np.array([len(x) for x in numbered], dtype=np.int64)
         if not len(self.lengths) or not counts.sum():
