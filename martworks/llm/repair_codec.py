@@ -37,7 +37,8 @@ _FORMAT = ("shard long, first_symbol long, doc_ids array<long>, doc_lengths arra
 def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_once: int = 4096) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules.  New symbols count up from ``first``.  Each round
     replaces up to ``at_once`` pairs that occur ``least`` times or more; a
-    symbol is on one side only of a round's pairs, so they never overlap."""
+    symbol is on one side only of a round's pairs, so they never overlap.
+    The rounds end when one saves less than a hundredth of the symbols."""
     symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), dtype=np.int64)]
     for _ in range(rounds):
         ordered = np.sort(symbols[:-1] << 32 | symbols[1:])
@@ -70,6 +71,8 @@ def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_
         symbols = symbols[keep]
         rules.append(np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1))
         first += len(pairs)
+        if len(at) * 100 < len(keep):
+            break
     return symbols, np.concatenate(rules)
 
 
@@ -84,20 +87,18 @@ def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
 
 def decode(symbols: np.ndarray, rules: np.ndarray, expansions: np.ndarray, first: int, start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids from ``start`` up to ``stop``; only the symbols that cover them are expanded."""
-    symbols = symbols.astype(np.int64)
-    sizes = np.ones(len(symbols), dtype=np.int64)
-    new = symbols >= first
-    sizes[new] = expansions[symbols[new] - first]
-    ends = np.cumsum(sizes)
+    sizes = np.concatenate([np.ones(first, dtype=np.int64), expansions.astype(np.int64)])
+    plain = list(np.arange(first, dtype=np.uint32)[:, None])
+    for pair in rules.tolist():
+        plain.append(np.concatenate([plain[pair[0]], plain[pair[1]]]))
+    ids, starts = np.concatenate(plain), np.cumsum(sizes) - sizes
+    ends = np.cumsum(sizes[symbols])
     stop = (int(ends[-1]) if len(ends) else 0) if stop is None else stop
     a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
-    out, skip = symbols[a:b], start - (int(ends[a - 1]) if a else 0)
-    while (new := out >= first).any():
-        at = np.cumsum(1 + new) - 1 - new
-        pair = rules[out[new] - first]
-        out = np.repeat(out, 1 + new)
-        out[at[new]], out[at[new] + 1] = pair[:, 0], pair[:, 1]
-    return out[skip:skip + stop - start]
+    covering, before = symbols[a:b], int(ends[a - 1]) if a else 0
+    size = sizes[covering]
+    at = np.repeat(starts[covering] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+    return ids[at[start - before:stop - before]]
 
 
 def _as_bytes(x: np.ndarray) -> bytes:
@@ -150,7 +151,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for row in range(len(batch)):
                 x = {k: batch.column(k)[row].as_py() for k in batch.schema.names}
                 symbols, rules, expansions = (np.frombuffer(x[k], dtype="<u4") for k in ("symbols", "rules", "expansions"))
-                ids = decode(symbols, rules.reshape(-1, 2).astype(np.int64), expansions, x["first_symbol"]).astype("<u4")
+                ids = decode(symbols, rules.reshape(-1, 2).astype(np.int64), expansions, x["first_symbol"]).astype("<u4", copy=False)
                 ends = np.cumsum(x["doc_lengths"])
                 starts = ends - x["doc_lengths"]
                 for at in range(0, len(ends), 1000):

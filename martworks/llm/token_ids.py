@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
 _CUT = re.compile(r" (?=\S)")
+_BLANKS = re.compile(r" (?!\S)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: One word and perhaps one mark, which every byte-level tokenizer takes apart.
+_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?|]?)")
 #: Pieces that a process remembers before it starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 1_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -26,6 +30,29 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+class _Pieces(dict):
+    """Ids of pieces that follow a space, as bytes; encoded when first asked for.
+    Words go straight to the tokenizer's model, everything else through all of it."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS} .,;:!?|]", c)]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = str.maketrans({c: as_bytes(c)[0][0] for c in letters})
+
+    def __missing__(self, piece: str) -> bytes:
+        if word := _WORD.fullmatch(piece):
+            tokens = self.model.tokenize((" " + word[1]).translate(self.letters))
+            ids = [t.id for t in tokens] + [t.id for t in (self.model.tokenize(word[2]) if word[2] else ())]
+        else:
+            ids = self.tokenizer.encode(" " + piece, add_special_tokens=False).ids
+        self[piece] = found = array("I", ids).tobytes()
+        return found
+
+
 class Encoder:
     """Encodes texts; use :func:`encoder` to share one within a process."""
 
@@ -35,24 +62,19 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
-        self.known: dict[str, bytes] = {}
+        self.pieces = _Pieces(self.tokenizer)
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text (a null is empty) with ``end`` after them."""
-        pieces = []
+        if len(self.pieces) > _REMEMBERED:
+            self.pieces.clear()
+        last, get, out = array("I", [end]).tobytes(), self.pieces.__getitem__, []
         for text in texts:
-            first, *rest = _CUT.split(text or "")
-            pieces.append([first, *[" " + x for x in rest]])
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        last = np.array([end], dtype="<u4").tobytes()
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, x)) + last, dtype="<u4") for x in pieces]
+            text = text or ""
+            first, *rest = _CUT.split(text) if _BLANKS.search(text) else text.split(" ")
+            start = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
+            out.append(np.frombuffer(b"".join([start, *map(get, rest), last]), dtype="<u4"))
+        return out
 
 
 @lru_cache(maxsize=1)
