@@ -11,12 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martworks.llm.curve_packing import pack_stage
+from martworks.llm.fm_index import cut_passages
 from martworks.llm.line_rules import keep_good_documents
+from martworks.llm.ngram_join import one_of_each_class
+from martworks.llm.pairwise_ranker import keep_strong_documents
 from martworks.session import new_run_dir
 from martworks.sources.tables import read_table
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("quality classifier", keep_strong_documents),
+    ("n-gram Jaccard join", one_of_each_class),
+    ("benchmark decontamination", cut_passages),
+    ("packing", pack_stage),
 ]
 
 
