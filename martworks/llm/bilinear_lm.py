@@ -75,7 +75,14 @@ class Vocabulary:
         return self.shared_tokens + MORE * (self.shared_distinct + 1)
 
 
-def counttokens(docs: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which bound the memory of a task."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
+def count_words(docs: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
     """Write and read (word, n) for all words of (text), and summarise them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +186,7 @@ class Bilinear:
         return np.einsum("ij,ij->i", predicted[back], self.output[true]) + self.bias[true] - whole[back]
 
 
-def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Bilinear:
+def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Bilinear:
     """Train on all of (text), one pass per round."""
     frequency = np.full(SYMBOLS, MORE)
     for word, symbol in vocabulary.symbols.items():
@@ -195,7 +202,7 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
         def fit(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + number)) -> Iterator[pa.RecordBatch]:
             own, seen, known = Bilinear.unpack(start.value), 0, {}
             end, past = shared.value.symbols[END], [np.zeros_like(x) for x in own.parts()]
-            for batch in batches:
+            for batch in _few_rows(batches):
                 parts = [np.array([end, end])]
                 for text in batch.column("text").to_pylist():
                     parts += [_symbol_ids(tokens(text), shared.value, known), np.array([end])]
@@ -232,7 +239,7 @@ def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model
         base_mass, mass = own.tokens + MORE * (own.distinct + 1), own.shared_mass()
         value = {w: (np.log10((n + MORE) / base_mass), 0.0 if w in own.symbols else np.log10((n + MORE) / mass[shared_symbol(w) - OWN]))
                  for w, n in own.counts.items()}
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = [tokens(t) for t in batch.column("text").to_pylist()]
             sizes = np.array([len(x) for x in texts])
             symbols = np.concatenate([np.array([end, end]), *(y for x in texts for y in (_symbol_ids(x, own, known), np.array([end])))])
@@ -267,7 +274,7 @@ def text_scores_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 10) == 0
     folder, training = new_run_dir(spark, "language-model"), docs.where(~held_out)
-    words, vocabulary = counttokens(training, f"{folder}/words")
+    words, vocabulary = count_words(training, f"{folder}/words")
     model = train_model(training, words, vocabulary)
     scored = score_texts(docs, words, vocabulary, model, f"{folder}/scores")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),

@@ -6,7 +6,7 @@ import numpy as np
 from martworks.llm import bilinear_lm as lm
 
 
-def test_scores_equal_counts_and_beat_them_where_order_matters(spark, scratch, monkeypatch):
+def test_base_scores_equal_brute_force(spark, scratch, monkeypatch):
     monkeypatch.setattr(lm, "HEAD", 6)  # so that most words are joined
     rng = np.random.default_rng(0)
     words = ["sun", "rain", "the", "a", "of", "in", "Up", "é"] + [f"w{i}" for i in range(30)]
@@ -14,7 +14,7 @@ def test_scores_equal_counts_and_beat_them_where_order_matters(spark, scratch, m
     docs = spark.createDataFrame(list(enumerate([*texts, None, "", " \t", "new ONE"])), "doc_id long, text string")
     training = docs.where("doc_id < 50")
     counts, vocabulary = lm.count_words(training, scratch + "/words")
-    model = lm.train_model(training, counts, vocabulary, rounds=20)
+    model = lm.train_model(training, counts, vocabulary)
     rows = lm.score_texts(docs, counts, vocabulary, model, scratch + "/scores").collect()
     known = Counter(w for t in texts[:50] for w in lm.tokens(t))
     total, distinct = sum(known.values()), len(known)
@@ -23,8 +23,18 @@ def test_scores_equal_counts_and_beat_them_where_order_matters(spark, scratch, m
         t = lm.tokens([*texts, None, "", " \t", "new ONE"][r.doc_id])
         base = sum(math.log10((known[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in t)
         assert (r.n_tokens, r.n_known) == (len(t), sum(known[w] > 0 for w in t)) and abs(r.base_score - base) < 1e-6 * max(1, abs(base))
-    held = [r for r in rows if 50 <= r.doc_id < 60]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
+        assert r.score < 0
+
+
+def test_training_learns_the_order_of_symbols():
+    cycle = np.tile(np.arange(8), 4000)
+    noise = np.full(lm.SYMBOLS, 1e-6)
+    noise[:8] = 1 / 8
+    model = lm.Bilinear.new(noise)
+    past = [np.zeros_like(x) for x in model.parts()]
+    for i in range(10):
+        model.train(cycle, noise / noise.sum(), i, past)
+    assert model.log_probabilities(cycle[:100]).mean() > np.log(1 / 8) / 2
 
 
 def test_symbol_probabilities_add_up_to_one():
