@@ -223,15 +223,14 @@ def load_courier_warehouse(spark: SparkSession, raw: DataFrame, root: str) -> Da
     from martworks.operators.loading import upsert
     from martworks.session import checkpointed
     from martworks.sources.sinks import write_parquet
+    from martworks.sources.tables import read_if_exists
 
     root = root.rstrip("/")
 
     def merge(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
         path = f"{root}/{name}"
-        try:
-            merged = upsert(spark.read.parquet(path), rows, keys)
-        except Exception:  # first load: the table does not exist yet
-            merged = rows
+        current = read_if_exists(spark, path)
+        merged = rows if current is None else upsert(current, rows, keys)
         write_parquet(checkpointed(merged), path)
         return spark.read.parquet(path)
 

@@ -15,6 +15,7 @@ from martworks.operators.vault import hub, link, load_new
 from martworks.session import checkpointed
 from martworks.sources.files import parse_delimited
 from martworks.sources.sinks import append_parquet
+from martworks.sources.tables import read_if_exists
 
 GROUP_LOG_SCHEMA = StructType([
     StructField("group_id", LongType()), StructField("user_id", LongType()), StructField("user_id_from", LongType()),
@@ -91,11 +92,7 @@ def load_group_vault(spark: SparkSession, good: DataFrame, root: str) -> dict[st
     inserted = {}
     for name, rows in vault_rows(good).items():
         path = f"{root.rstrip('/')}/{name}"
-        try:
-            current = spark.read.parquet(path)
-        except Exception:  # first load: the table does not exist yet
-            current = None
-        new = checkpointed(load_new(current, rows, VAULT_KEYS[name]))
+        new = checkpointed(load_new(read_if_exists(spark, path), rows, VAULT_KEYS[name]))
         append_parquet(new, path)
         inserted[name] = new
     return inserted

@@ -21,8 +21,8 @@ from martworks.operators.loading import upsert
 from martworks.operators.quality import find_duplicates, find_null_rows
 from martworks.operators.relational import day_slice, earliest_per_key
 from martworks.session import checkpointed
-from martworks.sources.files import parse_delimited
-from martworks.sources.sinks import replace_days, write_clustered, write_csv
+from martworks.sources.sinks import EXACT_CSV, replace_days, write_clustered, write_csv
+from martworks.sources.tables import read_if_exists
 
 TRANSACTION_SCHEMA = StructType([
     StructField("operation_id", StringType()), StructField("account_number_from", LongType()),
@@ -125,15 +125,22 @@ def extract_day(raw: DataFrame, day, path: str) -> DataFrame:
     return rows
 
 
+def _read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """Landed text as typed rows with ``rejected``: the text of a record that
+    does not parse or lacks its key, else NULL."""
+    record = StructField("_record", StringType())
+    landed = spark.read.schema(StructType([*TRANSACTION_SCHEMA.fields, record])).options(
+        **EXACT_CSV, multiLine="true", columnNameOfCorruptRecord="_record").csv(path)
+    incomplete = F.col("operation_id").isNull() | F.col("transaction_dt").isNull()
+    text = F.coalesce("_record", F.to_csv(F.struct(*TRANSACTION_COLUMNS), {"sep": ";"}))
+    return checkpointed(landed.withColumn("rejected", F.when(F.col("_record").isNotNull() | incomplete, text)).drop("_record"))
+
+
 def stage_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse landed ``;`` text back into typed rows: (good rows, rejected
-    lines).  ``\\N`` reads as NULL."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"))
-    parsed = parse_delimited(lines, "line", TRANSACTION_SCHEMA, sep=";", not_null=("operation_id", "transaction_dt"),
-                             timestamp_format="yyyy-MM-dd HH:mm:ss[.SSSSSS]", null_value="\\N")
-    good = parsed.where(~F.col("rejected")).select(*TRANSACTION_COLUMNS)
-    rejected = parsed.where(F.col("rejected")).select("line")
-    return good, rejected
+    """Landed ``;`` text as (good typed rows, rejected records)."""
+    parsed = _read_landed(spark, path)
+    return (parsed.where(F.col("rejected").isNull()).select(*TRANSACTION_COLUMNS),
+            parsed.where(F.col("rejected").isNotNull()).select(F.col("rejected").alias("line")))
 
 
 def store_operations(operations: DataFrame, table: str, path: str, buckets: int = 16) -> None:
@@ -164,26 +171,21 @@ def payments_daily_load(spark: SparkSession, transactions: DataFrame, currencies
     extract = day_slice(transactions.select(*TRANSACTION_COLUMNS), "transaction_dt", lo, hi)
     landed = f"{root}/stg/transactions"
     (extract.withColumn("day", F.to_date("transaction_dt")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day")
-     .option("sep", ";").option("header", "false").option("nullValue", "\\N").option("quote", "")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(landed))
-    lines = spark.read.text(landed).where(F.col("day").between(F.lit(lo), F.lit(hi))).select(F.col("value").alias("line"), "day")
-    parsed = checkpointed(parse_delimited(lines, "line", TRANSACTION_SCHEMA, sep=";",
-                                          not_null=("operation_id", "transaction_dt"),
-                                          timestamp_format="yyyy-MM-dd HH:mm:ss[.SSSSSS]", null_value="\\N"))
-    replace_days(parsed.where(F.col("rejected")).select("line", "day"), f"{root}/stg/transactions_rejected", "day")
-    staged = parsed.where(~F.col("rejected")).select(*TRANSACTION_COLUMNS)
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").options(**EXACT_CSV).csv(landed))
+    parsed = _read_landed(spark, landed).where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    replace_days(parsed.where(F.col("rejected").isNotNull()).select(F.col("rejected").alias("line"), "day"),
+                 f"{root}/stg/transactions_rejected", "day")
+    staged = parsed.where(F.col("rejected").isNull()).select(*TRANSACTION_COLUMNS)
     detail = clean_transactions(staged).withColumn("day", F.to_date("transaction_dt"))
     replace_days(detail, f"{root}/dds/operations", "day")
     ops = spark.read.parquet(f"{root}/dds/operations").where(F.col("day").between(F.lit(lo), F.lit(hi)))
     rates = clean_rates(day_slice(currencies, "date_update", lo, hi))
     fresh = global_metrics(ops, rates, base, include_base)
     mart_path = f"{root}/cdm/global_metrics"
-    try:
-        current = spark.read.parquet(mart_path).where(F.col("date_update").between(F.lit(lo), F.lit(hi)))
+    current, merged = read_if_exists(spark, mart_path), fresh
+    if current is not None:
+        current = current.where(F.col("date_update").between(F.lit(lo), F.lit(hi)))
         merged = upsert(current.select(*fresh.columns), fresh, ["date_update", "currency_from"])
-    except Exception:  # first run: the mart does not exist yet
-        merged = fresh
     replace_days(checkpointed(merged), mart_path, "date_update")
     mart = spark.read.parquet(mart_path)
     return mart.select(*fresh.columns)

@@ -14,6 +14,7 @@ from martworks.functions.columns import day_id
 from martworks.operators.loading import conform, upsert
 from martworks.operators.relational import day_slice, latest_per_key
 from martworks.sources.sinks import replace_days, write_parquet
+from martworks.sources.tables import read_if_exists
 
 #: Current layout of the order log; older increments lack ``status``.
 ORDER_LOG_SCHEMA = StructType([
@@ -99,18 +100,11 @@ def customer_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the table does not exist yet
-        return None
-
-
 def _upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> None:
     """Upsert ``rows`` into the Parquet table at ``path``.  The merged rows
     are materialised before the old table is replaced."""
     from martworks.session import checkpointed
-    current = _read_or_none(spark, path)
+    current = read_if_exists(spark, path)
     merged = rows if current is None else upsert(current, rows, keys)
     write_parquet(checkpointed(merged), path)
 

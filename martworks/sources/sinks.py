@@ -24,11 +24,16 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ";", timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
-    """Headerless UTF-8 delimited extract.  NULL is written as ``\\N`` so
-    that it reads back as NULL and an empty text stays empty."""
-    (df.write.mode("overwrite").option("sep", sep).option("header", "false").option("encoding", "UTF-8")
-       .option("nullValue", "\\N").option("timestampFormat", timestamp_format).csv(path))
+#: Options under which text written as CSV reads back unchanged, with its
+#: separators, quotes, line breaks, outer spaces and empty values; ``\\N`` is NULL.
+EXACT_CSV = {"sep": ";", "header": "false", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "\\N",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+             "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+    """Headerless delimited extract that reads back unchanged (:data:`EXACT_CSV`)."""
+    df.write.mode("overwrite").options(**EXACT_CSV | {"sep": sep}).csv(path)
 
 
 def replace_days(df: DataFrame, path: str, day_col: str) -> None:
