@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import remainder
+from martworks.llm.columns import few_rows, remainder
 from martworks.session import new_run_dir
 from martworks.sources.tables import read_table
 
@@ -75,13 +75,6 @@ class Vocabulary:
         return self.shared_tokens + MORE * (self.shared_distinct + 1)
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, which bound the memory of a task."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
 def count_words(docs: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
     """Write and read (word, n) for all words of (text), and summarise them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +195,7 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
         def fit(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + number)) -> Iterator[pa.RecordBatch]:
             own, seen, known = Bilinear.unpack(start.value), 0, {}
             end, past = shared.value.symbols[END], [np.zeros_like(x) for x in own.parts()]
-            for batch in _few_rows(batches):
+            for batch in few_rows(batches):
                 parts = [np.array([end, end])]
                 for text in batch.column("text").to_pylist():
                     parts += [_symbol_ids(tokens(text), shared.value, known), np.array([end])]
@@ -239,7 +232,7 @@ def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model
         base_mass, mass = own.tokens + MORE * (own.distinct + 1), own.shared_mass()
         value = {w: (np.log10((n + MORE) / base_mass), 0.0 if w in own.symbols else np.log10((n + MORE) / mass[shared_symbol(w) - OWN]))
                  for w, n in own.counts.items()}
-        for batch in _few_rows(batches):
+        for batch in few_rows(batches):
             texts = [tokens(t) for t in batch.column("text").to_pylist()]
             sizes = np.array([len(x) for x in texts])
             symbols = np.concatenate([np.array([end, end]), *(y for x in texts for y in (_symbol_ids(x, own, known), np.array([end])))])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,10 @@ def remainder(doc_id: Column, by: int) -> Column:
     """CRC-32 of the id written as text, modulo ``by`` (0 for a null id):
     splits documents into folds that depend on nothing but the id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % by, F.lit(0))
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, which bound the memory of a task."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)

@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, found with FM-indexes.
 
 The benchmark's texts become phrases: every run of ``window`` words, or the
-whole text if it is shorter.  Each shard of documents (the rows that Spark
-hands to Python at once) gets an FM-index over its words.  All phrases are
+whole text if it is shorter.  Each shard of documents (some 2000
+neighbouring rows) gets an FM-index over its words.  All phrases are
 searched backwards in it together, by ranks in a wavelet matrix; occurrences
 are located from sampled suffix positions; and the spans they cover are
 merged per document.
@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martworks.llm.columns import few_rows
 from martworks.sources.tables import read_table
 
 #: Words of a lower-cased text, as UTF-8: digits, letters and all characters beyond ASCII.
@@ -209,7 +210,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, text_col:
         phrases = spark.sparkContext.broadcast(Phrases(rows, window))
 
         def search(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in few_rows(batches, 2000):
                 counts, found = phrases.value.find(batch.column(text_col).to_pylist())
                 spans, ids = [[] for _ in counts], [[] for _ in counts]
                 if "spans" in batch.schema.names:  # of earlier blocks

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.llm.columns import few_rows
 from martworks.llm.fm_index import words_in
 from martworks.session import checkpointed
 from martworks.sources.tables import read_table
@@ -80,7 +81,7 @@ def _with_fingerprint(docs: DataFrame, n: int, extra: str = "", bands: int = 0,
     """Replace ``text`` by ``print`` and, as asked, ``bands`` or ``ngrams``
     (32 bits of each hash, which is what pairs are compared on)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches, 2000):
             sets = [ngram_set(t, n) for t in batch.column("text").to_pylist()]
             columns = {k: batch.column(k) for k in batch.schema.names if k != "text"}
             columns["print"] = pa.array([fingerprint(s) for s in sets], pa.binary())

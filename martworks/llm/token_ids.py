@@ -20,7 +20,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: One word and perhaps one mark, which every byte-level tokenizer takes apart.
 _WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?|]?)")
 #: Pieces that a process remembers before it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
