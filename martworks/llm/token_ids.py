@@ -17,10 +17,13 @@ import numpy as np
 _CUT = re.compile(r" (?=\S)")
 _BLANKS = re.compile(r" (?!\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: One word and perhaps one mark, which every byte-level tokenizer takes apart.
-_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?|]?)")
+_MARKS = ".,;:!?|"
+#: Words, each with perhaps one mark, on lines of their own.  Every byte-level
+#: tokenizer takes words, marks and single line breaks apart.
+_LINES = re.compile(f"\n?[{_LETTERS}]+[{_MARKS}]?(?:\n[{_LETTERS}]+[{_MARKS}]?)*")
+_WORD_AND_MARK = re.compile(f"(\n?[{_LETTERS}]+)([{_MARKS}]?)")
 #: Pieces that a process remembers before it starts anew.
-_REMEMBERED = 500_000
+_REMEMBERED = 1_000_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -32,24 +35,38 @@ def tokenizer_json(path: str | None = None) -> str:
 
 class _Pieces(dict):
     """Ids of pieces that follow a space, as bytes; encoded when first asked for.
-    Words go straight to the tokenizer's model, everything else through all of it."""
+    Words go straight to the tokenizer's model, once each, whatever marks and
+    line breaks surround them; everything else goes through all of the
+    tokenizer.  A key that starts with a line break stands for itself, without a space."""
 
     def __init__(self, tokenizer):
         super().__init__()
         from tokenizers.pre_tokenizers import ByteLevel
 
-        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS} .,;:!?|]", c)]
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS} ]", c)]
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.letters = str.maketrans({c: as_bytes(c)[0][0] for c in letters})
+        self.marks = {c: self._whole(c) for c in ["", "\n", *_MARKS]}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if word := _WORD.fullmatch(piece):
-            tokens = self.model.tokenize((" " + word[1]).translate(self.letters))
-            ids = [t.id for t in tokens] + [t.id for t in (self.model.tokenize(word[2]) if word[2] else ())]
+        if piece.isalpha() and _LINES.fullmatch(piece):
+            found = self._word(" " + piece)
+        elif _LINES.fullmatch(piece):
+            parts = _WORD_AND_MARK.findall(piece)
+            if parts == [(piece, "")]:
+                found = self.marks["\n"] + self._word(piece[1:])
+            else:
+                found = b"".join([self[word] + self.marks[mark] for word, mark in parts])
         else:
-            ids = self.tokenizer.encode(" " + piece, add_special_tokens=False).ids
-        self[piece] = found = array("I", ids).tobytes()
+            found = self._whole(" " + piece)
+        self[piece] = found
         return found
 
 
