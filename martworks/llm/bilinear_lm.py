@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -86,7 +87,7 @@ def count_words(docs: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
 
     docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
     words = docs.sparkSession.read.parquet(path)
-    head = [(r.word, r.n) for r in words.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    head = [(r.word, r.n) for r in words.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(HEAD).collect()]
     own = {w: i for i, w in enumerate([END, *(w for w, _ in head if w != END)][:OWN])}
     totals = words.where(~F.col("word").isin(list(own))).groupBy(_shared_symbol(F.col("word")).alias("s")).agg(F.sum("n"), F.count("n")).collect()
     shared = np.zeros((2, SHARED))
@@ -96,13 +97,39 @@ def count_words(docs: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
     return words, Vocabulary(dict(head), own, n, distinct, *shared)
 
 
-def _symbol_ids(words: list[str], vocabulary: Vocabulary, known: dict[str, int]) -> np.ndarray:
-    out = list(map(known.get, words))
-    if None in out:
-        for i, s in enumerate(out):
-            if s is None:
-                out[i] = known[words[i]] = vocabulary.symbols.get(words[i], shared_symbol(words[i]))
-    return np.array(out, dtype=np.int64)
+class Texts:
+    """Words of some texts as numbers and symbols."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.end = vocabulary, vocabulary.symbols[END]
+        self.number = {w: i for i, w in enumerate(vocabulary.counts)}
+        self.symbol = np.array([*map(self._symbol, vocabulary.counts), 0], dtype=np.int64)
+
+    def _symbol(self, word: str) -> int:
+        own = self.vocabulary.symbols.get(word)
+        return shared_symbol(word) if own is None else own
+
+    def read(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All words, how many each text has, the place of each word in
+        ``Vocabulary.counts`` (-1: not there), the symbols with two ends
+        before each text, and where each word stands in them."""
+        split = [tokens(t) for t in texts]
+        sizes = np.array([len(x) for x in split], dtype=np.int64)
+        words = list(chain.from_iterable(split))
+        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        found = self.symbol[numbers]
+        for i in np.flatnonzero(numbers < 0).tolist():
+            found[i] = self._symbol(words[i])
+        at = np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes) + 2
+        symbols = np.full(len(words) + len(sizes) + 2, self.end)
+        symbols[at] = found
+        return words, sizes, numbers, symbols, at
+
+
+def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each symbol."""
+    cells = (symbols[:, None] * SIZE + np.arange(SIZE)).ravel()
+    return np.bincount(cells, weights=rows.ravel(), minlength=SYMBOLS * SIZE).reshape(SYMBOLS, SIZE).astype(np.float32)
 
 
 @dataclass
@@ -144,39 +171,45 @@ class Bilinear:
         for i, at in enumerate(range(2, len(symbols), batch)):
             true = symbols[at:at + batch]
             before = [symbols[at - k:at - k + len(true)] for k in (1, 2)]
-            vectors = [self.context[b] for b in before]
-            predicted = vectors[0] @ self.places[0] + vectors[1] @ self.places[1]
+            predicted = self._predicted(*before)
             false = drawn[i]
             good = np.einsum("ij,ij->i", predicted, self.output[true]) + self.bias[true] - expected[true]
             bad = predicted @ self.output[false].T + self.bias[false] - expected[false]
             up = 1 / (1 + np.exp(good.clip(-30, 30)))          # slope for the true symbols
             down = -1 / (1 + np.exp(-bad.clip(-30, 30)))       # and for the noise
             slope = up[:, None] * self.output[true] + down @ self.output[false]
-            slopes = [np.zeros_like(x) for x in self.parts()]
-            np.add.at(slopes[2], true, up[:, None] * predicted)
-            np.add.at(slopes[2], false, down.T @ predicted)
-            np.add.at(slopes[3], true, up)
-            np.add.at(slopes[3], false, down.sum(axis=0))
-            for place, (b, v) in enumerate(zip(before, vectors)):
-                np.add.at(slopes[0], b, slope @ self.places[place].T)
-                slopes[1][place] = v.T @ slope
+            output = _sums(true, up[:, None] * predicted)
+            np.add.at(output, false, down.T @ predicted)
+            bias = np.bincount(true, weights=up, minlength=SYMBOLS)
+            np.add.at(bias, false, down.sum(axis=0))
+            places = [_sums(b, slope) for b in before]
+            slopes = [sum(x @ p.T for x, p in zip(places, self.places)), np.stack([self.context.T @ x for x in places]),
+                      output, bias.astype(np.float32)]
             for value, sum_of_squares, x in zip(self.parts(), past, slopes):
-                x /= len(true)
+                x = x / len(true)
                 sum_of_squares += x * x
                 value += rate * x / np.sqrt(sum_of_squares + 1e-8)
 
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
+    def _predicted(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
+        return (self.context @ self.places[0])[last] + (self.context @ self.places[1])[before]
+
+    def log_probabilities(self, symbols: np.ndarray, wholes: np.ndarray | None = None) -> np.ndarray:
         """Natural logarithm of each symbol's probability after the two before
-        it, from the third on.  Each different context is normalised once."""
-        context, back = np.unique(symbols[1:-1] * SYMBOLS + symbols[:-2], return_inverse=True)
-        predicted = self.context[context // SYMBOLS] @ self.places[0] + self.context[context % SYMBOLS] @ self.places[1]
-        whole = np.empty(len(context), dtype=np.float32)
-        for at in range(0, len(context), 8192):
-            score = predicted[at:at + 8192] @ self.output.T + self.bias
+        it, from the third on.  ``wholes`` keeps the normaliser of each context
+        between calls: SYMBOLS * SYMBOLS numbers, NaN at first."""
+        if wholes is None:
+            wholes = np.full(SYMBOLS * SYMBOLS, np.nan, dtype=np.float32)
+        context = symbols[1:-1] * SYMBOLS + symbols[:-2]
+        new = np.unique(context[np.isnan(wholes[context])])
+        for at in range(0, len(new), 2048):
+            part = new[at:at + 2048]
+            score = self._predicted(part // SYMBOLS, part % SYMBOLS) @ self.output.T
+            score += self.bias
             most = score.max(axis=1)
-            whole[at:at + 8192] = most + np.log(np.exp(score - most[:, None]).sum(axis=1))
+            score -= most[:, None]
+            wholes[part] = most + np.log(np.exp(score, out=score).sum(axis=1))
         true = symbols[2:]
-        return np.einsum("ij,ij->i", predicted[back], self.output[true]) + self.bias[true] - whole[back]
+        return np.einsum("ij,ij->i", self._predicted(symbols[1:-1], symbols[:-2]), self.output[true]) + self.bias[true] - wholes[context]
 
 
 def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Bilinear:
@@ -193,13 +226,10 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
         start = spark.sparkContext.broadcast(model.pack())
 
         def fit(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + number)) -> Iterator[pa.RecordBatch]:
-            own, seen, known = Bilinear.unpack(start.value), 0, {}
-            end, past = shared.value.symbols[END], [np.zeros_like(x) for x in own.parts()]
+            own, seen, texts = Bilinear.unpack(start.value), 0, Texts(shared.value)
+            past = [np.zeros_like(x) for x in own.parts()]
             for batch in few_rows(batches):
-                parts = [np.array([end, end])]
-                for text in batch.column("text").to_pylist():
-                    parts += [_symbol_ids(tokens(text), shared.value, known), np.array([end])]
-                symbols = np.concatenate(parts)
+                symbols = texts.read(batch.column("text").to_pylist())[3]
                 own.train(symbols, frequency, seen, past, rate)
                 seen += len(symbols)
             if seen:
@@ -228,25 +258,22 @@ def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, lm = shared.value
-        end, known = own.symbols[END], {}
         base_mass, mass = own.tokens + MORE * (own.distinct + 1), own.shared_mass()
-        value = {w: (np.log10((n + MORE) / base_mass), 0.0 if w in own.symbols else np.log10((n + MORE) / mass[shared_symbol(w) - OWN]))
-                 for w, n in own.counts.items()}
+        texts, wholes = Texts(own), np.full(SYMBOLS * SYMBOLS, np.nan, dtype=np.float32)
+        counts = np.array([*own.counts.values(), 0]) + MORE  # the last stands for words that are joined later
+        base, within = np.log10(counts / base_mass), np.zeros(len(counts))
+        shared_words = np.flatnonzero(texts.symbol >= OWN)
+        within[shared_words] = np.log10(counts[shared_words] / mass[texts.symbol[shared_words] - OWN])
+        base[-1] = within[-1] = 0.0
         for batch in few_rows(batches):
-            texts = [tokens(t) for t in batch.column("text").to_pylist()]
-            sizes = np.array([len(x) for x in texts])
-            symbols = np.concatenate([np.array([end, end]), *(y for x in texts for y in (_symbol_ids(x, own, known), np.array([end])))])
-            chances = np.concatenate([[0.0], np.cumsum(lm.log_probabilities(symbols), dtype=float)]) / np.log(10)
-            starts = np.cumsum(sizes + 1) - sizes - 1
-            rare, base, within = [], [], []
-            for x in texts:
-                found = [value.get(w) for w in x]
-                rare.append([w for w, v in zip(x, found) if v is None])
-                base.append(sum(v[0] for v in found if v))
-                within.append(sum(v[1] for v in found if v))
+            words, sizes, numbers, symbols, at = texts.read(batch.column("text").to_pylist())
+            chances = lm.log_probabilities(symbols, wholes)[at - 2] / np.log(10) + within[numbers]
+            starts, rare = np.cumsum(sizes) - sizes, np.flatnonzero(numbers < 0)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes), "rare": pa.array(rare, pa.list_(pa.string())),
-                "base_score": pa.array(base, pa.float64()), "score": pa.array(chances[starts + sizes] - chances[starts] + within)})
+                "doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes),
+                "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [*starts, len(words)]), pa.int32()),
+                                                 pa.array([words[i] for i in rare.tolist()], pa.string())),
+                "base_score": pa.array(np.add.reduceat(base[numbers], starts)), "score": pa.array(np.add.reduceat(chances, starts))})
 
     docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, rare array<string>, base_score double, score double") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
