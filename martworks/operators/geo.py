@@ -44,16 +44,6 @@ def _neighbour_cells(lat: Column, lon: Column, size_km: float) -> Column:
     ])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the
-    input arrives in fewer splits than there are cores (small files); large
-    inputs are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: str = "lon",
                   place_id: str = "id", place_lat: str = "lat", place_lon: str = "lng",
                   out_id: str = "place_id", out_distance: str = "distance_km",
@@ -89,7 +79,7 @@ def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: s
             s_phi, s_lmb = F.sin((p_phi - phi) / 2), F.sin((p_lmb - lmb) / 2)
             terms.append(s_phi * s_phi + cos_phi * F.cos(p_phi) * (s_lmb * s_lmb))
         names = [f"_a{i}" for i in range(len(rows))]
-        staged = spread(located).select("*", *[t.alias(n) for t, n in zip(terms, names)])
+        staged = located.select("*", *[t.alias(n) for t, n in zip(terms, names)])
         smallest = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
         staged = staged.withColumn("_amin", smallest)
         pick = F.when(F.col(names[0]) == F.col("_amin"), F.lit(rows[0]["_pid"]))

@@ -218,8 +218,9 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_courier_warehouse(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Whole courier job into ``root``: journal, dimensions before facts,
-    rule and orphan reports, fact, orders, time dimension and the ledger,
-    each upserted by its natural key.  Returns the ledger."""
+    rule and orphan reports, fact, orders, time dimension and the ledger.
+    A second load with later fetches leaves what one load of all fetches
+    would.  Returns the ledger."""
     from martworks.operators.loading import upsert
     from martworks.session import checkpointed
     from martworks.sources.sinks import write_parquet
@@ -227,23 +228,28 @@ def load_courier_warehouse(spark: SparkSession, raw: DataFrame, root: str) -> Da
 
     root = root.rstrip("/")
 
+    def replace(name: str, rows: DataFrame) -> DataFrame:
+        write_parquet(checkpointed(rows), f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     def merge(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        path = f"{root}/{name}"
-        current = read_if_exists(spark, path)
-        merged = rows if current is None else upsert(current, rows, keys)
-        write_parquet(checkpointed(merged), path)
-        return spark.read.parquet(path)
+        current = read_if_exists(spark, f"{root}/{name}")
+        return replace(name, rows if current is None else upsert(current, rows, keys))
 
     write_parquet(snapshot_journal(raw), f"{root}/stg_journal")
     couriers = merge("dm_couriers", courier_dimension(raw), ["courier_id"])
     merge("dm_restaurants", restaurant_dimension(raw), ["restaurant_id"])
     write_parquet(delivery_orphans(raw, couriers), f"{root}/report_delivery_orphans")
     write_parquet(delivery_rule_check(raw), f"{root}/report_delivery_rules")
-    deliveries = merge("fct_deliveries", courier_deliveries(raw, couriers), ["delivery_id"])
-    merge("dm_orders", courier_orders(deliveries), ["order_id"])
-    merge("dm_timestamps", timestamp_dimension(deliveries), ["ts"])
-    return merge("cdm_courier_ledger", courier_ledger(deliveries, couriers),
-                 ["courier_id", "settlement_year", "settlement_month"])
+    # A delivery fetched again is replaced, or leaves the fact if it is no longer valid.
+    facts, known = courier_deliveries(raw, couriers), read_if_exists(spark, f"{root}/fct_deliveries")
+    if known is not None:
+        facts = facts.unionByName(known.join(delivery_versions(raw).select("delivery_id"), "delivery_id", "left_anti"))
+    deliveries = replace("fct_deliveries", facts)
+    # The others follow from the whole fact.
+    replace("dm_orders", courier_orders(deliveries))
+    replace("dm_timestamps", timestamp_dimension(deliveries))
+    return replace("cdm_courier_ledger", courier_ledger(deliveries, couriers))
 
 
 def courier_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:

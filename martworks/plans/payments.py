@@ -17,12 +17,10 @@ from pyspark.sql.types import (LongType, ShortType, StringType, StructField, Str
                                TimestampType)
 
 from martworks.functions.columns import all_present
-from martworks.operators.loading import upsert
 from martworks.operators.quality import find_duplicates, find_null_rows
 from martworks.operators.relational import day_slice, earliest_per_key
 from martworks.session import checkpointed
-from martworks.sources.sinks import EXACT_CSV, replace_days, write_clustered, write_csv
-from martworks.sources.tables import read_if_exists
+from martworks.sources.sinks import EXACT_CSV, read_days, replace_days, write_clustered, write_csv
 
 TRANSACTION_SCHEMA = StructType([
     StructField("operation_id", StringType()), StructField("account_number_from", LongType()),
@@ -127,10 +125,11 @@ def extract_day(raw: DataFrame, day, path: str) -> DataFrame:
 
 def _read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed text as typed rows with ``rejected``: the text of a record that
-    does not parse or lacks its key, else NULL."""
+    does not parse or lacks its key, else NULL.  Records without any value
+    only mark that a day was extracted."""
     record = StructField("_record", StringType())
     landed = spark.read.schema(StructType([*TRANSACTION_SCHEMA.fields, record])).options(
-        **EXACT_CSV, multiLine="true", columnNameOfCorruptRecord="_record").csv(path)
+        **EXACT_CSV, multiLine="true", columnNameOfCorruptRecord="_record").csv(path).dropna(how="all", subset=[*TRANSACTION_COLUMNS, "_record"])
     incomplete = F.col("operation_id").isNull() | F.col("transaction_dt").isNull()
     text = F.coalesce("_record", F.to_csv(F.struct(*TRANSACTION_COLUMNS), {"sep": ";"}))
     return checkpointed(landed.withColumn("rejected", F.when(F.col("_record").isNotNull() | incomplete, text)).drop("_record"))
@@ -162,33 +161,29 @@ def payments_daily_load(spark: SparkSession, transactions: DataFrame, currencies
 
     One distributed pass handles the whole range: extract (range pushed to
     the source scan, one text file set per day), stage with rejects, clean
-    into the day-partitioned detail layer, then merge the range's metrics
-    into the mart by (date_update, currency_from).  Only the range's days
+    into the day-partitioned detail layer, then replace the range's metrics
+    in the mart.  Only the range's days
     are rewritten, so reruns and overlapping backfills are idempotent.
     """
     lo, hi = _days(first, last)
     root = root.rstrip("/")
     extract = day_slice(transactions.select(*TRANSACTION_COLUMNS), "transaction_dt", lo, hi)
     landed = f"{root}/stg/transactions"
-    (extract.withColumn("day", F.to_date("transaction_dt")).write.mode("overwrite")
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))  # a day without operations is landed too
+    (extract.withColumn("day", F.to_date("transaction_dt")).unionByName(days, allowMissingColumns=True).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").options(**EXACT_CSV).csv(landed))
     parsed = _read_landed(spark, landed).where(F.col("day").between(F.lit(lo), F.lit(hi)))
     replace_days(parsed.where(F.col("rejected").isNotNull()).select(F.col("rejected").alias("line"), "day"),
-                 f"{root}/stg/transactions_rejected", "day")
+                 f"{root}/stg/transactions_rejected", "day", lo, hi)
     staged = parsed.where(F.col("rejected").isNull()).select(*TRANSACTION_COLUMNS)
     detail = clean_transactions(staged).withColumn("day", F.to_date("transaction_dt"))
-    replace_days(detail, f"{root}/dds/operations", "day")
-    ops = spark.read.parquet(f"{root}/dds/operations").where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    replace_days(detail, f"{root}/dds/operations", "day", lo, hi)
+    ops = read_days(spark, f"{root}/dds/operations", "day").where(F.col("day").between(F.lit(lo), F.lit(hi)))
     rates = clean_rates(day_slice(currencies, "date_update", lo, hi))
     fresh = global_metrics(ops, rates, base, include_base)
     mart_path = f"{root}/cdm/global_metrics"
-    current, merged = read_if_exists(spark, mart_path), fresh
-    if current is not None:
-        current = current.where(F.col("date_update").between(F.lit(lo), F.lit(hi)))
-        merged = upsert(current.select(*fresh.columns), fresh, ["date_update", "currency_from"])
-    replace_days(checkpointed(merged), mart_path, "date_update")
-    mart = spark.read.parquet(mart_path)
-    return mart.select(*fresh.columns)
+    replace_days(checkpointed(fresh), mart_path, "date_update", lo, hi)
+    return read_days(spark, mart_path, "date_update").select(*fresh.columns)
 
 
 def whole_range(df: DataFrame, ts_col: str) -> tuple[dt.date, dt.date]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, S
 from martworks.functions.columns import day_id
 from martworks.operators.loading import conform, upsert
 from martworks.operators.relational import day_slice, latest_per_key
-from martworks.sources.sinks import replace_days, write_parquet
+from martworks.sources.sinks import read_days, replace_days, write_parquet
 from martworks.sources.tables import read_if_exists
 
 #: Current layout of the order log; older increments lack ``status``.
@@ -109,6 +109,19 @@ def _upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
     write_parquet(checkpointed(merged), path)
 
 
+def _keep_newest(spark: SparkSession, path: str, increment: DataFrame, key: str, attributes: list[str]) -> None:
+    """Upsert the members of a dimension.  Each keeps the time and id of the
+    log row that its attributes come from, so that loading an earlier day
+    again doesn't bring back old names; the same row loaded again wins."""
+    from martworks.session import checkpointed
+    source = ["date_time", "id"]
+    rows = increment.select(key, *source, *attributes).withColumn("_load", F.lit(1))
+    current = read_if_exists(spark, path)
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("_load", F.lit(0)))
+    write_parquet(checkpointed(latest_per_key(rows, [key], [*source, "_load"], [*attributes, *source])), path)
+
+
 def retail_daily_load(spark: SparkSession, log: DataFrame, root: str, first, last=None) -> DataFrame:
     """Load the days ``first``..``last`` of ``log`` into the warehouse at
     ``root``: stage the increment, upsert the item, customer and city
@@ -118,15 +131,14 @@ def retail_daily_load(spark: SparkSession, log: DataFrame, root: str, first, las
     last_d = dt.date.fromisoformat(str(last)[:10]) if last is not None else first_d
     root = root.rstrip("/")
     increment = stage_order_log(day_slice(log, "date_time", first_d, last_d))
-    _upsert_table(spark, f"{root}/d_item", retail_item_dimension(increment), ["item_id"])
-    _upsert_table(spark, f"{root}/d_customer", retail_customer_dimension(increment), ["customer_id"])
-    _upsert_table(spark, f"{root}/d_city", retail_city_dimension(increment), ["city_id"])
+    _keep_newest(spark, f"{root}/d_item", increment, "item_id", ["item_name"])
+    _keep_newest(spark, f"{root}/d_customer", increment, "customer_id", ["first_name", "last_name", "city_id"])
+    _keep_newest(spark, f"{root}/d_city", increment, "city_id", ["city_name"])
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first_d), F.lit(last_d))).alias("date_actual"))
     cal = days.select(day_id("date_actual").alias("date_id"), "date_actual", F.weekofyear("date_actual").alias("week_of_year"))
     _upsert_table(spark, f"{root}/d_calendar", cal, ["date_id"])
-    replace_days(sales_fact(increment), f"{root}/f_sales", "date_id")
-    fact = spark.read.parquet(f"{root}/f_sales")
-    return fact.select(*SALES_COLUMNS)
+    replace_days(sales_fact(increment), f"{root}/f_sales", "date_id", *(int(f"{d:%Y%m%d}") for d in (first_d, last_d)))
+    return read_days(spark, f"{root}/f_sales", "date_id").select(*SALES_COLUMNS)
 
 
 # Jobs over a folder of raw tables ------------------------------------------------

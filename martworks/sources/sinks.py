@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.sources.tables import read_if_exists
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``."""
@@ -36,14 +38,30 @@ def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     df.write.mode("overwrite").options(**EXACT_CSV | {"sep": sep}).csv(path)
 
 
-def replace_days(df: DataFrame, path: str, day_col: str) -> None:
+def replace_days(df: DataFrame, path: str, day_col: str, first=None, last=None) -> None:
     """Replace only the ``day_col`` partitions present in ``df`` (dynamic
     partition overwrite): rerunning a day, or a backfill of many days, is
-    idempotent and leaves other days untouched."""
+    idempotent and leaves other days untouched.
+
+    With ``first`` and ``last`` the rows are all there is for these days.  A
+    day among them that the table holds and ``df`` lacks is overwritten by
+    one row without values, which :func:`read_days` leaves out."""
+    old = read_if_exists(df.sparkSession, path) if first is not None else None
+    if old is not None:
+        kind = df.schema[day_col].dataType
+        held = old.select(F.col(day_col).cast(kind).alias(day_col)).where(F.col(day_col).between(first, last)).distinct()
+        emptied = held.join(df.select(day_col).distinct(), day_col, "left_anti").collect()  # days at most
+        df = df.unionByName(df.sparkSession.createDataFrame(emptied, held.schema), allowMissingColumns=True)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col).parquet(path))
 
 
+def read_days(spark: SparkSession, path: str, day_col: str) -> DataFrame:
+    """A table written by :func:`replace_days`."""
+    table = spark.read.parquet(path)
+    return table.dropna(how="all", subset=[c for c in table.columns if c != day_col])
+
+
 def write_clustered(df: DataFrame, table: str, path: str, day_col: str, hash_cols: Sequence[str],
                     sort_cols: Sequence[str], buckets: int = 16) -> None:
     """Table partitioned by day for pruning, hashed into ``buckets`` by
