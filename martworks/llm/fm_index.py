@@ -257,11 +257,12 @@ def cut_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, [(x["first"], x["last"]) for x in s]) for t, s in zip(text, spans)], dtype=object)
+        return pd.Series([without_spans(t, [(x["first"], x["last"]) for x in s]) if len(s) else None for t, s in zip(text, spans)], dtype=object)
 
-    found = find_passages(docs.select("text", F.struct("*").alias("row")), read_table(spark, root, "benchmark"))
+    others = F.struct(*[docs[c] for c in columns if c != "text"], F.lit(0).alias("_none"))  # each text is sent to Python once
+    found = find_passages(docs.select("text", others.alias("row")), read_table(spark, root, "benchmark"))
     hit = F.size("spans") > 0
     new = found.withColumn("new_text", cut("text", "spans")).where(~hit | F.col("new_text").rlike("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]"))
     value = {"text": F.when(hit, F.col("new_text")).otherwise(F.col("text")),
              "n_chars": F.when(hit, F.length("new_text")).otherwise(row["n_chars"] if "n_chars" in columns else 0).cast("long")}
-    return new.select(*[value.get(c, row[c]).alias(c) for c in columns])
+    return new.select(*[(value[c] if c in value else row[c]).alias(c) for c in columns])

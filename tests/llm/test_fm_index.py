@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pytest
 
-from martworks.llm.fm_index import FmIndex, find_passages, without_spans
+from martworks.llm.fm_index import FmIndex, cut_passages, find_passages, without_spans
 
 
 def brute_force(text, items, window):
@@ -52,3 +52,13 @@ def test_passages_equal_brute_force(spark, block_bytes):
 def test_spans_are_cut_from_the_text():
     assert without_spans("Ab, cd ef! gh", [(1, 3)]) == "Ab, ! gh"
     assert without_spans("é x", [(0, 2)]) == ""
+
+
+def test_cutting_keeps_clean_and_null_texts(spark, scratch):
+    phrase = " ".join(f"b{i}" for i in range(10))
+    spark.createDataFrame([("i", phrase)], "item_id string, text string").write.parquet(scratch + "/benchmark.parquet")
+    rows = [(1, "clean text", "x"), (2, None, "x"), (3, f"before {phrase} after", "x"), (4, phrase, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    found = cut_passages(spark, docs, scratch)
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.text and r.text.split() for r in found.collect()} == {1: ["clean", "text"], 2: None, 3: ["before", "after"]}
