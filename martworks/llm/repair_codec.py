@@ -78,20 +78,21 @@ def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_
 
 def expansion_lengths(rules: np.ndarray, first: int) -> np.ndarray:
     """How many ids each new symbol stands for."""
-    lengths: list[int] = []
-    size = lambda s: 1 if s < first else lengths[s - first]
+    lengths = [1] * first
     for a, b in rules.tolist():
-        lengths.append(size(a) + size(b))
-    return np.array(lengths, dtype=np.int64)
+        lengths.append(lengths[a] + lengths[b])
+    return np.array(lengths[first:], dtype=np.int64)
 
 
 def decode(symbols: np.ndarray, rules: np.ndarray, expansions: np.ndarray, first: int, start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids from ``start`` up to ``stop``; only the symbols that cover them are expanded."""
     sizes = np.concatenate([np.ones(first, dtype=np.int64), expansions.astype(np.int64)])
-    plain = list(np.arange(first, dtype=np.uint32)[:, None])
-    for pair in rules.tolist():
-        plain.append(np.concatenate([plain[pair[0]], plain[pair[1]]]))
-    ids, starts = np.concatenate(plain), np.cumsum(sizes) - sizes
+    ids = np.arange(len(sizes))  # of all symbols, one after the other; each pass replaces new symbols by their pairs
+    while (new := ids >= first).any():
+        at, pairs = (np.cumsum(1 + new) - 1)[new], rules[ids[new] - first]
+        ids = np.repeat(ids, 1 + new)
+        ids[at - 1], ids[at] = pairs[:, 0], pairs[:, 1]
+    ids, starts = ids.astype(np.uint32), np.cumsum(sizes) - sizes
     ends = np.cumsum(sizes[symbols])
     stop = (int(ends[-1]) if len(ends) else 0) if stop is None else stop
     a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
