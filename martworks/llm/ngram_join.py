@@ -25,12 +25,12 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import few_rows
+from martworks.llm.columns import few_rows, fresh
 from martworks.llm.fm_index import words_in
-from martworks.session import checkpointed
+from martworks.session import checkpointed, new_run_dir
 from martworks.sources.tables import read_table
 
 #: Rows of a bucket that are compared at once.
@@ -77,25 +77,34 @@ def band_values(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _with_fingerprint(docs: DataFrame, n: int, extra: str = "", bands: int = 0, rows: int = 0) -> DataFrame:
-    """Replace ``text`` by ``print`` and, as asked, ``bands`` or ``ngrams``
-    (32 bits of each hash, which is what pairs are compared on)."""
+def _row_key(docs: DataFrame) -> Column:
+    """Tells rows apart that differ in ``doc_id`` or ``text``."""
+    return F.md5(F.concat(F.coalesce(docs["doc_id"].cast("string"), F.lit("null")), F.lit(":"), F.coalesce(docs["text"], F.lit("")))
+                 .cast("binary"))
+
+
+def sketch_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999, rows: int = 5) -> DataFrame:
+    """Write one row for each document to a new folder and read it, so that
+    each text is cut into n-grams once: ``doc_id``, ``row_key``, ``print``,
+    ``bands``, and ``ngrams`` (32 bits of each hash, which is what pairs are
+    compared on).  Texts without words have null prints."""
+    bands = choose_bands(threshold, recall, rows)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches, 2000):
+        for batch in few_rows(batches, 1000):
             sets = [ngram_set(t, n) for t in batch.column("text").to_pylist()]
-            columns = {k: batch.column(k) for k in batch.schema.names if k != "text"}
-            columns["print"] = pa.array([fingerprint(s) for s in sets], pa.binary())
-            if extra == "bands":
-                full = [s for s in sets if len(s)]
-                values = iter(band_values(full, bands, rows) if full else ())
-                columns["bands"] = pa.array([next(values) if len(s) else None for s in sets], pa.list_(pa.int64()))
-            elif extra == "ngrams":
-                columns["ngrams"] = pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_pydict(columns)
+            full = [s for s in sets if len(s)]
+            values = iter(band_values(full, bands, rows) if full else ())
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
+                "print": pa.array([fingerprint(s) for s in sets], pa.binary()),
+                "bands": pa.array([next(values) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                "ngrams": pa.array([np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets], pa.binary())})
 
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    added = {"": "", "bands": ", bands array<long>", "ngrams": ", ngrams binary"}[extra]
-    return docs.mapInArrow(sketch, f"{kept}{', ' if kept else ''}print binary{added}")
+    path = new_run_dir(docs.sparkSession, "ngram-sketches")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key(docs).alias("row_key"), "text")
+     .mapInArrow(sketch, "doc_id long, row_key string, print binary, bands array<long>, ngrams binary").write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
 
 
 def _links(sets: list[np.ndarray], bands: np.ndarray, band: int, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
@@ -186,19 +195,18 @@ def connected(edges: DataFrame) -> DataFrame:
         seen = state
 
 
-def text_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999, rows: int = 5) -> DataFrame:
-    """One row per different n-gram set of (doc_id, text): its ``print``, the
-    least ``doc_id`` that has it, ``class_print`` and ``class_id`` (those of its
-    class), and ``n_links``, the other documents each of its copies is linked with."""
-    bands = choose_bands(threshold, recall, rows)
-    docs = docs.select("doc_id", "text")
-    texts = checkpointed(_with_fingerprint(docs, n, "bands", bands, rows).where(F.col("print").isNotNull())
-                         .groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-                                               F.first("bands").alias("bands")))
+def text_classes(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row per different n-gram set of :func:`sketch_documents`: its
+    ``print``, the least ``doc_id`` that has it, ``n_links`` (the other
+    documents each of its copies is linked with), and of its class the
+    ``class_id`` (least id) and ``class_key`` (the ``row_key`` of that document)."""
+    sketches = sketches.where(F.col("print").isNotNull())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    texts = checkpointed(sketches.groupBy("print").agg(first, F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
     entries = texts.select("print", F.posexplode("bands").alias("band", "value"))
     buckets = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = entries.join(buckets, ["band", "value"]).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    ngrams = _with_fingerprint(docs.select("text"), n, "ngrams").groupBy("print").agg(F.first("ngrams").alias("ngrams"))
+    ngrams = sketches.groupBy("print").agg(F.first("ngrams").alias("ngrams"))
     block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     dealt = (members.join(texts.select("print", "copies", "bands"), "print").join(ngrams, "print")
              .withColumn("block", block).withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -210,27 +218,27 @@ def text_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: fl
     roots = connected(links.select(F.col("print").alias("a"), F.col("other").alias("b")))
     counts = links.groupBy("print").agg(F.sum("n_links").alias("linked"))
     classed = (texts.join(roots.withColumnRenamed("node", "print"), "print", "left").join(counts, "print", "left")
-               .select("print", "doc_id", F.coalesce("root", "print").alias("class_print"),
+               .select("print", "first", F.coalesce("root", "print").alias("class_print"),
                        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    ids = classed.groupBy("class_print").agg(F.min("doc_id").alias("class_id"))
-    return checkpointed(classed.join(ids, "class_print"))
+    least = classed.groupBy("class_print").agg(F.min("first").alias("least"))
+    return checkpointed(classed.join(least, "class_print").select(
+        "print", "first.doc_id", "n_links", F.col("least.doc_id").alias("class_id"), F.col("least.row_key").alias("class_key")))
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of links of every document."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    classes = text_classes(docs).select("print", "class_id", "n_links")
-    return (_with_fingerprint(docs, 5).join(classes, "print", "left")
+    sketches = sketch_documents(read_table(spark, root, "documents"))
+    classes = text_classes(sketches).select("print", "class_id", "n_links")
+    return (sketches.select("doc_id", "print").join(classes, "print", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: of each class the document with the least id stays,
     unchanged; so do all documents without words."""
-    narrow = docs.select("doc_id", "text")
-    chosen = text_classes(narrow).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_print").agg(
-        F.min(F.struct("doc_id", "print")).alias("best")).select("best.*")
-    rows = _with_fingerprint(docs.select("text", F.struct("*").alias("row")), 5)
-    alone = rows.where(F.col("print").isNull()).select("row.*")
-    first = rows.where(F.col("print").isNotNull()).join(chosen, "print").where(F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
-    return first.dropDuplicates(["print"]).select("row.*").unionByName(alone)
+    sketches = sketch_documents(docs)
+    (key,) = fresh(docs, "row_key")
+    rows = docs.withColumn(key, _row_key(docs))
+    chosen = text_classes(sketches).select(F.col("class_key").alias(key)).distinct()
+    blank = sketches.where(F.col("print").isNull()).select(F.col("row_key").alias(key)).distinct()
+    return rows.join(chosen, key, "left_semi").dropDuplicates([key]).unionByName(rows.join(blank, key, "left_semi")).drop(key)

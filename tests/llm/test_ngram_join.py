@@ -1,7 +1,7 @@
 import numpy as np
 
 from martworks.llm.fm_index import words_in
-from martworks.llm.ngram_join import choose_bands, connected, one_of_each_class, text_classes
+from martworks.llm.ngram_join import choose_bands, connected, one_of_each_class, sketch_documents, text_classes
 
 
 def brute_force(texts, n=5, threshold=0.8):
@@ -28,7 +28,7 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch):
             words[rng.integers(size)] = f"x{rng.integers(10_000)}"
             texts += [" ".join(words)] * rng.integers(1, 3)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r.doc_id: r for r in text_classes(docs).collect()}
+    rows = {r.doc_id: r for r in text_classes(sketch_documents(docs)).collect()}
     label, links = brute_force(texts)
     for i, r in rows.items():
         assert (r.class_id, r.n_links) == (label[i], links[i])
@@ -37,6 +37,12 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept) == sorted({label[i] for i in range(len(texts))})
 
 
+def test_repeated_rows_and_null_ids(spark):
+    rows = [(None, "a b c"), (7, "a b c"), (7, "a b c"), (7, "d e f"), (None, "x y"), (3, None), (3, None)]
+    kept = one_of_each_class(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(7, "a b c"), (7, "d e f"), (None, "x y"), (3, None), (3, None)]))
+
+
 def test_long_chain_is_one_class(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101)], "a long, b long")
     assert {(r.node, r.root) for r in connected(chain).collect()} == {(i, 0) for i in range(1, 51)} | {(101, 100)}
