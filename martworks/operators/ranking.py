@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martworks.session import shared_dir
+from martworks.session import checkpointed, shared_dir
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -113,8 +113,10 @@ def quantile_scores(df: DataFrame, metrics: dict[str, str], tie_break: str, tile
     The metrics are stacked into one frame keyed by metric number, ranked
     once over (metric number, value, tie_break), and folded back per
     ``tie_break`` value, which must be unique.  One range shuffle and one
-    aggregation instead of one ranked pass per metric.
+    aggregation instead of one ranked pass per metric.  ``df`` is computed
+    once and kept, since each metric and the result read it.
     """
+    df = checkpointed(df)
     names = list(metrics)
     value_cols = [f"_v{i}" for i in range(len(names))]
     types = {f.name: f.dataType for f in df.schema.fields}

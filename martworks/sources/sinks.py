@@ -45,14 +45,17 @@ def replace_days(df: DataFrame, path: str, day_col: str, first=None, last=None)
 
     With ``first`` and ``last`` the rows are all there is for these days.  A
     day among them that the table holds and ``df`` lacks is overwritten by
-    one row without values, which :func:`read_days` leaves out."""
+    one row without values, which :func:`read_days` leaves out.
+
+    Rows are arranged by day before they are written: a day is one file, or
+    several if it is large, however many tasks made its rows."""
     old = read_if_exists(df.sparkSession, path) if first is not None else None
     if old is not None:
         kind = df.schema[day_col].dataType
         held = old.select(F.col(day_col).cast(kind).alias(day_col)).where(F.col(day_col).between(first, last)).distinct()
         emptied = held.join(df.select(day_col).distinct(), day_col, "left_anti").collect()  # days at most
         df = df.unionByName(df.sparkSession.createDataFrame(emptied, held.schema), allowMissingColumns=True)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col).parquet(path))
 
 
@@ -66,9 +69,10 @@ def write_clustered(df: DataFrame, table: str, path: str, day_col: str, hash_col
                     sort_cols: Sequence[str], buckets: int = 16) -> None:
     """Table partitioned by day for pruning, hashed into ``buckets`` by
     ``hash_cols`` for lookups and joins without a shuffle, and sorted within
-    files by ``sort_cols`` so Parquet statistics skip row groups.  A rerun
-    replaces the table."""
-    (df.write.mode("overwrite").option("path", path).partitionBy(day_col)
+    files by ``sort_cols`` so Parquet statistics skip row groups.  Each
+    bucket of a day is one file.  A rerun replaces the table."""
+    arranged = df.repartition(day_col, F.pmod(F.hash(*hash_cols), F.lit(buckets)))
+    (arranged.write.mode("overwrite").option("path", path).partitionBy(day_col)
        .bucketBy(buckets, *hash_cols).sortBy(*sort_cols).saveAsTable(table))
 
 

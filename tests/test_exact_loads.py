@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks.plans import payments, promos
+from martworks.sources.sinks import replace_days, write_clustered
 from martworks.sources.tables import read_if_exists
 
 #: Made-up texts that are easily damaged on their way through a delimited file.
@@ -50,3 +51,14 @@ def test_messages_are_late_after_ten_minutes_to_the_microsecond(spark):
     rows = spark.createDataFrame([(0, 1, 1600.0, value), (0, 2, 1600.5, value)], "partition int, offset long, t double, value string")
     kept = promos.decode_campaigns(rows.withColumn("timestamp", F.timestamp_micros((F.col("t") * 1_000_000).cast("long"))))
     assert [r.offset for r in kept.collect()] == [1]
+
+
+def test_files_follow_days_and_buckets_not_tasks(spark, scratch):
+    rows = spark.range(0, 600, 1, 12).selectExpr("id", "date_add(date '2024-04-01', int(id % 3)) day")
+    files = lambda folder: sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
+    replace_days(rows, scratch + "/days", "day")
+    assert files(scratch + "/days") == 3
+    write_clustered(rows, "clustered_rows", scratch + "/clustered", "day", ["id"], ["id"], buckets=4)
+    assert files(scratch + "/clustered") == 3 * 4
+    assert sorted(spark.table("clustered_rows").select("id", "day").collect()) == sorted(rows.collect())
+    spark.sql("DROP TABLE clustered_rows")
