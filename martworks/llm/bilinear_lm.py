@@ -2,16 +2,20 @@
 
 The model predicts a symbol from the two before it.  Frequent words are
 symbols of their own; all other words share symbols by their last two
-letters.  A word's probability is that of its symbol, times its share among
-the symbol's words, so the probabilities of all words and one unseen word per
-shared symbol add up to 1.
+letters.  A word's probability is that of its symbol, times that of the word
+among the symbol's words after the symbol before it, so the probabilities of
+all words and one unseen word per shared symbol add up to 1.  Every word seen
+``SEEN`` times has a vector of its own for this, however many there are; the
+others count by their share.
 
 All training documents take part: their words are counted by Spark, and in
 each round every task trains its own copy of the model on its texts; the
-copies are averaged, weighted by their tokens.  The model has a fixed size.
+copies are averaged, weighted by their tokens.  The vectors of single words are
+then fitted from sums over all their places in the texts.
 
-Counts of the ``HEAD`` most frequent words are sent to the executors; all
-other words are joined with the counts, so the vocabulary may have any size.
+Counts and vectors of the ``HEAD`` most frequent words are sent to the
+executors; all other words are joined with theirs, so the vocabulary may have
+any size.
 
 Results in odd cases: a null or empty text is its end token alone; documents
 without an id are held out; without training documents every word counts as unseen; repeated rows each get their
@@ -39,6 +43,8 @@ from martworks.sources.tables import read_table
 #: Words whose counts are sent to the executors, and those with a symbol of their own.
 HEAD, OWN, SHARED = 100_000, 512, 128
 SYMBOLS, SIZE = OWN + SHARED, 24
+#: How often a word with a vector of its own is seen at least.
+SEEN = 10
 #: Added to every count.
 MORE = 0.1
 #: The end of a text, as a word.
@@ -132,6 +138,18 @@ def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.bincount(cells, weights=rows.ravel(), minlength=SYMBOLS * SIZE).reshape(SYMBOLS, SIZE).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class WordVectors:
+    """Biases and vectors of words with a shared symbol.  ``path`` has (word, n,
+    head, vector) of all of them, ``head`` the vectors by place in
+    ``Vocabulary.counts``, and ``wholes`` the logarithm of the normaliser of
+    each shared symbol after each symbol."""
+
+    path: str
+    head: np.ndarray
+    wholes: np.ndarray
+
+
 @dataclass
 class Bilinear:
     """Vectors of context and predicted symbols, a matrix for each place in the context, and biases."""
@@ -140,6 +158,7 @@ class Bilinear:
     places: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    words: WordVectors | None = None
 
     @classmethod
     def new(cls, frequency: np.ndarray) -> Bilinear:
@@ -190,6 +209,10 @@ class Bilinear:
                 sum_of_squares += x * x
                 value += rate * x / np.sqrt(sum_of_squares + 1e-8)
 
+    def last_symbols(self) -> np.ndarray:
+        """1 and the vector of each symbol as the last of a context."""
+        return np.hstack([np.ones((SYMBOLS, 1)), self.context @ self.places[0]]).astype(np.float32)
+
     def _predicted(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         return (self.context @ self.places[0])[last] + (self.context @ self.places[1])[before]
 
@@ -212,6 +235,102 @@ class Bilinear:
         return np.einsum("ij,ij->i", self._predicted(symbols[1:-1], symbols[:-2]), self.output[true]) + self.bias[true] - wholes[context]
 
 
+def fit_words(counts: np.ndarray, sums: np.ndarray, after: np.ndarray, last: np.ndarray, share: np.ndarray,
+              steps: int = 8, prior: float = 1.0) -> np.ndarray:
+    """Bias and vector of each word (Poisson regression by Newton's method), from
+    its count, the sum of the vectors before it, how often its symbol comes
+    ``after`` each symbol, and its share among the symbol's words."""
+    found = np.zeros((len(counts), SIZE + 1), dtype=np.float32)
+    found[:, 0] = np.log(share)
+    target, squares = np.column_stack([counts, sums]), (last[:, :, None] * last[:, None, :]).reshape(len(last), -1)
+    for _ in range(steps):
+        expected = after * np.exp((found @ last.T).clip(-30, 3))
+        slope = target - expected @ last - prior * (found - np.log(share)[:, None] * (np.arange(SIZE + 1) == 0))
+        curve = (expected @ squares).reshape(-1, SIZE + 1, SIZE + 1) + prior * np.eye(SIZE + 1)
+        step = np.linalg.solve(curve, slope[:, :, None])[:, :, 0]
+        found += step / np.maximum(1, np.abs(step @ last.T).max(axis=1, keepdims=True) / 2)  # no chance changes by more than e^2 at once
+    return found
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the sums of (n, total)."""
+    seen, total = 0, 0.0
+    for batch in batches:
+        for n, raw in zip(batch.column("n").to_pylist(), batch.column("total").to_pylist()):
+            seen, total = seen + n, total + np.frombuffer(raw)
+    if seen:
+        yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
+
+
+def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follows: np.ndarray, path: str) -> WordVectors:
+    """Vectors of the words of (text), written to ``path``.  ``follows`` counts
+    each shared symbol after each symbol."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((vocabulary, model.last_symbols(), follows))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, vectors, _ = shared.value
+        texts, sums = Texts(own), np.zeros((SIZE, len(own.counts)))
+        rows = lambda words, last, total: pa.RecordBatch.from_pydict({
+            "word": pa.array(words, pa.string()), "last": pa.array(last, pa.int32()), "total": pa.array(total, pa.binary())})
+        for batch in few_rows(batches):
+            words, _, numbers, symbols, at = texts.read(batch.column("text").to_pylist())
+            last, rare, head = symbols[at - 1], np.flatnonzero(numbers < 0), np.flatnonzero((numbers >= 0) & (symbols[at] >= OWN))
+            for k in range(SIZE):
+                sums[k] += np.bincount(numbers[head], weights=vectors[:, k + 1][last[head]], minlength=sums.shape[1])
+            yield rows([words[i] for i in rare.tolist()], last[rare], [None] * len(rare))
+        names, seen = list(own.counts), np.flatnonzero(sums.any(axis=0))
+        for at in range(0, len(seen), 10_000):
+            part = seen[at:at + 10_000]
+            yield rows([names[i] for i in part.tolist()], [None] * len(part), [x.tobytes() for x in sums.T[part].astype(np.float32)])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, vectors, after = shared.value
+        mass = own.shared_mass()
+        for batch in few_rows(batches):
+            words, last, totals = (batch.column(x) for x in ("word", "last", "total"))
+            words, sizes = words.to_pylist(), last.value_lengths().to_numpy()
+            n = np.array([own.counts.get(w, k) for w, k in zip(words, sizes.tolist())], dtype=np.int64)
+            often = np.flatnonzero(n >= SEEN)
+            place = np.concatenate([np.repeat(np.arange(len(n)), x) for x in (sizes, totals.value_lengths().to_numpy())])
+            rows = np.vstack([vectors[last.flatten().to_numpy()][:, 1:], np.frombuffer(b"".join(totals.flatten().to_pylist()), np.float32).reshape(-1, SIZE)])
+            sums = np.column_stack([np.bincount(place, weights=x, minlength=len(n)) for x in rows.T])[often]
+            symbols = np.array([shared_symbol(words[i]) - OWN for i in often.tolist()], dtype=np.int64)
+            found: list[bytes | None] = [None] * len(n)
+            for i, x in zip(often.tolist(), fit_words(n[often], sums, after[symbols], vectors, (n[often] + MORE) / mass[symbols])):
+                found[i] = x.tobytes()
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "n": pa.array(n), "head": pa.array([w in own.counts for w in words], pa.bool_()),
+                                              "vector": pa.array(found, pa.binary())})
+
+    def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, vectors, _ = shared.value
+        mass, total, seen = own.shared_mass(), np.zeros((SHARED, SYMBOLS)), 0
+        for batch in few_rows(batches):
+            symbols = np.array([shared_symbol(w) - OWN for w in batch.column("word").to_pylist()], dtype=np.int64)
+            found = np.frombuffer(b"".join(batch.column("vector").to_pylist()), np.float32).reshape(-1, SIZE + 1)
+            more = np.exp((found @ vectors.T).astype(float)) - ((batch.column("n").to_numpy() + MORE) / mass[symbols])[:, None]
+            np.add.at(total, symbols, more)
+            seen += len(symbols)
+        if seen:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
+
+    docs.select("text").mapInArrow(gather, "word string, last int, total binary").groupBy("word").agg(
+        F.collect_list("last").alias("last"), F.collect_list("total").alias("total")) \
+        .mapInArrow(fit, "word string, n long, head boolean, vector binary").write.parquet(path)
+    fitted = spark.read.parquet(path).where(F.col("vector").isNotNull())
+    sums = fitted.select("word", "n", "vector").mapInArrow(wholes, "n long, total binary").repartition(8).mapInArrow(_add, "n long, total binary").collect()
+    whole = 1 + sum((np.frombuffer(r.total).reshape(SHARED, SYMBOLS) for r in sums), np.zeros((SHARED, SYMBOLS)))
+
+    number, mass = {w: i for i, w in enumerate(vocabulary.counts)}, vocabulary.shared_mass()
+    head = np.zeros((len(number) + 1, SIZE + 1), dtype=np.float32)  # the last stands for words that are joined later
+    for word, i in number.items():
+        if word not in vocabulary.symbols:
+            head[i, 0] = np.log((vocabulary.counts[word] + MORE) / mass[shared_symbol(word) - OWN])
+    for r in fitted.where("head").select("word", "vector").collect():
+        head[number[r.word]] = np.frombuffer(r.vector, np.float32)
+    return WordVectors(path, head, np.log(np.maximum(whole, (MORE / mass)[:, None])))
+
+
 def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Bilinear:
     """Train on all of (text), one pass per round."""
     frequency = np.full(SYMBOLS, MORE)
@@ -219,7 +338,7 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
         frequency[symbol] += vocabulary.counts.get(word, 0)
     frequency[OWN:] += vocabulary.shared_tokens
     frequency /= frequency.sum()
-    model, spark = Bilinear.new(frequency), docs.sparkSession
+    model, spark, follows = Bilinear.new(frequency), docs.sparkSession, np.zeros((SHARED, SYMBOLS))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     for number in range(rounds):
@@ -227,26 +346,24 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
 
         def fit(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + number)) -> Iterator[pa.RecordBatch]:
             own, seen, texts = Bilinear.unpack(start.value), 0, Texts(shared.value)
-            past = [np.zeros_like(x) for x in own.parts()]
+            past, pairs = [np.zeros_like(x) for x in own.parts()], np.zeros(SHARED * SYMBOLS)
             for batch in few_rows(batches):
                 symbols = texts.read(batch.column("text").to_pylist())[3]
                 own.train(symbols, frequency, seen, past, rate)
                 seen += len(symbols)
+                at = np.flatnonzero(symbols >= OWN)
+                pairs += np.bincount((symbols[at] - OWN) * SYMBOLS + symbols[at - 1], minlength=len(pairs))
             if seen:
-                yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([(own.pack().astype(float) * seen).tobytes()])})
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen, total = 0, 0.0
-            for batch in batches:
-                for n, raw in zip(batch.column("n").to_pylist(), batch.column("total").to_pylist()):
-                    seen, total = seen + n, total + np.frombuffer(raw)
-            if seen:
+                total = np.concatenate([own.pack().astype(float) * seen, pairs])
                 yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
 
         schema = "n long, total binary"
-        sums = docs.select("text").mapInArrow(fit, schema).repartition(8).mapInArrow(add, schema).collect()
+        sums = docs.select("text").mapInArrow(fit, schema).repartition(8).mapInArrow(_add, schema).collect()
         if sums:
-            model = Bilinear.unpack(sum(np.frombuffer(r.total) for r in sums) / sum(r.n for r in sums))
+            total = sum(np.frombuffer(r.total) for r in sums)
+            model = Bilinear.unpack(total[:-follows.size] / sum(r.n for r in sums))
+            follows = total[-follows.size:].reshape(follows.shape)
+    model.words = train_words(docs, vocabulary, model, follows, f"{new_run_dir(spark, 'word-vectors')}/words")
     return model
 
 
@@ -258,31 +375,42 @@ def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, lm = shared.value
-        base_mass, mass = own.tokens + MORE * (own.distinct + 1), own.shared_mass()
         texts, wholes = Texts(own), np.full(SYMBOLS * SYMBOLS, np.nan, dtype=np.float32)
-        counts = np.array([*own.counts.values(), 0]) + MORE  # the last stands for words that are joined later
-        base, within = np.log10(counts / base_mass), np.zeros(len(counts))
-        shared_words = np.flatnonzero(texts.symbol >= OWN)
-        within[shared_words] = np.log10(counts[shared_words] / mass[texts.symbol[shared_words] - OWN])
-        base[-1] = within[-1] = 0.0
+        base = np.log10(np.array([*own.counts.values(), 0]) + MORE) - np.log10(own.tokens + MORE * (own.distinct + 1))
+        base[-1], vectors = 0.0, lm.last_symbols()  # the last stands for words that are joined later
         for batch in few_rows(batches):
             words, sizes, numbers, symbols, at = texts.read(batch.column("text").to_pylist())
-            chances = lm.log_probabilities(symbols, wholes)[at - 2] / np.log(10) + within[numbers]
+            chances, last = lm.log_probabilities(symbols, wholes)[at - 2].astype(float), symbols[at - 1]
+            several = np.flatnonzero(symbols[at] >= OWN)
+            chances[several] += np.einsum("ij,ij->i", lm.words.head[numbers[several]], vectors[last[several]]) \
+                - lm.words.wholes[symbols[at[several]] - OWN, last[several]]
             starts, rare = np.cumsum(sizes) - sizes, np.flatnonzero(numbers < 0)
+            places = pa.StructArray.from_arrays([pa.array([words[i] for i in rare.tolist()], pa.string()), pa.array(last[rare], pa.int32())], ["word", "last"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes),
-                "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [*starts, len(words)]), pa.int32()),
-                                                 pa.array([words[i] for i in rare.tolist()], pa.string())),
-                "base_score": pa.array(np.add.reduceat(base[numbers], starts)), "score": pa.array(np.add.reduceat(chances, starts))})
+                "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [*starts, len(words)]), pa.int32()), places),
+                "base_score": pa.array(np.add.reduceat(base[numbers], starts)), "score": pa.array(np.add.reduceat(chances, starts) / np.log(10))})
 
-    docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, rare array<string>, base_score double, score double") \
+    def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = shared.value[1].last_symbols()
+        for batch in batches:
+            score, found = batch.column("score").to_numpy().copy(), batch.column("vector")
+            own = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+            rows = np.frombuffer(b"".join(found.drop_null().to_pylist()), np.float32).reshape(-1, SIZE + 1)
+            score[own] = np.einsum("ij,ij->i", rows, vectors[batch.column("last").to_numpy()[own]]) / np.log(10)
+            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "n": batch.column("n"), "base": batch.column("base"), "score": pa.array(score)})
+
+    docs.select("doc_id", "text").mapInArrow(
+        score, "doc_id long, n_tokens long, rare array<struct<word: string, last: int>>, base_score double, score double") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
     masses = F.array(*[F.lit(float(x)) for x in vocabulary.shared_mass()])
     n = F.coalesce("n", F.lit(0)) + MORE
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(n / (vocabulary.tokens + MORE * (vocabulary.distinct + 1)))).alias("rare_base"),
-        F.sum(F.log10(n / F.get(masses, _shared_symbol(F.col("word")).cast("int")))).alias("rare_score")))
+    rare = scored.select("row", F.inline("rare")).join(spark.read.parquet(model.words.path).where(~F.col("head")), "word", "left").select(
+        "row", "last", "n", "vector", F.log10(n / (vocabulary.tokens + MORE * (vocabulary.distinct + 1))).alias("base"),
+        F.log10(n / F.get(masses, _shared_symbol(F.col("word")).cast("int"))).alias("score")) \
+        .mapInArrow(add_vectors, "row long, n long, base double, score double").groupBy("row").agg(
+            F.count("n").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.withColumn("head_known", F.col("n_tokens") - F.size("rare")).drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("head_known", "rare_known").alias("n_known"), plus("base_score", "rare_base").alias("base_score"),

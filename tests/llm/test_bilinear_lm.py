@@ -41,3 +41,21 @@ def test_symbol_probabilities_add_up_to_one():
     model = lm.Bilinear.new(np.full(lm.SYMBOLS, 1 / lm.SYMBOLS))
     every = np.concatenate([np.array([3, 5, s]) for s in range(lm.SYMBOLS)])
     assert abs(np.exp(model.log_probabilities(every)[::3]).sum() - 1) < 1e-4
+
+
+def test_words_of_one_symbol_are_told_apart_by_the_word_before(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lm, "HEAD", 3)  # the end, one and two: red and bed share a symbol
+    texts = ["one red one red two bed two bed one two " * 20] * 20
+    docs = spark.createDataFrame(list(enumerate([*texts, "one red", "one bed", "two red", "two bed"])), "doc_id long, text string")
+    training = docs.where("doc_id < 20")
+    counts, vocabulary = lm.count_words(training, scratch + "/words")
+    assert set(vocabulary.symbols) == {lm.END, "one", "two"} and lm.shared_symbol("red") == lm.shared_symbol("bed")
+    model = lm.train_model(training, counts, vocabulary)
+    score = {r.doc_id: r.score for r in lm.score_texts(docs, counts, vocabulary, model, scratch + "/scores").collect()}
+    assert score[20] > score[21] + 0.5 and score[23] > score[22] + 0.5
+
+    chances = np.zeros((lm.SHARED, lm.SYMBOLS))
+    for r in spark.read.parquet(model.words.path).collect():
+        chances[lm.shared_symbol(r.word) - lm.OWN] += np.exp(model.last_symbols() @ np.frombuffer(r.vector, np.float32))
+    chances += (lm.MORE / vocabulary.shared_mass())[:, None]  # an unseen word
+    assert np.allclose(chances / np.exp(model.words.wholes), 1, atol=1e-4)
