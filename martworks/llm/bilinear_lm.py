@@ -331,37 +331,39 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follow
     return WordVectors(path, head, np.log(np.maximum(whole, (MORE / mass)[:, None])))
 
 
-def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> Bilinear:
-    """Train on all of (text), one pass per round."""
+def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Bilinear:
+    """Train on all of (text), one pass per round.  Sums of squared slopes go on
+    from round to round, so that later steps stay short."""
     frequency = np.full(SYMBOLS, MORE)
     for word, symbol in vocabulary.symbols.items():
         frequency[symbol] += vocabulary.counts.get(word, 0)
     frequency[OWN:] += vocabulary.shared_tokens
     frequency /= frequency.sum()
     model, spark, follows = Bilinear.new(frequency), docs.sparkSession, np.zeros((SHARED, SYMBOLS))
+    squares = Bilinear(*(np.zeros_like(x) for x in model.parts()))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     for number in range(rounds):
-        start = spark.sparkContext.broadcast(model.pack())
+        start = spark.sparkContext.broadcast((model.pack(), squares.pack()))
 
         def fit(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + number)) -> Iterator[pa.RecordBatch]:
-            own, seen, texts = Bilinear.unpack(start.value), 0, Texts(shared.value)
-            past, pairs = [np.zeros_like(x) for x in own.parts()], np.zeros(SHARED * SYMBOLS)
+            own, past = (Bilinear.unpack(x) for x in start.value)
+            seen, texts, pairs = 0, Texts(shared.value), np.zeros(SHARED * SYMBOLS)
             for batch in few_rows(batches):
                 symbols = texts.read(batch.column("text").to_pylist())[3]
-                own.train(symbols, frequency, seen, past, rate)
+                own.train(symbols, frequency, seen, past.parts(), rate)
                 seen += len(symbols)
                 at = np.flatnonzero(symbols >= OWN)
                 pairs += np.bincount((symbols[at] - OWN) * SYMBOLS + symbols[at - 1], minlength=len(pairs))
             if seen:
-                total = np.concatenate([own.pack().astype(float) * seen, pairs])
+                total = np.concatenate([own.pack().astype(float) * seen, past.pack().astype(float) * seen, pairs])
                 yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
 
         schema = "n long, total binary"
         sums = docs.select("text").mapInArrow(fit, schema).repartition(8).mapInArrow(_add, schema).collect()
         if sums:
             total = sum(np.frombuffer(r.total) for r in sums)
-            model = Bilinear.unpack(total[:-follows.size] / sum(r.n for r in sums))
+            model, squares = (Bilinear.unpack(x) for x in np.split(total[:-follows.size] / sum(r.n for r in sums), 2))
             follows = total[-follows.size:].reshape(follows.shape)
     model.words = train_words(docs, vocabulary, model, follows, f"{new_run_dir(spark, 'word-vectors')}/words")
     return model

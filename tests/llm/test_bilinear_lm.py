@@ -59,3 +59,12 @@ def test_words_of_one_symbol_are_told_apart_by_the_word_before(spark, scratch, m
         chances[lm.shared_symbol(r.word) - lm.OWN] += np.exp(model.last_symbols() @ np.frombuffer(r.vector, np.float32))
     chances += (lm.MORE / vocabulary.shared_mass())[:, None]  # an unseen word
     assert np.allclose(chances / np.exp(model.words.wholes), 1, atol=1e-4)
+
+
+def test_training_goes_on_after_the_first_pass(spark, scratch):
+    texts = ["a b c d e f g h " * 40] * 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    counts, vocabulary = lm.count_words(docs, scratch + "/words")
+    symbols = lm.Texts(vocabulary).read(texts[:1])[3]
+    once, now = (lm.train_model(docs, counts, vocabulary, **x).log_probabilities(symbols).mean() for x in ({"rounds": 1}, {}))
+    assert now > once + 0.05
