@@ -46,6 +46,17 @@ def split_group_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejected
 
 
+def store_group_log(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Write good lines to the staging table and the others to the reject table
+    under ``root``, and return both as :func:`group_log_load` does."""
+    paths = [f"{root.rstrip('/')}/{name}" for name in ("stg_group_log", "stg_group_log_rejected")]
+    for rows, path in zip(split_group_log(lines), paths):
+        rows.write.mode("overwrite").parquet(path)
+    good, rejected = (spark.read.parquet(path) for path in paths)
+    return good.withColumn("rejected", F.lit(False)).unionByName(
+        rejected.select("line_no", F.lit(True).alias("rejected")), allowMissingColumns=True)
+
+
 def registered_groups(good: DataFrame) -> DataFrame:
     """Groups with a ``create`` line and their earliest create time."""
     return good.where(F.col("event") == "create").groupBy("group_id").agg(F.min("datetime").alias("registration_dt"))
@@ -149,7 +160,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_log_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return group_log_load(_lines(spark, tables_dir))
+    from martworks.session import new_run_dir
+    return store_group_log(spark, _lines(spark, tables_dir), new_run_dir(spark, "group_log"))
 
 
 def group_vault_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

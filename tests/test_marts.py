@@ -87,6 +87,16 @@ def test_courier_ledger_tiers_and_floors(spark):
     assert r.courier_reward_sum == Decimal("495.00") and r.orders_count == 2
 
 
+def test_group_log_goes_to_staging_and_reject_tables(spark, scratch):
+    # made-up group log lines for the test
+    lines = spark.createDataFrame([(1, "7,1,,create,2024-04-01 10:00:00"), (2, "seven,1,,add,"), (3, "7,2,1,add,")], "line_no long, line string")
+    rows = groups.store_group_log(spark, lines, scratch)
+    want = groups.group_log_load(lines)
+    assert rows.columns == want.columns and sorted(map(tuple, rows.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/stg_group_log").collect()) == [1, 3]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/stg_group_log_rejected").collect()] == [(2, "seven,1,,add,")]
+
+
 def test_group_vault_reload_and_second_add(spark, scratch):
     # made-up group log lines for the test
     lines = spark.createDataFrame([(1, "10,1,,create,2024-03-01 00:00:00"), (2, "10,2,1,add,2024-03-02 00:00:00")],

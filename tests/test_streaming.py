@@ -83,6 +83,13 @@ def test_order_counters_are_exact_across_replays_changes_and_restart(spark, scra
         order_stream.closed_lines_with_time(order_stream.order_stream_staging(batch))).collect()}
     assert got == want == {("soup", 2), ("soup", 1)}
 
+    staged = {(r.object_id, r.sent_dttm, r.payload) for r in order_stream.read_staging(spark, wh).collect()}
+    assert staged == {(r.object_id, r.sent_dttm, r.payload) for r in order_stream.order_stream_staging(batch).collect()}
+    vault = {name: current_state(spark, f"{wh}/dds/{name}", keys) for name, keys in order_stream.VAULT_KEYS.items()}
+    assert len(vault) == 14 and all(rows.count() for rows in vault.values())
+    assert sorted(r.status for r in vault["s_order_status"].collect()) == ["CANCELLED", "CLOSED", "CLOSED"]
+    assert sorted(r.order_key for r in spark.read.parquet(f"{wh}/topic_cdm_events").collect()) == [1, 2, 3]
+
 
 def test_batch_partitioned_sink_reads_newest_per_key(spark, scratch):
     from martworks.streaming.operators import write_batch
