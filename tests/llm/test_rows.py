@@ -44,3 +44,9 @@ def test_url_models_and_rules(spark):
     got = [(r.host, r.rule, r.verdict) for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), models).collect()]
     assert [g[2] for g in got[:4]] == ["block", "allow", "allow", "block"]
     assert got[2][:2] == ("a.example.net", "example.net/en/") and got[4][0] == got[5][0] == ""
+
+
+def test_without_labels_every_document_scores_half(spark):
+    docs = spark.createDataFrame([(1, "some text", 9), (2, None, 9)], "doc_id long, text string, score int")
+    for labels in (spark.createDataFrame([], "doc_id long, quality int"), docs.selectExpr("doc_id", "1 quality")):
+        assert [r.score for r in score_documents(docs, train_ranker(docs, labels)).collect()] == [0.5, 0.5]
