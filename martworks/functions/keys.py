@@ -20,18 +20,13 @@ def uuid3(col) -> Column:
     """Version-3 (name-based, MD5) UUID of the text in ``col`` in the X.500
     name space, lower-case and hyphenated, equal to Python's
     ``uuid.uuid3(uuid.NAMESPACE_X500, text)``.  NULL text gives NULL."""
-    digest = F.md5(F.concat(F.unhex(F.lit(X500_NAMESPACE_HEX)), F.encode(_col(col).cast("string"), "UTF-8")))
+    digest = F.md5(F.concat(F.unhex(F.lit(X500_NAMESPACE_HEX)), F.encode(_col(col).cast("string"), "UTF-8")))  # NULL for NULL
     # Version nibble 3 at hex digit 13; variant bits 10xx on hex digit 17.
     variant_digit = F.substring(F.lit("89ab89ab89ab89ab"), F.conv(F.substring(digest, 17, 1), 16, 10).cast("int") + 1, 1)
     hexed = F.concat(F.substring(digest, 1, 12), F.lit("3"), F.substring(digest, 14, 3), variant_digit, F.substring(digest, 18, 15))
-    return F.concat_ws(
-        "-",
-        F.substring(hexed, 1, 8),
-        F.substring(hexed, 9, 4),
-        F.substring(hexed, 13, 4),
-        F.substring(hexed, 17, 4),
-        F.substring(hexed, 21, 12),
-    )
+    dash = F.lit("-")
+    return F.concat(F.substring(hexed, 1, 8), dash, F.substring(hexed, 9, 4), dash, F.substring(hexed, 13, 4), dash,
+                    F.substring(hexed, 17, 4), dash, F.substring(hexed, 21, 12))
 
 
 def hash_key(*cols) -> Column:

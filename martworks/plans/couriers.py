@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from martworks.functions.columns import parse_timestamp, time_of_day
 from martworks.operators.loading import latest_snapshot
 from martworks.operators.quality import check_rows, find_orphans, row_counts
+from martworks.sources.files import INTEGER_TEXT
 
 NAMED_OBJECT = StructType([StructField("_id", StringType()), StructField("name", StringType())])
 
@@ -58,7 +59,7 @@ def parse_deliveries(pages: DataFrame) -> DataFrame:
         d("order_id").alias("order_id"), parse_timestamp(d("order_ts")).alias("order_ts"),
         d("delivery_id").alias("delivery_id"), d("courier_id").alias("courier_id"), d("address").alias("address"),
         parse_timestamp(d("delivery_ts")).alias("delivery_ts"),
-        F.when(d("rate").rlike(r"^-?[0-9]+$"), d("rate").try_cast("int")).alias("rate"),
+        F.when(d("rate").rlike(INTEGER_TEXT), d("rate").try_cast("int")).alias("rate"),
         d("sum").try_cast("decimal(14,2)").alias("sum"), d("tip_sum").try_cast("decimal(14,2)").alias("tip_sum"),
         "update_ts",
     )

@@ -225,12 +225,11 @@ def transactions_null_rows_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def transactions_day_extract_job(spark: SparkSession, tables_dir: str, day: str = "2024-04-15") -> DataFrame:
-    """Extract ``day`` to a headerless ``;`` file set and return it as read back."""
+    """Extract ``day`` to a headerless ``;`` file set and return all its rows as read back."""
     from martworks.session import table_path
     path = table_path(spark, "stg", f"transactions_extract/{day}")
     extract_day(_raw(spark, tables_dir, "transactions"), day, path)
-    good, _ = stage_extract(spark, path)
-    return good
+    return _read_landed(spark, path).select(*TRANSACTION_COLUMNS)
 
 
 def operations_clustered_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,10 +30,13 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType, sep: str = ",",
 
 _INTEGRAL = ("byte", "short", "integer", "long")
 
+#: A whole number and nothing else, not even a line end after it.
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+
 
 def _typed_field(text, data_type: DataType, timestamp_format: str | None):
     if data_type.typeName() in _INTEGRAL:
-        return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast(data_type))
+        return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
     if data_type.typeName() == "timestamp" and timestamp_format:
         return F.try_to_timestamp(text, F.lit(timestamp_format))
     if data_type.typeName() == "string":

@@ -62,6 +62,8 @@ CASES = [
     (order_stream.order_stream_staging_job, order_stream.ORDER_STREAM_STAGING_SQL),
     (order_stream.order_vault_orders_job, order_stream.ORDER_VAULT_ORDERS_SQL),
     (order_stream.order_vault_products_job, order_stream.ORDER_VAULT_PRODUCTS_SQL),
+    (order_stream.order_vault_users_job, order_stream.ORDER_VAULT_USERS_SQL),
+    (order_stream.order_vault_links_job, order_stream.ORDER_VAULT_LINKS_SQL),
     (order_stream.closed_order_lines_job, order_stream.CLOSED_ORDER_LINES_SQL),
     (order_stream.user_product_counters_job, order_stream.USER_PRODUCT_COUNTERS_SQL),
     (order_stream.user_category_counters_job, order_stream.USER_CATEGORY_COUNTERS_SQL),
