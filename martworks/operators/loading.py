@@ -2,16 +2,19 @@
 
 Each returns the new contents of a table; writing them is left to
 :mod:`martworks.sources.sinks`.  None of them overwrites a path it reads.
+Only :func:`issue_keys` writes: its table of issued keys is what makes them last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.operators.ranking import dense_ids
+from martworks.operators.ranking import dense_ids, global_rank
+from martworks.sources.sinks import append_parquet
+from martworks.sources.tables import read_if_exists
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -81,6 +84,24 @@ def build_dimension(df: DataFrame, natural_key: Sequence[str], order_by: Sequenc
     return old.unionByName(numbered.select(id_col, *natural_key))
 
 
+def issue_keys(spark: SparkSession, path: str, ids: DataFrame, id_col: str, key_col: str) -> DataFrame:
+    """Surrogate keys (1, 2, 3 ...) for a series of loads: every value of
+    ``id_col`` that the key table at ``path`` lacks gets the next free number.
+
+    The table is only ever appended to, so no load changes or reuses a key,
+    and a load that was cut off continues where it stopped.  Returns the whole
+    table.  NULL gets no key.  One load at a time may issue keys.
+    """
+    known, start = read_if_exists(spark, path), 0
+    new = ids.select(id_col).dropna().distinct()
+    if known is not None:
+        new = new.join(known, id_col, "left_anti")
+        start = known.agg(F.max(key_col)).first()[0] or 0
+    numbered = global_rank(new, [id_col], rank_col=key_col).select((F.col(key_col) + F.lit(start)).alias(key_col), id_col)
+    append_parquet(numbered, path)
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
 def resolve_keys(fact: DataFrame, dim: DataFrame, on: Sequence[str] | dict, id_col: str, how: str = "left",
                  null_safe: bool = True) -> DataFrame:
     """Swap natural keys for the dimension's surrogate id: join on ``on``

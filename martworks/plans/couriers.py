@@ -1,6 +1,7 @@
-"""Couriers: land paged REST snapshots, build the courier warehouse
-(dimensions, orders, time dimension, delivery fact) and compute monthly
+"""Couriers: unpack paged REST snapshots and derive the tables of the courier
+warehouse (dimensions, orders, time dimension, delivery fact) and monthly
 courier payouts with rating tiers and floors.
+:mod:`martworks.plans.courier_loads` keeps them up to date, load by load.
 
 Snapshots arrive as rows of (page id, entity, JSON array text, fetch time).
 Each page is parsed once with ``from_json`` into typed elements, so parsing
@@ -11,7 +12,7 @@ replaying the fetches in order with an upsert by natural key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -75,11 +76,16 @@ def latest_delivery_snapshot(raw: DataFrame) -> DataFrame:
 def named_dimension(raw: DataFrame, entity: str, id_col: str, name_col: str) -> DataFrame:
     """Every object the service ever listed for ``entity``, named as in the
     newest fetch that lists it (the greater name if that fetch has two)."""
+    return newest_names(raw, entity, id_col, name_col).drop("update_ts")
+
+
+def newest_names(raw: DataFrame, entity: str, id_col: str, name_col: str) -> DataFrame:
+    """:func:`named_dimension` with the time of the fetch that gave the name."""
     objs = raw.where(F.col("entity") == entity).select(
         "update_ts", F.explode(F.from_json("object_value", "array<struct<_id:string,name:string>>")).alias("_o"))
     objs = objs.where(F.col("_o._id").isNotNull())
     best = objs.groupBy(F.col("_o._id").alias(id_col)).agg(F.max(F.struct("update_ts", F.col("_o.name").alias("n"))).alias("_b"))
-    return best.select(id_col, F.col("_b.n").alias(name_col))
+    return best.select(id_col, F.col("_b.n").alias(name_col), "_b.update_ts")
 
 
 def courier_dimension(raw: DataFrame) -> DataFrame:
@@ -93,11 +99,14 @@ def restaurant_dimension(raw: DataFrame) -> DataFrame:
 def delivery_versions(raw: DataFrame) -> DataFrame:
     """Newest version of every delivery over all fetches, nothing dropped:
     the newest fetch wins, then the greater (rate, tip_sum)."""
-    parsed = parse_deliveries(raw.where(F.col("entity") == "deliveries")).where(F.col("delivery_id").isNotNull())
-    rest = [c for c in DELIVERY_COLUMNS if c not in ("delivery_id", "rate", "tip_sum")]
-    packed = F.struct("update_ts", "rate", "tip_sum", *rest)
-    best = parsed.groupBy("delivery_id").agg(F.max(packed).alias("_b"))
-    return best.select("delivery_id", *[F.col(f"_b.{c}").alias(c) for c in DELIVERY_COLUMNS if c != "delivery_id"])
+    return newest_versions(parse_deliveries(raw.where(F.col("entity") == "deliveries")), ["delivery_id"], "update_ts").drop("update_ts")
+
+
+def newest_versions(deliveries: DataFrame, keys: list[str], fetch_col: str) -> DataFrame:
+    """Newest row by ``fetch_col`` per key, then that of the greater (rate, tip_sum)."""
+    order = [c for c in [fetch_col, "rate", "tip_sum", "order_id", "courier_id", "address", "order_ts", "delivery_ts", "sum"] if c not in keys]
+    best = deliveries.where(F.col("delivery_id").isNotNull()).groupBy(*keys).agg(F.max(F.struct(*order)).alias("_b"))
+    return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order])
 
 
 def delivery_rules() -> dict:
@@ -150,7 +159,8 @@ def timestamp_dimension(deliveries: DataFrame) -> DataFrame:
                      time_of_day("ts").alias("time"), F.to_date("ts").alias("date"))
 
 
-def _payout(rate_avg, order_sum):
+def payout(rate_avg, order_sum):
+    """Payout of one order, from its mean rating and its sum."""
     pay = None
     for bound, share, floor in PAYOUT_TIERS:
         amount = F.greatest(F.lit(share).cast("decimal(3,2)") * order_sum, F.lit(floor).cast("decimal(14,2)"))
@@ -175,25 +185,35 @@ def courier_ledger(deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
         F.avg("rate").alias("_r"), F.max("sum").alias("_order_sum"),
         F.count(F.lit(1)).alias("_n"), F.sum("sum").alias("_sum"), F.sum("rate").alias("_rates"),
         F.sum("tip_sum").alias("_tips"))
-    per_order = per_order.withColumn("_pay", _payout(F.col("_r"), F.col("_order_sum")))
+    per_order = per_order.withColumn("_pay", payout(F.col("_r"), F.col("_order_sum")))
     monthly = per_order.groupBy("courier_id", "settlement_year", "settlement_month").agg(
-        F.sum("_n").alias("orders_count"), F.sum("_sum").alias("_total"), F.sum("_rates").alias("_rates"),
-        F.sum("_pay").alias("_pay"), F.sum("_tips").alias("_tips"))
+        F.sum("_n").alias("orders_count"), F.sum("_sum").alias("total"), F.sum("_rates").alias("rates"),
+        F.sum("_pay").alias("pay"), F.sum("_tips").alias("tips"))
+    out = ledger_columns(monthly, F.col("settlement_year"), F.col("settlement_month"))
+    return out.join(couriers.select("courier_id", "courier_name"), "courier_id", "left").select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", *LEDGER_MEASURES)
+
+
+#: What the ledger says about a courier's month.
+LEDGER_MEASURES = ["orders_count", "order_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum", "courier_tips_sum",
+                   "courier_reward_sum"]
 
+
+def ledger_columns(monthly: DataFrame, year: Column, month: Column) -> DataFrame:
+    """Ledger measures from the sums of a courier's month: ``orders_count``,
+    ``total``, ``rates``, ``pay`` and ``tips``.  Other columns stay."""
     def money(c):
         return F.round(c, 2).cast("decimal(20,2)")
 
-    tips = F.coalesce(F.col("_tips"), F.lit(0))
-    out = monthly.join(couriers.select("courier_id", "courier_name"), "courier_id", "left")
-    return out.select(
-        "courier_id", "courier_name", F.col("settlement_year").cast("int"), F.col("settlement_month").cast("int"),
-        F.col("orders_count").cast("long"), money(F.col("_total")).alias("order_total_sum"),
-        (F.col("_rates") / F.col("orders_count")).cast("double").alias("rate_avg"),
-        money(F.col("_total") * F.lit("0.25").cast("decimal(3,2)")).alias("order_processing_fee"),
-        money(F.col("_pay")).alias("courier_order_sum"),
-        money(tips).alias("courier_tips_sum"),
-        money(F.col("_pay") + F.lit("0.95").cast("decimal(3,2)") * tips).alias("courier_reward_sum"),
-    )
+    tips = F.coalesce(F.col("tips"), F.lit(0))
+    used = ["orders_count", "total", "rates", "pay", "tips", "year", "month", "settlement_year", "settlement_month"]
+    return monthly.select(
+        *[c for c in monthly.columns if c not in used], year.cast("int").alias("settlement_year"), month.cast("int").alias("settlement_month"),
+        F.col("orders_count").cast("long").alias("orders_count"), money(F.col("total")).alias("order_total_sum"),
+        (F.col("rates") / F.col("orders_count")).cast("double").alias("rate_avg"),
+        money(F.col("total") * F.lit("0.25").cast("decimal(3,2)")).alias("order_processing_fee"),
+        money(F.col("pay")).alias("courier_order_sum"), money(tips).alias("courier_tips_sum"),
+        money(F.col("pay") + F.lit("0.95").cast("decimal(3,2)") * tips).alias("courier_reward_sum"))
 
 
 def courier_layer_row_counts(raw: DataFrame) -> DataFrame:
@@ -217,47 +237,6 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_snapshots")
 
 
-def load_courier_warehouse(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Whole courier job into ``root``: journal, dimensions before facts,
-    rule and orphan reports, fact, orders, time dimension and the ledger.
-    A second load with later fetches leaves what one load of all fetches
-    would.  Returns the ledger."""
-    from martworks.operators.loading import upsert
-    from martworks.session import checkpointed
-    from martworks.sources.sinks import write_parquet
-    from martworks.sources.tables import read_if_exists
-
-    root = root.rstrip("/")
-
-    def replace(name: str, rows: DataFrame) -> DataFrame:
-        write_parquet(checkpointed(rows), f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    def merge(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        current = read_if_exists(spark, f"{root}/{name}")
-        return replace(name, rows if current is None else upsert(current, rows, keys))
-
-    write_parquet(snapshot_journal(raw), f"{root}/stg_journal")
-    couriers = merge("dm_couriers", courier_dimension(raw), ["courier_id"])
-    merge("dm_restaurants", restaurant_dimension(raw), ["restaurant_id"])
-    write_parquet(delivery_orphans(raw, couriers), f"{root}/report_delivery_orphans")
-    write_parquet(delivery_rule_check(raw), f"{root}/report_delivery_rules")
-    # A delivery fetched again is replaced, or leaves the fact if it is no longer valid.
-    facts, known = courier_deliveries(raw, couriers), read_if_exists(spark, f"{root}/fct_deliveries")
-    if known is not None:
-        facts = facts.unionByName(known.join(delivery_versions(raw).select("delivery_id"), "delivery_id", "left_anti"))
-    deliveries = replace("fct_deliveries", facts)
-    # The others follow from the whole fact.
-    replace("dm_orders", courier_orders(deliveries))
-    replace("dm_timestamps", timestamp_dimension(deliveries))
-    return replace("cdm_courier_ledger", courier_ledger(deliveries, couriers))
-
-
-def courier_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from martworks.session import new_run_dir
-    return load_courier_warehouse(spark, _pages(spark, tables_dir), new_run_dir(spark, "couriers"))
-
-
 def courier_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return courier_dimension(_pages(spark, tables_dir))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duck_rows, duckdb_connection, spark_rows
 from martworks.functions import week_start
-from martworks.plans import couriers, groups, order_stream, payments, retail, shipping, social
+from martworks.plans import courier_loads, couriers, groups, order_stream, payments, retail, shipping, social
 
 CASES = [
     (shipping.shipping_datamart_job, shipping.SHIPPING_DATAMART_SQL),
@@ -29,7 +29,7 @@ CASES = [
     (payments.transactions_day_extract_job, payments.TRANSACTIONS_DAY_EXTRACT_SQL),
     (payments.transactions_duplicate_keys_job, payments.TRANSACTIONS_DUPLICATE_KEYS_SQL),
     (payments.transactions_null_rows_job, payments.TRANSACTIONS_NULL_ROWS_SQL),
-    (couriers.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
+    (courier_loads.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
     (couriers.courier_dimension_job, couriers.COURIER_DIMENSION_SQL),
     (couriers.restaurant_dimension_job, couriers.RESTAURANT_DIMENSION_SQL),
     (couriers.latest_delivery_snapshot_job, couriers.LATEST_DELIVERY_SNAPSHOT_SQL),

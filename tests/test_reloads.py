@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from martworks.plans import couriers, order_stream, payments, retail
+from martworks.plans import courier_loads, order_stream, payments, retail
 
 
 def _log(spark, *rows):
@@ -51,9 +51,10 @@ def _pages(spark, *fetches):
 
 
 def test_courier_delivery_that_became_invalid_leaves_the_warehouse(spark, scratch):
-    assert couriers.load_courier_warehouse(spark, _pages(spark, (2, 5)), scratch).count() == 1
-    assert couriers.load_courier_warehouse(spark, _pages(spark, (2, 5), (3, 9)), scratch).count() == 0
-    assert all(spark.read.parquet(os.path.join(scratch, t)).count() == 0 for t in ("fct_deliveries", "dm_orders", "dm_timestamps"))
+    assert courier_loads.load_courier_warehouse(spark, _pages(spark, (2, 5)), scratch).count() == 1
+    assert courier_loads.load_courier_warehouse(spark, _pages(spark, (2, 5), (3, 9)), scratch).count() == 0
+    assert courier_loads.read_deliveries(spark, scratch).count() == 0
+    assert all(spark.read.parquet(os.path.join(scratch, t)).count() == 0 for t in ("dm_orders", "dm_timestamps"))
 
 
 def test_order_vault_takes_names_from_the_latest_message(spark):
