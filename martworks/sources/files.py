@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,18 @@ from martworks.functions.columns import decimal_comma as _decimal_comma
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType, sep: str = ",", header: bool = False,
-             decimal_comma: Sequence[str] = (), decimal_type: DataType | str = "double") -> DataFrame:
+             decimal_comma: Sequence[str] = (), decimal_type: DataType | str = "double", options: dict | None = None) -> DataFrame:
     """Read ``,`` or ``;`` files with a declared schema from any file system
     Spark can reach.  Columns in ``decimal_comma`` are read as text and
-    converted with the comma as decimal point."""
+    converted with the comma as decimal point.  ``options`` are those of
+    Spark's CSV reader."""
     if decimal_comma:
         from pyspark.sql.types import StringType, StructField
         text_schema = StructType([StructField(f.name, StringType(), True) if f.name in decimal_comma else f
                                   for f in schema.fields])
     else:
         text_schema = schema
-    df = spark.read.schema(text_schema).option("sep", sep).option("header", str(header).lower()).csv(uri)
+    df = spark.read.schema(text_schema).options(**(options or {}) | {"sep": sep, "header": str(header).lower()}).csv(uri)
     for c in decimal_comma:
         df = df.withColumn(c, _decimal_comma(c, decimal_type))
     return df
@@ -81,6 +83,35 @@ def parse_delimited(lines: DataFrame, line_col: str, schema: StructType, sep: st
     return out
 
 
+@dataclass(frozen=True)
+class Field:
+    """A field of a text line: its Spark type and the pattern that its text
+    must match.  An empty text is a missing value unless the field is required."""
+
+    name: str
+    kind: str = "string"
+    pattern: str | None = None
+    required: bool = False
+
+
+def parse_fields(lines: DataFrame, line_col: str, fields: Sequence[Field], sep: str = ";") -> DataFrame:
+    """Split each line at ``sep``, without quotes or trimming, into typed
+    columns.  ``reason`` is NULL for a good line, ``field_count`` for one with
+    too many or too few fields, and else the name of the first invalid field.
+    The fields of a bad line are NULL."""
+    parts = F.split(F.col(line_col), f"\\Q{sep}\\E", -1)
+    problems, typed = [F.when(F.coalesce(F.size(parts) != len(fields), F.lit(True)), F.lit("field_count"))], {}
+    for i, field in enumerate(fields):
+        text = F.get(parts, F.lit(i))
+        value = text if field.kind == "string" else text.try_cast(field.kind)
+        right = value.isNotNull() if field.pattern is None else text.rlike(field.pattern) & value.isNotNull()
+        if not field.required:
+            right = (text == "") | right
+        problems.append(F.when(~right, F.lit(field.name)))
+        typed[field.name] = F.when(F.col("reason").isNull() & (text != ""), value)
+    return lines.withColumn("reason", F.coalesce(*problems)).withColumns(typed)
+
+
 def load_with_rejects(spark: SparkSession, uri: str, schema: StructType, sep: str = ",",
                       not_null: Sequence[str] = (), timestamp_format: str | None = "yyyy-MM-dd HH:mm:ss"
                       ) -> tuple[DataFrame, DataFrame]:

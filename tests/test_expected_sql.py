@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from compare import diff, duck_rows, duckdb_connection, spark_rows
 from martworks.functions import week_start
-from martworks.plans import courier_loads, couriers, groups, order_stream, payments, retail, shipping, social
+from martworks.plans import (courier_loads, couriers, groups, order_stream, payment_files, payments, retail, shipping,
+                             social)
 
 CASES = [
     (shipping.shipping_datamart_job, shipping.SHIPPING_DATAMART_SQL),
@@ -30,6 +31,8 @@ CASES = [
     (payments.transactions_duplicate_keys_job, payments.TRANSACTIONS_DUPLICATE_KEYS_SQL),
     (payments.transactions_null_rows_job, payments.TRANSACTIONS_NULL_ROWS_SQL),
     (courier_loads.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
+    (payment_files.payment_files_load_job, payment_files.PAYMENT_FILES_LOAD_SQL),
+    (payment_files.payments_rejected_lines_job, payment_files.PAYMENTS_REJECTED_LINES_SQL),
     (couriers.courier_dimension_job, couriers.COURIER_DIMENSION_SQL),
     (couriers.restaurant_dimension_job, couriers.RESTAURANT_DIMENSION_SQL),
     (couriers.latest_delivery_snapshot_job, couriers.LATEST_DELIVERY_SNAPSHOT_SQL),
