@@ -152,6 +152,22 @@ def group_conversion(h_groups: DataFrame, link: DataFrame, satellite: DataFrame,
                       F.when(a > 0, m.cast("double") / a.cast("double")).alias("group_conversion"))
 
 
+def group_members_at(satellite: DataFrame, at) -> DataFrame:
+    """Who belongs to each group at the moment ``at``: users with an ``add``
+    after their last ``leave`` from the group, where a ``leave`` counts as the
+    later of two events at one time.  ``member_since`` is the first such ``add``.
+
+    Only the greatest and the least time of a pair are needed, so events are
+    combined before they are shuffled, and their order doesn't matter.
+    """
+    events = satellite.where((F.col("event_dt") <= timestamp_literal(at)) & F.col("user_id").isNotNull())
+    key = ["group_id", "user_id"]
+    left = events.where(F.col("event") == "leave").groupBy(*key).agg(F.max("event_dt").alias("left_at"))
+    added = events.where(F.col("event") == "add").join(left, key, "left")
+    return (added.where(F.col("left_at").isNull() | (F.col("event_dt") > F.col("left_at")))
+            .groupBy(*key).agg(F.min("event_dt").alias("member_since")))
+
+
 # Jobs over a folder of raw tables ------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +185,11 @@ def group_vault_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_vault_load(spark, _lines(spark, tables_dir), new_run_dir(spark, "groups"))
 
 
+def group_members_at_job(spark: SparkSession, tables_dir: str, at="2024-05-01 00:00:00") -> DataFrame:
+    """Load the vault and read the members at ``at`` (UTC) from its satellite."""
+    return group_members_at(group_vault_load_job(spark, tables_dir), at)
+
+
 def group_hubs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     good, _ = split_group_log(_lines(spark, tables_dir))
     return vault_rows(good)["h_groups"]
@@ -247,6 +268,14 @@ SELECT group_id, user_id, user_id_from, event, event_dt FROM satellite
 EXCEPT SELECT * FROM early_sat
 """
 
+GROUP_MEMBERS_AT_SQL = _PARSED_LINES + """,
+known AS (SELECT * FROM satellite WHERE event_dt <= TIMESTAMP '2024-05-01 00:00:00' AND user_id IS NOT NULL)
+SELECT group_id, user_id, min(event_dt) AS member_since FROM known a
+WHERE event = 'add' AND NOT EXISTS (
+  SELECT 1 FROM known l WHERE l.event = 'leave' AND l.group_id = a.group_id AND l.user_id = a.user_id AND l.event_dt >= a.event_dt)
+GROUP BY group_id, user_id
+"""
+
 GROUP_CONVERSION_SQL = _PARSED_LINES + """,
 oldest AS (SELECT * FROM groups ORDER BY registration_dt ASC NULLS LAST, group_id LIMIT 10),
 added AS (SELECT group_id, count(DISTINCT user_id) AS a FROM satellite WHERE event = 'add' GROUP BY 1),

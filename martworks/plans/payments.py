@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, ShortType, StringType, StructField, StructType,
                                TimestampType)
@@ -93,6 +93,27 @@ def global_metrics(operations: DataFrame, rates: DataFrame, base: int = BASE_CUR
     )
 
 
+def turnover_drivers(operations: DataFrame, rates: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """Why a currency's daily turnover in ``base`` moved since its previous
+    day with operations and a rate: the change of the amount at the old rate,
+    and the change of the rate for the new amount.  Both are exact decimals and
+    add up to the whole change.  Days of a currency are few, so a window holds them."""
+    amounts = operations.where(F.col("status") == "done").groupBy(F.to_date("transaction_dt").alias("date_update"), "currency_code").agg(
+        F.sum(F.col("amount").cast("decimal(20,0)")).alias("a"))
+    to_base = rates.where(F.col("currency_code_with") == F.lit(base)).groupBy(F.to_date("date_update").alias("date_update"), "currency_code").agg(
+        F.min("currency_with_div").alias("r"))
+    days = Window.partitionBy("currency_code").orderBy("date_update")
+    rows = amounts.join(to_base, ["date_update", "currency_code"]).select("*", *[
+        F.lag(c).over(days).alias(name) for c, name in (("date_update", "previous_date"), ("a", "a0"), ("r", "r0"))])
+
+    def exact(value: Column, name: str) -> Column:
+        return value.cast("decimal(38,3)").alias(name)
+
+    a, r, a0, r0 = map(F.col, ("a", "r", "a0", "r0"))
+    return rows.select("date_update", F.col("currency_code").cast("smallint").alias("currency_from"), exact(a * r, "amount_total"), "previous_date",
+                       exact(a * r - a0 * r0, "amount_change"), exact((a - a0) * r0, "volume_effect"), exact(a * (r - r0), "rate_effect"))
+
+
 def daily_senders_approx(operations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Done operations and an estimate of distinct senders per (day,
     currency), by HyperLogLog++ with relative standard deviation ``rsd``."""
@@ -212,6 +233,10 @@ def global_metrics_job(spark: SparkSession, tables_dir: str, base: int = BASE_CU
                           clean_rates(_raw(spark, tables_dir, "currencies")), base, include_base)
 
 
+def turnover_drivers_job(spark: SparkSession, tables_dir: str, base: int = BASE_CURRENCY) -> DataFrame:
+    return turnover_drivers(clean_transactions(_raw(spark, tables_dir, "transactions")), clean_rates(_raw(spark, tables_dir, "currencies")), base)
+
+
 def daily_senders_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_senders_approx(clean_transactions(_raw(spark, tables_dir, "transactions")))
 
@@ -285,6 +310,18 @@ FROM ops o JOIN r ON CAST(r.date_update AS DATE) = CAST(o.transaction_dt AS DATE
 GROUP BY 1, 2
 """
 
+TURNOVER_DRIVERS_SQL = """
+WITH a AS (SELECT CAST(transaction_dt AS DATE) AS d, currency_code AS c, CAST(sum(CAST(amount AS DECIMAL(20,0))) AS DECIMAL(30,0)) AS a
+           FROM (""" + CLEAN_TRANSACTIONS_SQL + """) WHERE status = 'done' GROUP BY 1, 2),
+r AS (SELECT CAST(date_update AS DATE) AS d, currency_code AS c, CAST(min(currency_with_div) AS DECIMAL(5,3)) AS r
+      FROM (""" + CLEAN_RATES_SQL + """) WHERE currency_code_with = 420 GROUP BY 1, 2),
+x AS (SELECT *, lag(d) OVER w AS d0, lag(a) OVER w AS a0, lag(r) OVER w AS r0 FROM a JOIN r USING (d, c) WINDOW w AS (PARTITION BY c ORDER BY d))
+SELECT d AS date_update, c AS currency_from, CAST(a * r AS DECIMAL(38,3)) AS amount_total, d0 AS previous_date,
+  CAST(a * r - a0 * r0 AS DECIMAL(38,3)) AS amount_change, CAST((a - a0) * r0 AS DECIMAL(38,3)) AS volume_effect,
+  CAST(a * (r - r0) AS DECIMAL(38,3)) AS rate_effect
+FROM x
+"""
+
 TRANSACTIONS_DUPLICATE_KEYS_SQL = """
 SELECT operation_id, transaction_dt, count(*) AS copies,
   count(DISTINCT (account_number_from, account_number_to, currency_code, country, status, transaction_type, amount))

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from martworks.functions.columns import (decimal_comma, local_time, month_start, parse_timestamp, timestamp_literal,
                                          week_start)
 from martworks.operators.geo import nearest_place, radius_join
 from martworks.operators.relational import consecutive_runs, latest_per_key, symmetric_edges
 from martworks.session import checkpointed
-from martworks.sources.sinks import write_parquet
+from martworks.sources.files import read_csv
+from martworks.sources.sinks import EXACT_CSV, write_parquet
 
 
 def _ev(field: str) -> Column:
@@ -93,6 +95,41 @@ def user_travel_summary(stays: DataFrame) -> DataFrame:
                       F.transform("_s", lambda s: s["city_id"]).alias("travel_array"))
 
 
+def city_travel_flows(stays: DataFrame) -> DataFrame:
+    """Moves between each pair of cities and the users who made them.  A move
+    is a stay and the same user's next one in another city.  A user has at most
+    one stay for each day and city, so a window per user stays small."""
+    visits = Window.partitionBy("user_id").orderBy("start_date", "city_id")
+    moves = stays.select("user_id", F.lag("city_id").over(visits).alias("from_city"), F.col("city_id").alias("to_city"))
+    # Moves of a user are counted first, which leaves one row per user for the distinct count.
+    per_user = moves.where(F.col("from_city") != F.col("to_city")).groupBy("from_city", "to_city", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("from_city", "to_city").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("travellers"))
+
+
+#: How the city file is written: text in quotes, so that line breaks and
+#: separators are kept, and ``\\N`` for NULL.
+CITY_FILE = EXACT_CSV | {"quoteAll": "true", "multiLine": "true", "lineSep": "\n"}
+CITY_FILE_SCHEMA = StructType([StructField("city_id", IntegerType()), StructField("city", StringType()), StructField("lat", DoubleType()),
+                               StructField("lng", DoubleType()), StructField("timezone", StringType())])
+
+
+def deliver_cities(cities: DataFrame, path: str) -> None:
+    """Write the city list as ``;``-separated text with a header and decimal
+    commas.  A text that starts with a backslash gets a second one, so that
+    none is taken for NULL."""
+    def text(name: str):
+        return F.when(F.startswith(F.col(name), F.lit("\\")), F.concat(F.lit("\\"), F.col(name))).otherwise(F.col(name)).alias(name)
+
+    rows = cities.select(F.col("id").alias("city_id"), text("city"), "lat", "lng", text("timezone"))
+    rows.write.mode("overwrite").options(**CITY_FILE | {"header": "true"}).csv(path)
+
+
+def load_cities(spark, path: str) -> DataFrame:
+    """Read a file of :func:`deliver_cities` into typed coordinates."""
+    rows = read_csv(spark, path, CITY_FILE_SCHEMA, sep=";", header=True, decimal_comma=("lat", "lng"), options=CITY_FILE)
+    return rows.withColumns({c: F.when(F.startswith(F.col(c), F.lit("\\")), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in ("city", "timezone")})
+
+
 def user_geo_mart(events: DataFrame, cities: DataFrame, min_days: int = 28) -> DataFrame:
     """Per sender: current city, home city, latest message time and its
     local time in the current city's zone."""
@@ -280,6 +317,19 @@ def user_travel_summary_job(spark, tables_dir: str) -> DataFrame:
     return user_travel_summary(user_stays(*_geo(spark, tables_dir)))
 
 
+def city_travel_flows_job(spark, tables_dir: str) -> DataFrame:
+    return city_travel_flows(user_stays(*_geo(spark, tables_dir)))
+
+
+def city_file_load_job(spark, tables_dir: str) -> DataFrame:
+    """Deliver the city list as a file and load that file."""
+    from martworks.session import new_run_dir
+    from martworks.sources.tables import read_table
+    path = new_run_dir(spark, "city_file")
+    deliver_cities(read_table(spark, tables_dir, "cities"), path)
+    return load_cities(spark, path)
+
+
 def user_geo_mart_job(spark, tables_dir: str, min_days: int = 28, out_path: str | None = None) -> DataFrame:
     from martworks.session import table_path
     from martworks.sources.tables import read_table
@@ -414,6 +464,17 @@ SELECT user_id, count(*) AS travel_count, list(city_id ORDER BY start_date, city
 FROM stays GROUP BY user_id
 """
 
+CITY_TRAVEL_FLOWS_SQL = _GEO_BASE + """
+SELECT from_city, to_city, count(*) AS moves, count(DISTINCT user_id) AS travellers FROM (
+  SELECT user_id, city_id AS to_city, lag(city_id) OVER (PARTITION BY user_id ORDER BY start_date, city_id) AS from_city FROM stays)
+WHERE from_city <> to_city GROUP BY from_city, to_city
+"""
+
+CITY_FILE_LOAD_SQL = """
+SELECT CAST(id AS INTEGER) AS city_id, city, CAST(replace(lat, ',', '.') AS DOUBLE) AS lat, CAST(replace(lng, ',', '.') AS DOUBLE) AS lng, timezone
+FROM cities
+"""
+
 USER_GEO_MART_SQL = _GEO_BASE + f""",
 senders AS (
   SELECT event.message_from AS user_id, max({_TS_SQL}) AS time FROM geo_events

@@ -28,6 +28,7 @@ CASES = [
     (payments.clean_rates_job, payments.CLEAN_RATES_SQL),
     (payments.global_metrics_job, payments.GLOBAL_METRICS_SQL),
     (payments.transactions_day_extract_job, payments.TRANSACTIONS_DAY_EXTRACT_SQL),
+    (payments.turnover_drivers_job, payments.TURNOVER_DRIVERS_SQL),
     (payments.transactions_duplicate_keys_job, payments.TRANSACTIONS_DUPLICATE_KEYS_SQL),
     (payments.transactions_null_rows_job, payments.TRANSACTIONS_NULL_ROWS_SQL),
     (courier_loads.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
@@ -47,6 +48,7 @@ CASES = [
     (groups.group_hubs_job, groups.GROUP_HUBS_SQL),
     (groups.group_unregistered_lines_job, groups.GROUP_UNREGISTERED_LINES_SQL),
     (groups.group_vault_increment_job, groups.GROUP_VAULT_INCREMENT_SQL),
+    (groups.group_members_at_job, groups.GROUP_MEMBERS_AT_SQL),
     (groups.group_conversion_job, groups.GROUP_CONVERSION_SQL),
     (social.cities_parse_job, social.CITIES_PARSE_SQL),
     (social.event_nearest_city_job, social.EVENT_NEAREST_CITY_SQL),
@@ -54,6 +56,8 @@ CASES = [
     (social.user_stays_job, social.USER_STAYS_SQL),
     (social.user_home_city_job, social.USER_HOME_CITY_SQL),
     (social.user_travel_summary_job, social.USER_TRAVEL_SUMMARY_SQL),
+    (social.city_travel_flows_job, social.CITY_TRAVEL_FLOWS_SQL),
+    (social.city_file_load_job, social.CITY_FILE_LOAD_SQL),
     (social.user_geo_mart_job, social.USER_GEO_MART_SQL),
     (social.zone_registrations_job, social.ZONE_REGISTRATIONS_SQL),
     (social.zone_activity_job, social.ZONE_ACTIVITY_SQL),
