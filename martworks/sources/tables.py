@@ -28,13 +28,15 @@ def read_events(spark: SparkSession, root: str, name: str = "geo_events", event_
     return df
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written
     there yet.  Any other failure to read it is raised: a table that can't be
     read must not be taken for a new one."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return None
-    names = [f.getPath().getName() for f in files.listStatus(folder)]
-    return spark.read.parquet(path) if any(not n.startswith(("_", ".")) for n in names) else None
+    return spark.read.parquet(path) if any(not n.startswith(("_", ".")) for n in file_names(spark, path)) else None

@@ -76,7 +76,7 @@ def test_order_counters_are_exact_across_replays_changes_and_restart(spark, scra
         _land(spark, rows, schema, topic)
         if i in (1, 3):
             stream = stream_read(spark, "parquet", {"maxFilesPerTrigger": 1}, spark.read.parquet(topic).schema, topic)
-            _run(order_stream.run_order_counters(stream, wh, ckpt, {"availableNow": True}))
+            _run(order_stream.run_order_counters(stream, wh, ckpt, {"availableNow": True}, fold_every=2))
     got = {(r.category_name, r.order_cnt) for r in order_stream.read_counters(spark, wh).collect()}
     batch = spark.read.parquet(topic)
     want = {(r.category_name, r.order_cnt) for r in order_stream.user_category_counters(
@@ -114,3 +114,32 @@ def test_watermarked_dedupe_keeps_a_key_once_across_batches(spark, scratch):
     deduped = stream_dedupe(stream, ["k"], "ts", "10 minutes")
     _run(stream_fan_out(deduped, {"t": lambda b, i: write_batch(b, out, i)}, ckpt, {"availableNow": True}))
     assert sorted(r.k for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
+
+
+def test_state_table_reads_its_buckets_and_survives_a_cut_off_fold(spark, scratch):
+    from martworks.streaming.state_tables import StateTable
+
+    table = StateTable(os.path.join(scratch, "state"), ["k"], buckets=4, fold_every=3)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v long")
+    state = lambda **at: sorted(map(tuple, table.read(spark, **at).collect()), key=str)
+    assert table.read(spark) is None
+    table.store(rows(("a", 1), ("b", 1), (None, 1)), 0)
+    table.store(rows(("a", 2)), 1)
+    table.store(rows((None, 3), ("c", 3)), 2)          # folds
+    assert table.snapshots(spark) == [2] and state() == [("a", 2), ("b", 1), ("c", 3), (None, 3)]
+    table.store(rows(("b", 9)), 3)
+    table.store(rows(("b", 4)), 3)                     # retried
+    assert state() == [("a", 2), ("b", 4), ("c", 3), (None, 3)] and state(before=2) == [("a", 2), ("b", 1), (None, 1)]
+
+    # Batches in the snapshot are no longer read, nor are buckets without keys of the batch.
+    used = {part for f in table.read(spark).inputFiles() for part in f.split("/") if part.startswith(("upto", "batch_id"))}
+    assert "upto=2" in used
+    plan = table.read(spark, 4, [1])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [") == 2 and "bucket" in plan
+    assert table.read_matching(rows(("b", 0)), 4).where("k = 'b'").first().v == 4
+
+    # A fold that was cut off before it was complete does not count.
+    os.rename(f"{table.path}/snapshots/upto=2/_SUCCESS", f"{scratch}/mark")
+    assert table.snapshots(spark) == [] and state() == [("a", 2), ("b", 4), ("c", 3), (None, 3)]
+    table.store(rows((None, 3), ("c", 3)), 2)          # the batch is retried and folds again
+    assert table.snapshots(spark) == [2] and state() == [("a", 2), ("b", 4), ("c", 3), (None, 3)]
