@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.token_ids import encoder, tokenizer_json
+from martworks.llm.columns import few_rows
+from martworks.llm.token_ids import encoding, tokenizer_json
 from martworks.session import new_run_dir
 from martworks.sources.tables import read_table
 
@@ -64,14 +65,13 @@ def encode_documents(docs: DataFrame, path: str, tokenizer: str | None = None, e
     names = [f"v{i}" for i in range(DIMENSIONS)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(definition.value)
-        direction = np.random.default_rng(0).standard_normal((own.size, DIMENSIONS), dtype=np.float32)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+        with encoding(definition.value) as own:
+            direction = np.random.default_rng(0).standard_normal((own.size, DIMENSIONS), dtype=np.float32)
+            for part in few_rows(batches, 500):
                 ids = own.encode(part.column("text").to_pylist(), end)
                 sizes = np.array([len(x) for x in ids])
-                vectors = np.add.reduceat(direction[np.concatenate(ids)], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+                vectors = np.add.reduceat(direction[np.concatenate(ids)], np.cumsum(sizes) - sizes, axis=0)
+                vectors /= np.linalg.norm(vectors, axis=1)[:, None] + 1e-12
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id"), "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
                     **{name: pa.array(vectors[:, i].astype(float)) for i, name in enumerate(names)}})

@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martworks.llm.token_ids import encoder, tokenizer_json
+from martworks.llm.columns import few_rows
+from martworks.llm.token_ids import encoding, tokenizer_json
 from martworks.session import new_run_dir
 from martworks.sources.tables import read_table
 
@@ -34,30 +35,46 @@ _FORMAT = ("shard long, first_symbol long, doc_ids array<long>, doc_lengths arra
            "expansions binary")
 
 
+def _count(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur ``least`` times or more, in order, and how often."""
+    ordered = np.sort(pairs)
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else ordered
+    counts = np.diff(np.append(starts, len(ordered)))
+    often = counts >= least
+    return ordered[starts[often]], counts[often]
+
+
+def _choose(pairs: np.ndarray, counts: np.ndarray, at_once: int) -> np.ndarray:
+    """The most frequent pairs that can be replaced together: a symbol is on
+    one side only, or in a pair with itself, so different pairs never overlap."""
+    side: dict[int, int] = {}
+    chosen = []
+    for pair in pairs[np.argsort(-counts, kind="stable")[:4 * at_once]].tolist():
+        a, b = pair >> 32, pair & 0xFFFFFFFF
+        if a == b:
+            if a in side:
+                continue
+            side[a] = 2
+        elif side.get(a, 0) == 0 and side.get(b, 1) == 1:
+            side[a], side[b] = 0, 1
+        else:
+            continue
+        chosen.append(pair)
+        if len(chosen) == at_once:
+            break
+    return np.sort(np.array(chosen, dtype=np.int64))
+
+
 def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_once: int = 4096) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules.  New symbols count up from ``first``.  Each round
-    replaces up to ``at_once`` pairs that occur ``least`` times or more; a
-    symbol is on one side only of a round's pairs, so they never overlap.
-    The rounds end when one saves less than a hundredth of the symbols."""
+    replaces up to ``at_once`` pairs that occur ``least`` times or more, and
+    then counts again: sorting all pairs takes less time than keeping counts up
+    to date.  The rounds end when one saves less than a hundredth of the symbols."""
     symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), dtype=np.int64)]
     for _ in range(rounds):
-        ordered = np.sort(symbols[:-1] << 32 | symbols[1:])
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else ordered
-        counts = np.diff(np.append(starts, len(ordered)))
-        often = np.flatnonzero(counts >= least)
-        often = often[np.argsort(-counts[often], kind="stable")[:4 * at_once]]
-        side: dict[int, int] = {}
-        chosen = []
-        for pair in ordered[starts[often]].tolist():
-            a, b = pair >> 32, pair & 0xFFFFFFFF
-            if a != b and side.get(a, 0) == 0 and side.get(b, 1) == 1:
-                side[a], side[b] = 0, 1
-                chosen.append(pair)
-                if len(chosen) == at_once:
-                    break
-        if not chosen:
+        pairs = _choose(*_count(symbols[:-1] << 32 | symbols[1:], least), at_once)
+        if not len(pairs):
             break
-        pairs = np.sort(np.array(chosen, dtype=np.int64))
         left, right = np.zeros(first, dtype=bool), np.zeros(first, dtype=bool)
         left[pairs >> 32], right[pairs & 0xFFFFFFFF] = True, True
         at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
@@ -65,6 +82,10 @@ def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_
         rule = np.minimum(np.searchsorted(pairs, code), len(pairs) - 1)
         same = pairs[rule] == code
         at, rule = at[same], rule[same]
+        # In a run of one symbol every second pair is replaced.
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+        second = (np.arange(len(at)) - run) % 2 == 0
+        at, rule = at[second], rule[second]
         symbols[at] = first + rule
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
@@ -111,28 +132,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer_json(tokenizer))
 
+    def shard(number: int, first: int, names: list[int | None], ids: list[np.ndarray]) -> pa.RecordBatch:
+        symbols, rules = compress(np.concatenate(ids), first)
+        return pa.RecordBatch.from_pydict({
+            "shard": pa.array([number]), "first_symbol": pa.array([first]), "doc_ids": pa.array([names], pa.list_(pa.int64())),
+            "doc_lengths": pa.array([[len(x) for x in ids]], pa.list_(pa.int64())), "symbols": pa.array([_as_bytes(symbols)]),
+            "rules": pa.array([_as_bytes(rules)]), "expansions": pa.array([_as_bytes(expansion_lengths(rules, first))])})
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, number = encoder(definition.value), TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         ids: list[np.ndarray] = []
         names: list[int | None] = []
-
-        def shard() -> pa.RecordBatch:
-            symbols, rules = compress(np.concatenate(ids), own.size)
-            return pa.RecordBatch.from_pydict({
-                "shard": pa.array([number]), "first_symbol": pa.array([own.size]), "doc_ids": pa.array([names], pa.list_(pa.int64())),
-                "doc_lengths": pa.array([[len(x) for x in ids]], pa.list_(pa.int64())), "symbols": pa.array([_as_bytes(symbols)]),
-                "rules": pa.array([_as_bytes(rules)]), "expansions": pa.array([_as_bytes(expansion_lengths(rules, own.size))])})
-
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+        with encoding(definition.value) as own:
+            for part in few_rows(batches, 500):
                 ids += own.encode(part.column("text").to_pylist(), end)
                 names += part.column("doc_id").to_pylist()
                 if sum(map(len, ids)) >= shard_ids:
-                    yield shard()
+                    yield shard(number, own.size, names, ids)
                     ids, names, number = [], [], number + 1
-        if ids:
-            yield shard()
+            if ids:
+                yield shard(number, own.size, names, ids)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(parts, "doc_id")

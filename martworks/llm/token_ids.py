@@ -7,23 +7,31 @@ once, and the ids are joined again.  The result is that of encoding the whole te
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 _CUT = re.compile(r" (?=\S)")
 _BLANKS = re.compile(r" (?!\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_MARKS = ".,;:!?|"
-#: Words, each with perhaps one mark, on lines of their own.  Every byte-level
-#: tokenizer takes words, marks and single line breaks apart.
-_LINES = re.compile(f"\n?[{_LETTERS}]+[{_MARKS}]?(?:\n[{_LETTERS}]+[{_MARKS}]?)*")
-_WORD_AND_MARK = re.compile(f"(\n?[{_LETTERS}]+)([{_MARKS}]?)")
-#: Pieces that a process remembers before it starts anew.
-_REMEMBERED = 1_000_000
+_MARKS = r"!#$%&*+,./:;=?@^|~-"
+#: Words, each with perhaps a few marks, on lines of their own.  Every byte-level
+#: tokenizer takes words, runs of marks and single line breaks apart.
+_LINES = re.compile(f"\n?[{_LETTERS}]+[{_MARKS}]*(?:\n[{_LETTERS}]+[{_MARKS}]*)*")
+_WORD_AND_MARKS = re.compile(f"(\n?[{_LETTERS}]+)([{_MARKS}]*)")
+#: Pieces that a task remembers: those used since the last turn, and as many older ones.
+_REMEMBERED = 250_000
+#: Pieces that the process keeps between tasks, some 10 MB.
+_KEPT = 50_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -33,6 +41,18 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+class _Marks(dict):
+    """Ids of runs of marks, as bytes."""
+
+    def __init__(self, encode):
+        super().__init__({"": b""})
+        self.encode = encode
+
+    def __missing__(self, marks: str) -> bytes:
+        found = self[marks] = self.encode(marks)
+        return found
+
+
 class _Pieces(dict):
     """Ids of pieces that follow a space, as bytes; encoded when first asked for.
     Words go straight to the tokenizer's model, once each, whatever marks and
@@ -47,31 +67,49 @@ class _Pieces(dict):
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.letters = str.maketrans({c: as_bytes(c)[0][0] for c in letters})
-        self.marks = {c: self._whole(c) for c in ["", "\n", *_MARKS]}
+        self.space = " ".translate(self.letters)
+        self.marks, self.older = _Marks(self._whole), {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.model.tokenize(word.translate(self.letters))]).tobytes()
+        return self._ids(word.translate(self.letters))
+
+    def _ids(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def turn(self) -> None:
+        """Forget the pieces not used since the last turn."""
+        self.older = dict(self)
+        self.clear()
+
+    def shrink(self) -> None:
+        """Keep the pieces that were met first, which are frequent ones."""
+        self.older = dict(islice((self.older or self).items(), _KEPT))
+        self.clear()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isalpha() and _LINES.fullmatch(piece):
-            found = self._word(" " + piece)
-        elif _LINES.fullmatch(piece):
-            parts = _WORD_AND_MARK.findall(piece)
-            if parts == [(piece, "")]:
-                found = self.marks["\n"] + self._word(piece[1:])
+        found = self.older.get(piece)
+        if found is None:
+            if piece.isascii() and piece.isalpha():  # most of them
+                found = self._ids(self.space + piece)
+            elif not _LINES.fullmatch(piece):
+                found = self._whole(" " + piece)
+            elif piece.isalpha():
+                found = self._word(" " + piece)
             else:
-                found = b"".join([self[word] + self.marks[mark] for word, mark in parts])
-        else:
-            found = self._whole(" " + piece)
+                parts = _WORD_AND_MARKS.findall(piece)
+                if parts == [(piece, "")]:
+                    found = self.marks["\n"] + self._word(piece[1:])
+                else:
+                    found = b"".join([self[word] + self.marks[marks] for word, marks in parts])
         self[piece] = found
         return found
 
 
 class Encoder:
-    """Encodes texts; use :func:`encoder` to share one within a process."""
+    """Encodes texts; tasks get theirs from :func:`encoding`."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -84,7 +122,7 @@ class Encoder:
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text (a null is empty) with ``end`` after them."""
         if len(self.pieces) > _REMEMBERED:
-            self.pieces.clear()
+            self.pieces.turn()
         last, get, out = array("I", [end]).tobytes(), self.pieces.__getitem__, []
         for text in texts:
             text = text or ""
@@ -95,5 +133,20 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def _shared(definition: str) -> Encoder:
     return Encoder(definition)
+
+
+@contextmanager
+def encoding(definition: str) -> Iterator[Encoder]:
+    """The encoder of a task.  Spark keeps the process for later tasks, maybe of
+    stages that need no Python, so most of what the task held is given back."""
+    own = _shared(definition)
+    try:
+        yield own
+    finally:
+        own.pieces.shrink()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+            trim(0)
