@@ -1,14 +1,14 @@
 """Training sequences of documents that lie near each other on a Hilbert curve.
 
-A document's vector (its tokens, each hashed to a direction, averaged) has
+A document's vector (the direction in which its tokens, each hashed to one, add up) has
 few dimensions.  A Hilbert curve through that space puts similar documents
 side by side; the table is sorted along the curve and cut into sequences.
 
 Each range of the curve is packed by one task, which fills sequences one
 after the other and cuts documents where a sequence is full.  The rest of a
 range is cut into sequences whose lengths are powers of two, which need no
-padding.  Ranges split between equal keys by document id, so a large group of
-copies is packed by many tasks.
+padding.  Ranges hold about equally many ids, and one may end within a group of
+copies, so a large group is packed by many tasks.
 
 Results in odd cases: a null or empty text is its end id alone; repeated rows
 are packed again; an empty table gives an empty one; other columns are dropped.
@@ -95,6 +95,25 @@ def _curve_key(encoded: DataFrame) -> Column:
     return key(*names)
 
 
+def _even_cuts(placed: DataFrame, parts: int) -> np.ndarray:
+    """Where to cut the curve so that its ranges hold about equally many ids.
+
+    The sum of ids along the curve is estimated from 100 documents for each
+    range.  Long ones are likelier to be among them (priority sampling): a
+    document counts for its own size, or for that of the first one left out if
+    that one's size divided by its random number, which decides, is greater."""
+    size = F.octet_length("ids")
+    chance = (F.pmod(F.xxhash64("place"), F.lit(1 << 31)) + 0.5) / float(1 << 31)
+    rows = placed.select("place", size.alias("size"), (size / chance).alias("priority")).orderBy(F.desc("priority"), "place").limit(100 * parts + 1).toPandas()
+    if not len(rows):
+        return np.zeros(0, dtype=np.int64)
+    if len(rows) > 100 * parts:
+        rows = rows.assign(size=np.maximum(rows["size"], rows["priority"].iloc[-1])).iloc[:-1]
+    rows = rows.sort_values("place")
+    ids = rows["size"].to_numpy(dtype=np.float64).cumsum()
+    return rows["place"].to_numpy()[np.searchsorted(ids, ids[-1] * np.arange(1, parts) / parts)]
+
+
 def _cuts(total: int, last: bool, sequence: int) -> list[int]:
     """Lengths of the sequences that ``total`` ids fill; with ``last`` also those of the rest."""
     full, rest = divmod(total, sequence)
@@ -137,10 +156,17 @@ def pack_documents(encoded: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
         yield pieces(last=True)
 
     parts = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["curve_key", "doc_id", "ids"]
-    return (encoded.select("doc_id", "ids", _curve_key(encoded).alias("curve_key")).repartitionByRange(parts, "curve_key", "doc_id")
-            .sortWithinPartitions(*order).mapInArrow(
-                pack, "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"))
+    # Documents with one key follow each other by hash, so a group of copies can be cut too.
+    place = _curve_key(encoded) * F.lit(1 << 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    placed = encoded.select("doc_id", "ids", place.alias("place"))
+    cuts = _even_cuts(placed, parts)
+
+    @F.pandas_udf("int")
+    def part(place: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, place.to_numpy(), side="right"))
+
+    return (placed.repartitionById(parts, part("place")).sortWithinPartitions("place", "doc_id", "ids").drop("place").mapInArrow(
+        pack, "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"))
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

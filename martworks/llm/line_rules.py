@@ -78,10 +78,19 @@ def _good_text(lines: Column, rules: LineRules) -> Column:
     """The first of every different line that breaks no rule; blank lines stay."""
     good = F.transform(F.filter(lines, lambda x: ~_fails(x, rules)), lambda x: x["line"])
 
+    def full(y: Column) -> Column:
+        return F.btrim(y, F.lit(SPACES)) != ""
+
+    def first_ones(x: Column) -> Column:
+        """Sorted by text, the first of equal lines follows a different one."""
+        ranked = F.sort_array(F.transform(x, lambda y, i: F.struct(y.alias("y"), i.alias("i"))))
+        return let(ranked, lambda s: F.transform(F.sort_array(F.transform(
+            F.filter(s, lambda r, j: ~(full(r["y"]) & F.get(s, j - 1)["y"].eqNullSafe(r["y"]))),
+            lambda r: F.struct(r["i"].alias("i"), r["y"].alias("y")))), lambda r: r["y"]))
+
     def joined(x: Column) -> Column:
-        blank = lambda y: F.btrim(y, F.lit(SPACES)) == ""
-        again = F.filter(x, lambda y, i: blank(y) | (F.array_position(x, y) == i + 1))
-        return F.when(F.size(F.array_distinct(x)) == F.size(x), F.array_join(x, "\n")).otherwise(F.array_join(again, "\n"))
+        again = let(F.filter(x, full), lambda y: F.size(F.array_distinct(y)) < F.size(y))
+        return F.array_join(F.when((F.size(F.array_distinct(x)) < F.size(x)) & again, first_ones(x)).otherwise(x), "\n")
 
     return let(good, joined)
 

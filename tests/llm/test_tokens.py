@@ -78,3 +78,14 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
     assert sorted(key) == list(range(512))
     steps = np.abs(np.diff(cells[np.argsort(key)], axis=0)).sum(axis=1)
     assert (steps == 1).all()
+
+
+def test_ranges_of_the_curve_hold_even_sums(spark):
+    rng = np.random.default_rng(0)
+    sizes = [int(x) for x in np.concatenate([rng.integers(1, 50, 3000), rng.integers(2000, 4000, 60)])]
+    rows = [(1 if i < 1000 else i * 7, bytes(4 * n)) for i, n in enumerate(sizes)]  # a third of all rows lie at one place
+    placed = spark.createDataFrame([((p << 32) + i, b) for i, (p, b) in enumerate(rows)], "place long, ids binary")
+    cuts = curve_packing._even_cuts(placed, 8)
+    part = np.searchsorted(cuts, [(p << 32) + i for i, (p, _) in enumerate(rows)], side="right")
+    held = np.bincount(part, weights=sizes, minlength=8)
+    assert len(held) == 8 and held.max() < 2 * held.mean()
