@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -54,3 +56,14 @@ def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
+    batch = None
+    give_back()
+
+
+def give_back() -> None:
+    """Return unused memory to the system.  Spark keeps the Python processes of
+    finished tasks for later ones, maybe of stages that need no Python."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
+        trim(0)

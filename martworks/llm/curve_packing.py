@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import few_rows
+from martworks.llm.columns import few_rows, give_back
 from martworks.llm.token_ids import encoding, tokenizer_json
 from martworks.session import new_run_dir
 from martworks.sources.tables import read_table
@@ -154,6 +154,7 @@ def pack_documents(encoded: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
                 waiting.append((doc_id, 0, len(ids), ids))
             yield pieces(last=False)
         yield pieces(last=True)
+        give_back()
 
     parts = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Documents with one key follow each other by hash, so a group of copies can be cut too.

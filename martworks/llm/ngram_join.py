@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import few_rows, fresh
+from martworks.llm.columns import few_rows, fresh, give_back
 from martworks.llm.fm_index import words_in
 from martworks.session import checkpointed, new_run_dir
 from martworks.sources.tables import read_table
@@ -168,6 +168,8 @@ def _compare(threshold: float):
                 yield pd.concat(found, ignore_index=True)
         if rest is not None and (r := report(rest)) is not None:
             yield r
+        rest = batch = rows = keys = found = None
+        give_back()
 
     return groups
 
@@ -203,7 +205,8 @@ def text_classes(sketches: DataFrame, threshold: float = 0.8) -> DataFrame:
     sketches = sketches.where(F.col("print").isNotNull())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
     texts = checkpointed(sketches.groupBy("print").agg(first, F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
-    entries = texts.select("print", F.posexplode("bands").alias("band", "value"))
+    # Dealt out once, for counting as well as for the join with the counts.
+    entries = texts.select("print", F.posexplode("bands").alias("band", "value")).repartition("band", "value")
     buckets = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = entries.join(buckets, ["band", "value"]).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     ngrams = sketches.groupBy("print").agg(F.first("ngrams").alias("ngrams"))
@@ -240,5 +243,9 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     (key,) = fresh(docs, "row_key")
     rows = docs.withColumn(key, _row_key(docs))
     chosen = text_classes(sketches).select(F.col("class_key").alias(key)).distinct()
-    blank = sketches.where(F.col("print").isNull()).select(F.col("row_key").alias(key)).distinct()
-    return rows.join(chosen, key, "left_semi").dropDuplicates([key]).unionByName(rows.join(blank, key, "left_semi")).drop(key)
+    full = sketches.where(F.col("print").isNotNull()).groupBy(F.col("row_key").alias(key)).agg(F.count(F.lit(1)).alias("rows"))
+    # Few rows go and fewer are repeated, so whole documents are held against these and seldom shuffled.
+    repeated = full.where("rows > 1").select(key)
+    gone = full.join(chosen, key, "left_anti").select(key).unionByName(repeated)
+    once = rows.join(repeated.join(chosen, key, "left_semi"), key, "left_semi").dropDuplicates([key])
+    return rows.join(gone, key, "left_anti").unionByName(once).drop(key)

@@ -7,8 +7,6 @@ once, and the ids are joined again.  The result is that of encoding the whole te
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import os
 import re
 from array import array
@@ -18,7 +16,8 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
-import pyarrow as pa
+
+from martworks.llm.columns import give_back
 
 _CUT = re.compile(r" (?=\S)")
 _BLANKS = re.compile(r" (?!\S)")
@@ -139,14 +138,10 @@ def _shared(definition: str) -> Encoder:
 
 @contextmanager
 def encoding(definition: str) -> Iterator[Encoder]:
-    """The encoder of a task.  Spark keeps the process for later tasks, maybe of
-    stages that need no Python, so most of what the task held is given back."""
+    """The encoder of a task, at whose end most of what it remembers is dropped."""
     own = _shared(definition)
     try:
         yield own
     finally:
         own.pieces.shrink()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # where the C library has it
-            trim(0)
+        give_back()
