@@ -35,6 +35,8 @@ from martworks.sources.tables import read_table
 
 #: Rows of a bucket that are compared at once.
 BLOCK = 1000
+#: Document keys that are sent to all tasks at most, some 100 MB.
+SENT_KEYS = 2_000_000
 _WIDTH = 4096
 
 
@@ -79,8 +81,8 @@ def band_values(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 
 def _row_key(docs: DataFrame) -> Column:
     """Tells rows apart that differ in ``doc_id`` or ``text``."""
-    return F.md5(F.concat(F.coalesce(docs["doc_id"].cast("string"), F.lit("null")), F.lit(":"), F.coalesce(docs["text"], F.lit("")))
-                 .cast("binary"))
+    return F.unhex(F.md5(F.concat(F.coalesce(docs["doc_id"].cast("string"), F.lit("null")), F.lit(":"), F.coalesce(docs["text"], F.lit("")))
+                         .cast("binary")))
 
 
 def sketch_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.999, rows: int = 5) -> DataFrame:
@@ -103,7 +105,7 @@ def sketch_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall
 
     path = new_run_dir(docs.sparkSession, "ngram-sketches")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key(docs).alias("row_key"), "text")
-     .mapInArrow(sketch, "doc_id long, row_key string, print binary, bands array<long>, ngrams binary").write.parquet(path))
+     .mapInArrow(sketch, "doc_id long, row_key binary, print binary, bands array<long>, ngrams binary").write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
@@ -236,6 +238,13 @@ def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
+def _sent_if_small(keys: DataFrame) -> DataFrame:
+    """Keys of 16 bytes, marked to be sent to all tasks if they are at most
+    ``SENT_KEYS``.  Otherwise the documents are shuffled to meet them."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: of each class the document with the least id stays,
     unchanged; so do all documents without words."""
@@ -244,8 +253,8 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     rows = docs.withColumn(key, _row_key(docs))
     chosen = text_classes(sketches).select(F.col("class_key").alias(key)).distinct()
     full = sketches.where(F.col("print").isNotNull()).groupBy(F.col("row_key").alias(key)).agg(F.count(F.lit(1)).alias("rows"))
-    # Few rows go and fewer are repeated, so whole documents are held against these and seldom shuffled.
+    # Few rows go and fewer are repeated, so documents are held against these.
     repeated = full.where("rows > 1").select(key)
-    gone = full.join(chosen, key, "left_anti").select(key).unionByName(repeated)
-    once = rows.join(repeated.join(chosen, key, "left_semi"), key, "left_semi").dropDuplicates([key])
+    gone = _sent_if_small(full.join(chosen, key, "left_anti").select(key).unionByName(repeated))
+    once = rows.join(_sent_if_small(repeated.join(chosen, key, "left_semi")), key, "left_semi").dropDuplicates([key])
     return rows.join(gone, key, "left_anti").unionByName(once).drop(key)
