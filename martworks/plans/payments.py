@@ -10,6 +10,7 @@ detail layer, and merges daily metrics into the mart by (day, currency).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,6 +115,33 @@ def turnover_drivers(operations: DataFrame, rates: DataFrame, base: int = BASE_C
                        exact(a * r - a0 * r0, "amount_change"), exact((a - a0) * r0, "volume_effect"), exact(a * (r - r0), "rate_effect"))
 
 
+def payments_reconciliation(raw: DataFrame, currencies: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """Where every raw operation went: rows and their amount per day, currency
+    and outcome, the first that applies of ``incomplete`` (a NULL column),
+    ``service_account``, ``repeated`` (a valid row that cleaning dropped),
+    ``not_done``, ``counted`` (in the turnover), ``base_currency`` and
+    ``no_rate``.  Repeated rows are the valid ones less those kept, subtracted
+    per day and currency, so no copies are ever gathered."""
+    n, amount = F.lit(1).cast("long"), F.col("amount").cast("decimal(20,0)")
+
+    def sums(rows: DataFrame, *by: Column | str, sign: int = 1) -> DataFrame:
+        return rows.groupBy(F.to_date("transaction_dt").alias("day"), "currency_code", *by).agg(
+            F.sum(n * sign).alias("source_rows"), F.sum(amount * sign).alias("amount_sum"))
+
+    first = F.when(~all_present(TRANSACTION_COLUMNS), "incomplete").when(F.col("account_number_from") <= 0, "service_account").otherwise("repeated")
+    kept = clean_transactions(raw)
+    rates = clean_rates(currencies).where(F.col("currency_code_with") == F.lit(base)).select(
+        F.to_date("date_update").alias("day"), "currency_code", F.lit(True).alias("rated")).distinct()
+    last = F.when(~F.col("done"), "not_done").when(F.col("rated"), "counted").when(F.col("currency_code") == F.lit(base), "base_currency").otherwise("no_rate")
+    parts = [sums(raw, first.alias("outcome")), sums(kept, F.lit("repeated").alias("outcome"), sign=-1),
+             sums(kept, (F.col("status") == "done").alias("done")).join(rates, ["day", "currency_code"], "left").withColumn("outcome", last)]
+    columns = ["day", "currency_code", "outcome", "source_rows", "amount_sum"]
+    rows = reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+    return rows.groupBy("day", "currency_code", "outcome").agg(F.sum("source_rows").alias("source_rows"), F.sum("amount_sum").alias("amount_sum")) \
+        .where(F.col("source_rows") > 0).select(
+            "day", F.col("currency_code").cast("smallint"), "outcome", "source_rows", F.coalesce("amount_sum", F.lit(0)).cast("decimal(38,0)").alias("amount_sum"))
+
+
 def daily_senders_approx(operations: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Done operations and an estimate of distinct senders per (day,
     currency), by HyperLogLog++ with relative standard deviation ``rsd``."""
@@ -237,6 +265,10 @@ def turnover_drivers_job(spark: SparkSession, tables_dir: str, base: int = BASE_
     return turnover_drivers(clean_transactions(_raw(spark, tables_dir, "transactions")), clean_rates(_raw(spark, tables_dir, "currencies")), base)
 
 
+def payments_reconciliation_job(spark: SparkSession, tables_dir: str, base: int = BASE_CURRENCY) -> DataFrame:
+    return payments_reconciliation(_raw(spark, tables_dir, "transactions"), _raw(spark, tables_dir, "currencies"), base)
+
+
 def daily_senders_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_senders_approx(clean_transactions(_raw(spark, tables_dir, "transactions")))
 
@@ -322,6 +354,23 @@ SELECT d AS date_update, c AS currency_from, CAST(a * r AS DECIMAL(38,3)) AS amo
 FROM x
 """
 
+PAYMENTS_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT *, operation_id IS NULL OR account_number_from IS NULL OR account_number_to IS NULL OR currency_code IS NULL OR country IS NULL
+         OR status IS NULL OR transaction_type IS NULL OR amount IS NULL OR transaction_dt IS NULL AS incomplete FROM transactions),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY operation_id, transaction_dt, incomplete OR account_number_from <= 0
+    ORDER BY account_number_from, account_number_to, currency_code, country, status, transaction_type, amount) AS rn FROM t),
+r AS (SELECT DISTINCT CAST(date_update AS DATE) AS day, currency_code FROM (""" + CLEAN_RATES_SQL + """) WHERE currency_code_with = 420)
+SELECT CAST(transaction_dt AS DATE) AS day, n.currency_code AS currency_code,
+  CASE WHEN incomplete THEN 'incomplete' WHEN account_number_from <= 0 THEN 'service_account' WHEN rn > 1 THEN 'repeated'
+       WHEN status <> 'done' THEN 'not_done' WHEN r.day IS NOT NULL THEN 'counted' WHEN n.currency_code = 420 THEN 'base_currency'
+       ELSE 'no_rate' END AS outcome,
+  count(*) AS source_rows, CAST(coalesce(sum(CAST(amount AS DECIMAL(20,0))), 0) AS DECIMAL(38,0)) AS amount_sum
+FROM n LEFT JOIN r ON r.day = CAST(transaction_dt AS DATE) AND r.currency_code = n.currency_code
+GROUP BY 1, 2, 3
+"""
+
 TRANSACTIONS_DUPLICATE_KEYS_SQL = """
 SELECT operation_id, transaction_dt, count(*) AS copies,
   count(DISTINCT (account_number_from, account_number_to, currency_code, country, status, transaction_type, amount))

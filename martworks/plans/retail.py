@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from martworks.functions.columns import day_id
+from martworks.functions.columns import day_id, week_start
 from martworks.operators.loading import conform, upsert
-from martworks.operators.relational import day_slice, latest_per_key
+from martworks.operators.relational import day_slice, latest_per_key, scalar
 from martworks.sources.sinks import read_days, replace_days, write_parquet
 from martworks.sources.tables import read_if_exists
 
@@ -100,6 +100,28 @@ def customer_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def retention_cohorts(sales: DataFrame) -> DataFrame:
+    """How many customers who first bought in the same week buy again in each
+    later week, up to the last week with sales, and what they bring in.
+
+    Rows are first summed per customer and week, so a customer's window and a
+    cohort's list hold one entry a week at most."""
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    bought = F.col("purchases") > 0
+    weekly = sales.groupBy("customer_id", week_start(day).alias("week")).agg(
+        F.count(F.when(F.col("status") == "shipped", F.lit(1))).alias("purchases"), F.sum("payment_amount").alias("revenue"))
+    first = F.min(F.when(bought, F.col("week"))).over(Window.partitionBy("customer_id"))
+    cohorts = weekly.withColumn("cohort_week", first).where(F.col("week") >= F.col("cohort_week")).groupBy("cohort_week", "week").agg(
+        F.count(F.when(bought, F.lit(1))).alias("buyers"), F.sum("revenue").alias("revenue")) \
+        .groupBy("cohort_week").agg(F.map_from_entries(F.collect_list(F.struct("week", F.struct("buyers", "revenue")))).alias("weeks"))
+    weeks = F.sequence(F.col("cohort_week"), scalar(sales, F.max(week_start(day))), F.expr("INTERVAL 7 DAYS"))
+    rows = cohorts.select("cohort_week", F.try_element_at("weeks", F.col("cohort_week"))["buyers"].alias("customers"), "weeks",
+                          F.posexplode(weeks).alias("weeks_since", "week")).withColumn("now", F.try_element_at("weeks", F.col("week")))
+    buyers = F.coalesce("now.buyers", F.lit(0))
+    return rows.select("cohort_week", "weeks_since", "customers", buyers.alias("buyers"), (buyers / F.col("customers")).alias("retention"),
+                       F.coalesce("now.revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
 def _upsert_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> None:
     """Upsert ``rows`` into the Parquet table at ``path``.  The merged rows
     are materialised before the old table is replaced."""
@@ -164,6 +186,10 @@ def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_retention(sales_fact(stage_order_log(_order_log(spark, tables_dir))))
 
 
+def retention_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention_cohorts(sales_fact(stage_order_log(_order_log(spark, tables_dir))))
+
+
 def retail_daily_load_job(spark: SparkSession, tables_dir: str, first=None, last=None) -> DataFrame:
     """Load the given days (all days of the log by default) into a new,
     empty warehouse folder."""
@@ -211,3 +237,15 @@ SELECT 'weekly' AS period_name, period_id, item_id,
   CAST(sum(revenue) FILTER (WHERE n > 1) AS DECIMAL(20,2)) AS returning_customers_revenue
 FROM c GROUP BY period_id, item_id
 """
+
+RETENTION_COHORTS_SQL = """
+WITH s AS (SELECT *, CAST(date_trunc('week', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')) AS DATE) AS week FROM (""" + SALES_FACT_SQL + """)),
+c AS (SELECT customer_id, min(week) AS cohort_week FROM s WHERE status = 'shipped' GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS customers FROM c GROUP BY 1),
+grid AS (SELECT *, CAST(unnest(generate_series(CAST(cohort_week AS TIMESTAMP), (SELECT CAST(max(week) AS TIMESTAMP) FROM s), INTERVAL 7 DAYS)) AS DATE) AS week FROM sizes),
+sums AS (SELECT cohort_week, week, count(DISTINCT customer_id) FILTER (WHERE status = 'shipped') AS buyers, sum(payment_amount) AS revenue
+         FROM s JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, customers, coalesce(buyers, 0) AS buyers,
+  coalesce(buyers, 0) / customers AS retention, CAST(coalesce(revenue, 0) AS DECIMAL(20,2)) AS revenue
+FROM grid LEFT JOIN sums USING (cohort_week, week)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import full_days_between, split_part, timestamp_literal
 from martworks.operators.loading import build_dimension, resolve_keys
+from martworks.operators.ranking import global_rank
 from martworks.session import checkpointed
 from martworks.sources.sinks import publish_views, write_many
 
@@ -139,6 +140,30 @@ def shipping_datamart(log: DataFrame, summary: DataFrame | None = None) -> DataF
     )
 
 
+def shipping_stage_times(log: DataFrame) -> DataFrame:
+    """How long received shipments stay in each state before receipt, for late
+    and punctual ones of each transfer type.
+
+    States follow each other by their first entry, ties in lifecycle order.
+    There are few groups and each may hold a large part of all stages, so the
+    90th percentile is the row with that rank in one whole-table order."""
+    entered = log.groupBy("shippingid").agg(*[F.min(F.when(F.col("state") == s, F.col("state_datetime"))).alias(s) for s in STATE_ORDER])
+    mart = shipping_datamart(log).select("shippingid", "transfer_type", "is_delay")
+    visits = F.array_sort(F.filter(F.array(*[
+        F.struct(F.unix_micros(s).alias("at"), F.lit(i).alias("rank"), F.lit(s).alias("state")) for i, s in enumerate(STATE_ORDER)]), lambda v: v["at"].isNotNull()))
+    stay = lambda v, i: F.struct(v["state"].alias("state"), (F.get(F.col("visits"), i + 1)["at"] - v["at"]).alias("micros"))
+    before = F.array_position(F.transform("visits", lambda v: v["state"]), "recieved").cast("int") - 1
+    group = ["transfer_type", "state", "is_delay"]
+    stages = entered.where(F.col("recieved").isNotNull()).withColumn("visits", visits).join(mart, "shippingid").select(
+        "shippingid", "transfer_type", "is_delay", F.inline(F.slice(F.transform("visits", stay), F.lit(1), before)))
+    ranked = global_rank(stages, [*group, "micros", "shippingid"])
+    groups = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("stages"), F.sum("micros").alias("total"), F.min("rank").alias("first"))
+    # The least rank with nine tenths of the group up to it, in whole numbers.
+    groups = groups.withColumn("rank", F.col("first") + F.expr("(9 * stages + 9) div 10") - 1)
+    return groups.join(ranked.select("rank", "micros"), "rank").select(
+        *group, "stages", (F.col("total") / F.col("stages") / 1e6).alias("mean_seconds"), (F.col("micros") / 1e6).alias("p90_seconds"))
+
+
 def publish_shipping(spark: SparkSession, log: DataFrame, root: str, view_name: str = "shipping_datamart") -> DataFrame:
     """Whole shipping job: write the three dimensions, the info and status
     tables and the mart under ``root``, and publish the mart as a view.
@@ -194,6 +219,10 @@ def shipping_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipping_status(_log(spark, tables_dir))
 
 
+def shipping_stage_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipping_stage_times(_log(spark, tables_dir))
+
+
 def country_dimension_increment_job(spark: SparkSession, tables_dir: str, cut: str = "2024-04-01 00:00:00") -> DataFrame:
     return country_dimension_increment(_log(spark, tables_dir), cut)
 
@@ -242,6 +271,21 @@ SELECT l.shippingid, l.vendorid,
 FROM latest l JOIN ends e USING (shippingid)
 """
 
+SHIPPING_STAGE_TIMES_SQL = """
+WITH mart AS (""" + SHIPPING_DATAMART_SQL + """),
+v AS (
+  SELECT shippingid, state, min(state_datetime) AS t,
+         list_position(['booked','fulfillment','queued','transition','pending','recieved','returned'], state) AS r
+  FROM shipping_log GROUP BY shippingid, state HAVING r IS NOT NULL),
+n AS (SELECT *, lead(t) OVER w AS next_t, row_number() OVER w AS k FROM v WINDOW w AS (PARTITION BY shippingid ORDER BY t, r)),
+s AS (
+  SELECT transfer_type, n.state AS state, is_delay, epoch_us(n.next_t) - epoch_us(n.t) AS us
+  FROM n JOIN n e ON e.shippingid = n.shippingid AND e.state = 'recieved' AND n.k < e.k JOIN mart m ON m.shippingid = n.shippingid)
+SELECT transfer_type, state, is_delay, count(*) AS stages, avg(us) / 1e6 AS mean_seconds,
+       list_sort(list(us))[CAST((9 * count(*) + 9) // 10 AS INTEGER)] / 1e6 AS p90_seconds
+FROM s GROUP BY 1, 2, 3
+"""
+
 SHIPPING_COUNTRY_RATES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY shipping_country_base_rate ASC NULLS FIRST, shipping_country ASC NULLS FIRST) AS INTEGER)
          AS shipping_country_id, shipping_country, shipping_country_base_rate

@@ -86,6 +86,36 @@ def user_home_city(stays: DataFrame, min_days: int = 28) -> DataFrame:
     return best.select("user_id", F.col("city_id").alias("home_city"), F.col("days").cast("int").alias("stay_days"))
 
 
+def user_city_history(events: DataFrame, cities: DataFrame, min_days: int = 28) -> DataFrame:
+    """Current and home city of each sender as known on any past day: one row
+    per period in which neither changes.
+
+    A day's last message sets the current city.  While stays are at least
+    ``min_days`` old, the one that began last sets the home city; afterwards it
+    remains.  So each day with messages needs its own rows only, and a window per
+    user holds one entry a day."""
+    visits = label_city(_messages(events).select(
+        _ev("message_from").alias("user_id"), "date", parse_timestamp(_ev("datetime")).alias("event_ts"),
+        _ev("message_id").alias("message_id"), "lat", "lon"), cities)
+    days = checkpointed(visits.groupBy("user_id", "date", "city_id").agg(F.max(F.struct("event_ts", "message_id", "lat", "lon")).alias("last")))
+    none = F.lit(None).cast("int")
+    current = latest_per_key(days, ["user_id", "date"], ["last", "city_id"], ["city_id"]).select("user_id", "date", F.col("city_id").alias("act_city"), none.alias("home_city"))
+    stays = consecutive_runs(days, ["user_id", "city_id"], "date").where(F.col("days") >= min_days)
+    long = stays.select("user_id", "city_id", "start_date", F.explode(F.sequence(F.date_add("start_date", min_days - 1), "end_date")).alias("date"))
+    home = latest_per_key(long, ["user_id", "date"], ["start_date", "city_id"], ["city_id"]).select("user_id", "date", none.alias("act_city"), F.col("city_id").alias("home_city"))
+    begin = _messages(events).groupBy(_ev("message_from").alias("user_id")).agg(F.min("date").alias("date")).select("*", none.alias("act_city"), none.alias("home_city"))
+
+    known = Window.partitionBy("user_id").orderBy("date")
+    places = ["act_city", "home_city"]
+    steps = current.unionByName(home).unionByName(begin).groupBy("user_id", "date").agg(*[F.max(c).alias(c) for c in places]) \
+        .withColumns({c: F.last(c, ignorenulls=True).over(known) for c in places})
+    same = F.lag("date").over(known).isNotNull()
+    for c in places:
+        same &= F.col(c).eqNullSafe(F.lag(c).over(known))
+    return steps.withColumn("same", same).where(~F.col("same")).select(
+        "user_id", F.col("date").alias("valid_from"), F.date_sub(F.lead("date").over(known), 1).alias("valid_to"), *places)
+
+
 def user_travel_summary(stays: DataFrame) -> DataFrame:
     """Number of stays and the cities in visiting order per user."""
     agg = stays.groupBy("user_id").agg(
@@ -313,6 +343,10 @@ def user_home_city_job(spark, tables_dir: str, min_days: int = 28) -> DataFrame:
     return user_home_city(user_stays(*_geo(spark, tables_dir)), min_days)
 
 
+def user_city_history_job(spark, tables_dir: str, min_days: int = 28) -> DataFrame:
+    return user_city_history(*_geo(spark, tables_dir), min_days)
+
+
 def user_travel_summary_job(spark, tables_dir: str) -> DataFrame:
     return user_travel_summary(user_stays(*_geo(spark, tables_dir)))
 
@@ -459,6 +493,29 @@ USER_STAYS_SQL = _GEO_BASE + "SELECT * FROM stays"
 
 USER_HOME_CITY_SQL = _GEO_BASE + "SELECT * FROM home"
 
+USER_CITY_HISTORY_SQL = _GEO_BASE + """,
+days_known AS (
+  SELECT user_id, CAST(unnest(generate_series(CAST(d0 AS TIMESTAMP), (SELECT CAST(max(date) AS TIMESTAMP) FROM geo_events), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM (SELECT event.message_from AS user_id, min(date) AS d0 FROM geo_events
+        WHERE event_type = 'message' AND event.message_from IS NOT NULL GROUP BY 1)),
+day_city AS (
+  SELECT message_from AS user_id, date AS d, city_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_from, date ORDER BY event_ts DESC NULLS LAST, message_id DESC NULLS LAST, lat DESC, lon DESC) AS rn
+    FROM msgs) WHERE rn = 1),
+day_home AS (
+  SELECT user_id, d, city_id AS home_city FROM (
+    SELECT k.user_id, k.d, s.city_id,
+      row_number() OVER (PARTITION BY k.user_id, k.d ORDER BY least(s.end_date, k.d) DESC, s.start_date DESC, s.city_id DESC) AS rn
+    FROM days_known k JOIN stays s ON s.user_id = k.user_id AND s.days >= 28 AND s.start_date + 27 <= k.d) WHERE rn = 1),
+known AS (
+  SELECT k.user_id, k.d, last_value(c.city_id IGNORE NULLS) OVER (PARTITION BY k.user_id ORDER BY k.d) AS act_city, h.home_city
+  FROM days_known k LEFT JOIN day_city c ON c.user_id = k.user_id AND c.d = k.d LEFT JOIN day_home h ON h.user_id = k.user_id AND h.d = k.d),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR act_city IS DISTINCT FROM lag(act_city) OVER w OR home_city IS DISTINCT FROM lag(home_city) OVER w AS changed
+  FROM known WINDOW w AS (PARTITION BY user_id ORDER BY d))
+SELECT user_id, d AS valid_from, lead(d) OVER (PARTITION BY user_id ORDER BY d) - 1 AS valid_to, act_city, home_city FROM changes WHERE changed
+"""
+
 USER_TRAVEL_SUMMARY_SQL = _GEO_BASE + """
 SELECT user_id, count(*) AS travel_count, list(city_id ORDER BY start_date, city_id) AS travel_array
 FROM stays GROUP BY user_id

@@ -17,11 +17,13 @@ CASES = [
     (shipping.shipping_transfers_job, shipping.SHIPPING_TRANSFERS_SQL),
     (shipping.shipping_info_job, shipping.SHIPPING_INFO_SQL),
     (shipping.shipping_status_job, shipping.SHIPPING_STATUS_SQL),
+    (shipping.shipping_stage_times_job, shipping.SHIPPING_STAGE_TIMES_SQL),
     (shipping.country_dimension_increment_job, shipping.COUNTRY_DIMENSION_INCREMENT_SQL),
     (retail.stage_order_log_job, retail.STAGE_ORDER_LOG_SQL),
     (retail.sales_fact_job, retail.SALES_FACT_SQL),
     (retail.retail_daily_load_job, retail.SALES_FACT_SQL),
     (retail.customer_retention_job, retail.CUSTOMER_RETENTION_SQL),
+    (retail.retention_cohorts_job, retail.RETENTION_COHORTS_SQL),
     (retail.retail_customer_dimension_job, retail.RETAIL_CUSTOMER_DIMENSION_SQL),
     (payments.payments_daily_load_job, payments.GLOBAL_METRICS_SQL),
     (payments.clean_transactions_job, payments.CLEAN_TRANSACTIONS_SQL),
@@ -29,6 +31,7 @@ CASES = [
     (payments.global_metrics_job, payments.GLOBAL_METRICS_SQL),
     (payments.transactions_day_extract_job, payments.TRANSACTIONS_DAY_EXTRACT_SQL),
     (payments.turnover_drivers_job, payments.TURNOVER_DRIVERS_SQL),
+    (payments.payments_reconciliation_job, payments.PAYMENTS_RECONCILIATION_SQL),
     (payments.transactions_duplicate_keys_job, payments.TRANSACTIONS_DUPLICATE_KEYS_SQL),
     (payments.transactions_null_rows_job, payments.TRANSACTIONS_NULL_ROWS_SQL),
     (courier_loads.courier_ledger_job, couriers.COURIER_LEDGER_SQL),
@@ -55,6 +58,7 @@ CASES = [
     (social.user_current_city_job, social.USER_CURRENT_CITY_SQL),
     (social.user_stays_job, social.USER_STAYS_SQL),
     (social.user_home_city_job, social.USER_HOME_CITY_SQL),
+    (social.user_city_history_job, social.USER_CITY_HISTORY_SQL),
     (social.user_travel_summary_job, social.USER_TRAVEL_SUMMARY_SQL),
     (social.city_travel_flows_job, social.CITY_TRAVEL_FLOWS_SQL),
     (social.city_file_load_job, social.CITY_FILE_LOAD_SQL),
@@ -75,6 +79,7 @@ CASES = [
     (order_stream.user_product_counters_job, order_stream.USER_PRODUCT_COUNTERS_SQL),
     (order_stream.user_category_counters_job, order_stream.USER_CATEGORY_COUNTERS_SQL),
     (order_stream.user_tags_job, order_stream.USER_TAGS_SQL),
+    (order_stream.dishes_ordered_together_job, order_stream.DISHES_ORDERED_TOGETHER_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
