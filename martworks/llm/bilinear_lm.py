@@ -8,7 +8,8 @@ all words and one unseen word per shared symbol add up to 1.  Every word seen
 ``SEEN`` times has a vector of its own for this, however many there are; the
 others count by their share.
 
-All training documents take part: their words are counted by Spark, and in
+All training documents take part: their words are counted by Spark, then every
+text is cut once more and written as word numbers, which all later steps read.  In
 each round every task trains its own copy of the model on its texts; the
 copies are averaged, weighted by their tokens.  The vectors of single words are
 then fitted from sums over all their places in the texts.
@@ -33,8 +34,10 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from martworks.llm.columns import few_rows, remainder
 from martworks.session import new_run_dir
@@ -77,6 +80,7 @@ class Vocabulary:
     distinct: int
     shared_tokens: np.ndarray
     shared_distinct: np.ndarray
+    head_symbols: np.ndarray  # of the words in ``counts``, in their order
 
     def shared_mass(self) -> np.ndarray:
         return self.shared_tokens + MORE * (self.shared_distinct + 1)
@@ -100,42 +104,56 @@ def count_words(docs: DataFrame, path: str) -> tuple[DataFrame, Vocabulary]:
     for symbol, n, distinct in totals:
         shared[:, symbol] = n, distinct
     n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    return words, Vocabulary(dict(head), own, n, distinct, *shared)
+    symbols = np.array([own[w] if w in own else shared_symbol(w) for w, _ in head] or [0], dtype=np.int64)
+    return words, Vocabulary(dict(head), own, n, distinct, *shared, symbols)
 
 
-class Texts:
-    """Words of some texts as numbers and symbols."""
+def cut_texts(docs: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
+    """Write and read the documents with their words in place of ``text``:
+    ``numbers`` has the place of each word in ``Vocabulary.counts`` or, for the
+    words listed in ``rare``, -1 less their symbol (32 bits each)."""
+    kept = [c for c in docs.columns if c != "text"]
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {w: i for i, w in enumerate(shared.value.counts)}
+        for batch in few_rows(batches):
+            split = [tokens(t) for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, split)])
+            words = list(chain.from_iterable(split))
+            numbers = np.fromiter(map(number.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+            places = np.flatnonzero(numbers < 0)
+            rare = [words[i] for i in places.tolist()]
+            numbers[places] = [-1 - shared_symbol(w) for w in rare]
+            raw = pa.Array.from_buffers(pa.binary(), len(split), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(numbers)])
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in kept} | {
+                "numbers": raw, "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(places, ends), pa.int32()), pa.array(rare, pa.string()))})
+
+    schema = StructType(docs.select(*kept).schema.fields).add("numbers", BinaryType()).add("rare", ArrayType(StringType()))
+    docs.select(*kept, "text").mapInArrow(cut, schema).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.end = vocabulary, vocabulary.symbols[END]
-        self.number = {w: i for i, w in enumerate(vocabulary.counts)}
-        self.symbol = np.array([*map(self._symbol, vocabulary.counts), 0], dtype=np.int64)
 
-    def _symbol(self, word: str) -> int:
-        own = self.vocabulary.symbols.get(word)
-        return shared_symbol(word) if own is None else own
+def read_numbers(column: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the texts in a column ``numbers``: how many words each has, the place
+    of each word in ``Vocabulary.counts`` (-1: not there), the symbols with two
+    ends before each text, and where each word stands in them."""
+    sizes = pc.binary_length(column).to_numpy().astype(np.int64) // 4
+    numbers = np.frombuffer(b"".join(column.to_pylist()), np.int32)
+    at = np.arange(len(numbers)) + np.repeat(np.arange(len(sizes)), sizes) + 2
+    symbols = np.full(len(numbers) + len(sizes) + 2, vocabulary.symbols.get(END, 0))
+    symbols[at] = np.where(numbers < 0, -1 - numbers, vocabulary.head_symbols[np.maximum(numbers, 0)])
+    return sizes, np.maximum(numbers, -1), symbols, at
 
-    def read(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All words, how many each text has, the place of each word in
-        ``Vocabulary.counts`` (-1: not there), the symbols with two ends
-        before each text, and where each word stands in them."""
-        split = [tokens(t) for t in texts]
-        sizes = np.array([len(x) for x in split], dtype=np.int64)
-        words = list(chain.from_iterable(split))
-        numbers = np.fromiter(map(self.number.get, words, repeat(-1)), dtype=np.int64, count=len(words))
-        found = self.symbol[numbers]
-        for i in np.flatnonzero(numbers < 0).tolist():
-            found[i] = self._symbol(words[i])
-        at = np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes) + 2
-        symbols = np.full(len(words) + len(sizes) + 2, self.end)
-        symbols[at] = found
-        return words, sizes, numbers, symbols, at
 
+def _cells(symbols: np.ndarray) -> np.ndarray:
+    """Where the row of each symbol lies in a flat matrix."""
+    return symbols[:, None] * SIZE + np.arange(SIZE)
 
-def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each symbol."""
-    cells = (symbols[:, None] * SIZE + np.arange(SIZE)).ravel()
-    return np.bincount(cells, weights=rows.ravel(), minlength=SYMBOLS * SIZE).reshape(SYMBOLS, SIZE).astype(np.float32)
+
+def _sums(cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each symbol, given its :func:`_cells`."""
+    return np.bincount(cells.ravel(), weights=rows.ravel(), minlength=SYMBOLS * SIZE).reshape(SYMBOLS, SIZE).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -189,19 +207,24 @@ class Bilinear:
         expected = np.log(samples * noise).astype(np.float32)
         for i, at in enumerate(range(2, len(symbols), batch)):
             true = symbols[at:at + batch]
-            before = [symbols[at - k:at - k + len(true)] for k in (1, 2)]
-            predicted = self._predicted(*before)
+            before, cells = [symbols[at - k:at - k + len(true)] for k in (1, 2)], _cells(symbols[at - 2:at + len(true)])
+            predicted, wanted = self._predicted(*before), self.output.take(true, axis=0)
             false = drawn[i]
-            good = np.einsum("ij,ij->i", predicted, self.output[true]) + self.bias[true] - expected[true]
-            bad = predicted @ self.output[false].T + self.bias[false] - expected[false]
+            good = np.einsum("ij,ij->i", predicted, wanted) + (self.bias - expected)[true]
+            bad = predicted @ self.output[false].T
+            bad += self.bias[false] - expected[false]
             up = 1 / (1 + np.exp(good.clip(-30, 30)))          # slope for the true symbols
-            down = -1 / (1 + np.exp(-bad.clip(-30, 30)))       # and for the noise
-            slope = up[:, None] * self.output[true] + down @ self.output[false]
-            output = _sums(true, up[:, None] * predicted)
+            np.exp(np.negative(bad.clip(-30, 30, out=bad), out=bad), out=bad)
+            bad += 1
+            down = np.divide(-1, bad, out=bad)                 # and for the noise
+            slope = down @ self.output[false]
+            wanted *= up[:, None]
+            slope += wanted
+            output = _sums(cells[2:], up[:, None] * predicted)
             np.add.at(output, false, down.T @ predicted)
             bias = np.bincount(true, weights=up, minlength=SYMBOLS)
             np.add.at(bias, false, down.sum(axis=0))
-            places = [_sums(b, slope) for b in before]
+            places = [_sums(cells[2 - k:2 - k + len(true)], slope) for k in (1, 2)]
             slopes = [sum(x @ p.T for x, p in zip(places, self.places)), np.stack([self.context.T @ x for x in places]),
                       output, bias.astype(np.float32)]
             for value, sum_of_squares, x in zip(self.parts(), past, slopes):
@@ -214,7 +237,9 @@ class Bilinear:
         return np.hstack([np.ones((SYMBOLS, 1)), self.context @ self.places[0]]).astype(np.float32)
 
     def _predicted(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return (self.context @ self.places[0])[last] + (self.context @ self.places[1])[before]
+        found = (self.context @ self.places[0]).take(last, axis=0)
+        found += (self.context @ self.places[1]).take(before, axis=0)
+        return found
 
     def log_probabilities(self, symbols: np.ndarray, wholes: np.ndarray | None = None) -> np.ndarray:
         """Natural logarithm of each symbol's probability after the two before
@@ -262,45 +287,59 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
 
 
+def _total(sums: DataFrame) -> list[np.ndarray]:
+    """Add up (n, total) of all tasks in steps, so that neither a task nor the
+    driver takes a row from every task; gives the sum of n and that of the totals."""
+    schema = "n long, total binary"
+    parts = sums.withColumn("task", F.spark_partition_id()).repartition("task").select("n", "total").mapInArrow(_add, schema) \
+        .repartition(8).mapInArrow(_add, schema).collect()
+    return [sum(r.n for r in parts), sum(np.frombuffer(r.total) for r in parts)] if parts else []
+
+
 def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follows: np.ndarray, path: str) -> WordVectors:
-    """Vectors of the words of (text), written to ``path``.  ``follows`` counts
-    each shared symbol after each symbol."""
+    """Vectors of the words of (numbers, rare), written to ``path``.  ``follows``
+    counts each shared symbol after each symbol."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((vocabulary, model.last_symbols(), follows))
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum of the vectors before each word of ``Vocabulary.counts`` with a shared symbol."""
         own, vectors, _ = shared.value
-        texts, sums = Texts(own), np.zeros((SIZE, len(own.counts)))
-        rows = lambda words, last, total: pa.RecordBatch.from_pydict({
-            "word": pa.array(words, pa.string()), "last": pa.array(last, pa.int32()), "total": pa.array(total, pa.binary())})
+        sums = np.zeros((SIZE, len(own.counts)))
         for batch in few_rows(batches):
-            words, _, numbers, symbols, at = texts.read(batch.column("text").to_pylist())
-            last, rare, head = symbols[at - 1], np.flatnonzero(numbers < 0), np.flatnonzero((numbers >= 0) & (symbols[at] >= OWN))
+            _, numbers, symbols, at = read_numbers(batch.column("numbers"), own)
+            several = np.flatnonzero((numbers >= 0) & (symbols[at] >= OWN))
+            places, last = numbers[several], symbols[at[several] - 1]
             for k in range(SIZE):
-                sums[k] += np.bincount(numbers[head], weights=vectors[:, k + 1][last[head]], minlength=sums.shape[1])
-            yield rows([words[i] for i in rare.tolist()], last[rare], [None] * len(rare))
+                sums[k] += np.bincount(places, weights=vectors[:, k + 1][last], minlength=sums.shape[1])
         names, seen = list(own.counts), np.flatnonzero(sums.any(axis=0))
         for at in range(0, len(seen), 10_000):
             part = seen[at:at + 10_000]
-            yield rows([names[i] for i in part.tolist()], [None] * len(part), [x.tobytes() for x in sums.T[part].astype(np.float32)])
+            yield pa.RecordBatch.from_pydict({"word": pa.array([names[i] for i in part.tolist()], pa.string())} | {f"v{k}": pa.array(sums[k][part]) for k in range(SIZE)})
+
+    def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each place of a rare word, with the symbol before it."""
+        for batch in few_rows(batches):
+            _, numbers, symbols, at = read_numbers(batch.column("numbers"), shared.value[0])
+            yield pa.RecordBatch.from_pydict({"word": batch.column("rare").flatten(), "last": pa.array(symbols[at[numbers < 0] - 1], pa.int32())})
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, vectors, after = shared.value
         mass = own.shared_mass()
         for batch in few_rows(batches):
-            words, last, totals = (batch.column(x) for x in ("word", "last", "total"))
-            words, sizes = words.to_pylist(), last.value_lengths().to_numpy()
-            n = np.array([own.counts.get(w, k) for w, k in zip(words, sizes.tolist())], dtype=np.int64)
+            words, places, totals = batch.column("word").to_pylist(), batch.column("places"), batch.column("total")
+            row, found = np.repeat(np.arange(len(words)), places.value_lengths().to_numpy()), places.flatten()
+            times = np.bincount(row * SYMBOLS + found.field("last").to_numpy(), weights=found.field("n").to_numpy(), minlength=len(words) * SYMBOLS).reshape(-1, SYMBOLS)
+            sums = times @ vectors[:, 1:]
+            sums[totals.is_valid().to_numpy(zero_copy_only=False)] += totals.flatten().to_numpy().reshape(-1, SIZE)
+            n = np.array([own.counts.get(w, k) for w, k in zip(words, times.sum(axis=1).tolist())], dtype=np.int64)
             often = np.flatnonzero(n >= SEEN)
-            place = np.concatenate([np.repeat(np.arange(len(n)), x) for x in (sizes, totals.value_lengths().to_numpy())])
-            rows = np.vstack([vectors[last.flatten().to_numpy()][:, 1:], np.frombuffer(b"".join(totals.flatten().to_pylist()), np.float32).reshape(-1, SIZE)])
-            sums = np.column_stack([np.bincount(place, weights=x, minlength=len(n)) for x in rows.T])[often]
             symbols = np.array([shared_symbol(words[i]) - OWN for i in often.tolist()], dtype=np.int64)
-            found: list[bytes | None] = [None] * len(n)
-            for i, x in zip(often.tolist(), fit_words(n[often], sums, after[symbols], vectors, (n[often] + MORE) / mass[symbols])):
-                found[i] = x.tobytes()
+            fitted: list[bytes | None] = [None] * len(n)
+            for i, x in zip(often.tolist(), fit_words(n[often], sums[often], after[symbols], vectors, (n[often] + MORE) / mass[symbols])):
+                fitted[i] = x.tobytes()
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "n": pa.array(n), "head": pa.array([w in own.counts for w in words], pa.bool_()),
-                                              "vector": pa.array(found, pa.binary())})
+                                              "vector": pa.array(fitted, pa.binary())})
 
     def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, vectors, _ = shared.value
@@ -314,12 +353,16 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follow
         if seen:
             yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
 
-    docs.select("text").mapInArrow(gather, "word string, last int, total binary").groupBy("word").agg(
-        F.collect_list("last").alias("last"), F.collect_list("total").alias("total")) \
-        .mapInArrow(fit, "word string, n long, head boolean, vector binary").write.parquet(path)
+    vectors = [f"v{k}" for k in range(SIZE)]
+    frequent = docs.select("numbers").mapInArrow(add_frequent, "word string, " + ", ".join(f"{v} double" for v in vectors)).groupBy("word").agg(
+        *[F.sum(v).alias(v) for v in vectors]).select("word", F.array().cast("array<struct<last: int, n: long>>").alias("places"), F.array(*vectors).alias("total"))
+    # Dealt by word, so that counting its places and listing the counts (one for each symbol at most) takes one shuffle.
+    rare = docs.select("numbers", "rare").mapInArrow(find_rare, "word string, last int").repartition("word").groupBy("word", "last").agg(
+        F.count(F.lit(1)).alias("n")).groupBy("word").agg(F.collect_list(F.struct("last", "n")).alias("places"), F.lit(None).cast("array<double>").alias("total"))
+    frequent.unionByName(rare).mapInArrow(fit, "word string, n long, head boolean, vector binary").write.parquet(path)
     fitted = spark.read.parquet(path).where(F.col("vector").isNotNull())
-    sums = fitted.select("word", "n", "vector").mapInArrow(wholes, "n long, total binary").repartition(8).mapInArrow(_add, "n long, total binary").collect()
-    whole = 1 + sum((np.frombuffer(r.total).reshape(SHARED, SYMBOLS) for r in sums), np.zeros((SHARED, SYMBOLS)))
+    sums = _total(fitted.select("word", "n", "vector").mapInArrow(wholes, "n long, total binary"))
+    whole = 1 + (sums[1].reshape(SHARED, SYMBOLS) if sums else np.zeros((SHARED, SYMBOLS)))
 
     number, mass = {w: i for i, w in enumerate(vocabulary.counts)}, vocabulary.shared_mass()
     head = np.zeros((len(number) + 1, SIZE + 1), dtype=np.float32)  # the last stands for words that are joined later
@@ -331,8 +374,8 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follow
     return WordVectors(path, head, np.log(np.maximum(whole, (MORE / mass)[:, None])))
 
 
-def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Bilinear:
-    """Train on all of (text), one pass per round.  Sums of squared slopes go on
+def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Bilinear:
+    """Train on all of (numbers, rare), one pass per round.  Sums of squared slopes go on
     from round to round, so that later steps stay short."""
     frequency = np.full(SYMBOLS, MORE)
     for word, symbol in vocabulary.symbols.items():
@@ -348,9 +391,9 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
 
         def fit(batches: Iterator[pa.RecordBatch], rate: float = 0.1 / (1 + number)) -> Iterator[pa.RecordBatch]:
             own, past = (Bilinear.unpack(x) for x in start.value)
-            seen, texts, pairs = 0, Texts(shared.value), np.zeros(SHARED * SYMBOLS)
+            seen, pairs = 0, np.zeros(SHARED * SYMBOLS)
             for batch in few_rows(batches):
-                symbols = texts.read(batch.column("text").to_pylist())[3]
+                symbols = read_numbers(batch.column("numbers"), shared.value)[2]
                 own.train(symbols, frequency, seen, past.parts(), rate)
                 seen += len(symbols)
                 at = np.flatnonzero(symbols >= OWN)
@@ -359,38 +402,36 @@ def train_model(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, round
                 total = np.concatenate([own.pack().astype(float) * seen, past.pack().astype(float) * seen, pairs])
                 yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
 
-        schema = "n long, total binary"
-        sums = docs.select("text").mapInArrow(fit, schema).repartition(8).mapInArrow(_add, schema).collect()
-        if sums:
-            total = sum(np.frombuffer(r.total) for r in sums)
-            model, squares = (Bilinear.unpack(x) for x in np.split(total[:-follows.size] / sum(r.n for r in sums), 2))
+        if sums := _total(docs.select("numbers").mapInArrow(fit, "n long, total binary")):
+            seen, total = sums
+            model, squares = (Bilinear.unpack(x) for x in np.split(total[:-follows.size] / seen, 2))
             follows = total[-follows.size:].reshape(follows.shape)
     model.words = train_words(docs, vocabulary, model, follows, f"{new_run_dir(spark, 'word-vectors')}/words")
     return model
 
 
-def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model: Bilinear, path: str) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) of each document.
+def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, path: str) -> DataFrame:
+    """(doc_id, n_tokens, n_known, base_score, score) of each of (doc_id, numbers, rare).
     ``path`` is a new folder for what is known before the join with rare words."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, lm = shared.value
-        texts, wholes = Texts(own), np.full(SYMBOLS * SYMBOLS, np.nan, dtype=np.float32)
+        wholes = np.full(SYMBOLS * SYMBOLS, np.nan, dtype=np.float32)
         base = np.log10(np.array([*own.counts.values(), 0]) + MORE) - np.log10(own.tokens + MORE * (own.distinct + 1))
         base[-1], vectors = 0.0, lm.last_symbols()  # the last stands for words that are joined later
         for batch in few_rows(batches):
-            words, sizes, numbers, symbols, at = texts.read(batch.column("text").to_pylist())
+            sizes, numbers, symbols, at = read_numbers(batch.column("numbers"), own)
             chances, last = lm.log_probabilities(symbols, wholes)[at - 2].astype(float), symbols[at - 1]
             several = np.flatnonzero(symbols[at] >= OWN)
             chances[several] += np.einsum("ij,ij->i", lm.words.head[numbers[several]], vectors[last[several]]) \
                 - lm.words.wholes[symbols[at[several]] - OWN, last[several]]
             starts, rare = np.cumsum(sizes) - sizes, np.flatnonzero(numbers < 0)
-            places = pa.StructArray.from_arrays([pa.array([words[i] for i in rare.tolist()], pa.string()), pa.array(last[rare], pa.int32())], ["word", "last"])
+            places = pa.StructArray.from_arrays([batch.column("rare").flatten(), pa.array(last[rare], pa.int32())], ["word", "last"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes),
-                "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [*starts, len(words)]), pa.int32()), places),
+                "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [*starts, len(numbers)]), pa.int32()), places),
                 "base_score": pa.array(np.add.reduceat(base[numbers], starts)), "score": pa.array(np.add.reduceat(chances, starts) / np.log(10))})
 
     def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -402,7 +443,7 @@ def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model
             score[own] = np.einsum("ij,ij->i", rows, vectors[batch.column("last").to_numpy()[own]]) / np.log(10)
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "n": batch.column("n"), "base": batch.column("base"), "score": pa.array(score)})
 
-    docs.select("doc_id", "text").mapInArrow(
+    docs.select("doc_id", "numbers", "rare").mapInArrow(
         score, "doc_id long, n_tokens long, rare array<struct<word: string, last: int>>, base_score double, score double") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
@@ -423,9 +464,10 @@ def text_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document, learned without the held-out tenth."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 10) == 0
-    folder, training = new_run_dir(spark, "language-model"), docs.where(~held_out)
-    words, vocabulary = count_words(training, f"{folder}/words")
-    model = train_model(training, words, vocabulary)
-    scored = score_texts(docs, words, vocabulary, model, f"{folder}/scores")
+    folder = new_run_dir(spark, "language-model")
+    _, vocabulary = count_words(docs.where(~held_out), f"{folder}/words")
+    texts = cut_texts(docs, vocabulary, f"{folder}/texts")
+    model = train_model(texts.where(~held_out), vocabulary)
+    scored = score_texts(texts, vocabulary, model, f"{folder}/scores")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -14,8 +14,9 @@ def test_base_scores_equal_brute_force(spark, scratch, monkeypatch):
     docs = spark.createDataFrame(list(enumerate([*texts, None, "", " \t", "new ONE"])), "doc_id long, text string")
     training = docs.where("doc_id < 50")
     counts, vocabulary = lm.count_words(training, scratch + "/words")
-    model = lm.train_model(training, counts, vocabulary)
-    rows = lm.score_texts(docs, counts, vocabulary, model, scratch + "/scores").collect()
+    texts_cut = lm.cut_texts(docs, vocabulary, scratch + "/texts")
+    model = lm.train_model(texts_cut.where("doc_id < 50"), vocabulary)
+    rows = lm.score_texts(texts_cut, vocabulary, model, scratch + "/scores").collect()
     known = Counter(w for t in texts[:50] for w in lm.tokens(t))
     total, distinct = sum(known.values()), len(known)
     assert len(rows) == 64
@@ -50,8 +51,9 @@ def test_words_of_one_symbol_are_told_apart_by_the_word_before(spark, scratch, m
     training = docs.where("doc_id < 20")
     counts, vocabulary = lm.count_words(training, scratch + "/words")
     assert set(vocabulary.symbols) == {lm.END, "one", "two"} and lm.shared_symbol("red") == lm.shared_symbol("bed")
-    model = lm.train_model(training, counts, vocabulary)
-    score = {r.doc_id: r.score for r in lm.score_texts(docs, counts, vocabulary, model, scratch + "/scores").collect()}
+    cut = lm.cut_texts(docs, vocabulary, scratch + "/texts")
+    model = lm.train_model(cut.where("doc_id < 20"), vocabulary)
+    score = {r.doc_id: r.score for r in lm.score_texts(cut, vocabulary, model, scratch + "/scores").collect()}
     assert score[20] > score[21] + 0.5 and score[23] > score[22] + 0.5
 
     chances = np.zeros((lm.SHARED, lm.SYMBOLS))
@@ -65,6 +67,7 @@ def test_training_goes_on_after_the_first_pass(spark, scratch):
     texts = ["a b c d e f g h " * 40] * 40
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     counts, vocabulary = lm.count_words(docs, scratch + "/words")
-    symbols = lm.Texts(vocabulary).read(texts[:1])[3]
-    once, now = (lm.train_model(docs, counts, vocabulary, **x).log_probabilities(symbols).mean() for x in ({"rounds": 1}, {}))
+    cut = lm.cut_texts(docs, vocabulary, scratch + "/texts")
+    symbols = np.array([vocabulary.symbols[w] for w in [lm.END, lm.END, *lm.tokens(texts[0])]])
+    once, now = (lm.train_model(cut, vocabulary, **x).log_probabilities(symbols).mean() for x in ({"rounds": 1}, {}))
     assert now > once + 0.05
