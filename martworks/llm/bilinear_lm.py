@@ -28,7 +28,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, repeat
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -159,7 +161,7 @@ def _sums(cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class WordVectors:
     """Biases and vectors of words with a shared symbol.  ``path`` has (word, n,
-    head, vector) of all of them, ``head`` the vectors by place in
+    head, vector) of those seen ``SEEN`` times, ``head`` the vectors by place in
     ``Vocabulary.counts``, and ``wholes`` the logarithm of the normaliser of
     each shared symbol after each symbol."""
 
@@ -296,6 +298,12 @@ def _total(sums: DataFrame) -> list[np.ndarray]:
     return [sum(r.n for r in parts), sum(np.frombuffer(r.total) for r in parts)] if parts else []
 
 
+def _last_table(spark: SparkSession, vectors: np.ndarray) -> DataFrame:
+    """(last, w0, w1, ...) with a row for each symbol, small enough to be sent to all tasks."""
+    names = ", ".join(f"w{k} double" for k in range(vectors.shape[1]))
+    return F.broadcast(spark.createDataFrame([(i, *row) for i, row in enumerate(vectors.tolist())], f"last int, {names}"))
+
+
 def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follows: np.ndarray, path: str) -> WordVectors:
     """Vectors of the words of (numbers, rare), written to ``path``.  ``follows``
     counts each shared symbol after each symbol."""
@@ -315,7 +323,7 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follow
         names, seen = list(own.counts), np.flatnonzero(sums.any(axis=0))
         for at in range(0, len(seen), 10_000):
             part = seen[at:at + 10_000]
-            yield pa.RecordBatch.from_pydict({"word": pa.array([names[i] for i in part.tolist()], pa.string())} | {f"v{k}": pa.array(sums[k][part]) for k in range(SIZE)})
+            yield pa.RecordBatch.from_pydict({"word": pa.array([names[i] for i in part.tolist()], pa.string())} | {f"w{k + 1}": pa.array(sums[k][part]) for k in range(SIZE)})
 
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each place of a rare word, with the symbol before it."""
@@ -327,40 +335,38 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follow
         own, vectors, after = shared.value
         mass = own.shared_mass()
         for batch in few_rows(batches):
-            words, places, totals = batch.column("word").to_pylist(), batch.column("places"), batch.column("total")
-            row, found = np.repeat(np.arange(len(words)), places.value_lengths().to_numpy()), places.flatten()
-            times = np.bincount(row * SYMBOLS + found.field("last").to_numpy(), weights=found.field("n").to_numpy(), minlength=len(words) * SYMBOLS).reshape(-1, SYMBOLS)
-            sums = times @ vectors[:, 1:]
-            sums[totals.is_valid().to_numpy(zero_copy_only=False)] += totals.flatten().to_numpy().reshape(-1, SIZE)
-            n = np.array([own.counts.get(w, k) for w, k in zip(words, times.sum(axis=1).tolist())], dtype=np.int64)
+            words = batch.column("word").to_pylist()
+            sums = np.column_stack([batch.column(f"w{k}").to_numpy() for k in range(1, SIZE + 1)])
+            n = np.array([own.counts.get(w, k) for w, k in zip(words, batch.column("n").to_pylist())], dtype=np.int64)
             often = np.flatnonzero(n >= SEEN)
             symbols = np.array([shared_symbol(words[i]) - OWN for i in often.tolist()], dtype=np.int64)
-            fitted: list[bytes | None] = [None] * len(n)
-            for i, x in zip(often.tolist(), fit_words(n[often], sums[often], after[symbols], vectors, (n[often] + MORE) / mass[symbols])):
-                fitted[i] = x.tobytes()
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "n": pa.array(n), "head": pa.array([w in own.counts for w in words], pa.bool_()),
-                                              "vector": pa.array(fitted, pa.binary())})
+            words = [words[i] for i in often.tolist()]
+            found = fit_words(n[often], sums[often], after[symbols], vectors, (n[often] + MORE) / mass[symbols])
+            yield pa.RecordBatch.from_pydict({
+                "word": pa.array(words, pa.string()), "n": pa.array(n[often]), "head": pa.array([w in own.counts for w in words], pa.bool_()),
+                "vector": pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * (SIZE + 1), pa.int32()), pa.array(found.ravel(), pa.float32()))})
 
     def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, vectors, _ = shared.value
         mass, total, seen = own.shared_mass(), np.zeros((SHARED, SYMBOLS)), 0
         for batch in few_rows(batches):
             symbols = np.array([shared_symbol(w) - OWN for w in batch.column("word").to_pylist()], dtype=np.int64)
-            found = np.frombuffer(b"".join(batch.column("vector").to_pylist()), np.float32).reshape(-1, SIZE + 1)
+            found = batch.column("vector").flatten().to_numpy().reshape(-1, SIZE + 1)
             more = np.exp((found @ vectors.T).astype(float)) - ((batch.column("n").to_numpy() + MORE) / mass[symbols])[:, None]
             np.add.at(total, symbols, more)
             seen += len(symbols)
         if seen:
             yield pa.RecordBatch.from_pydict({"n": pa.array([seen]), "total": pa.array([total.tobytes()])})
 
-    vectors = [f"v{k}" for k in range(SIZE)]
-    frequent = docs.select("numbers").mapInArrow(add_frequent, "word string, " + ", ".join(f"{v} double" for v in vectors)).groupBy("word").agg(
-        *[F.sum(v).alias(v) for v in vectors]).select("word", F.array().cast("array<struct<last: int, n: long>>").alias("places"), F.array(*vectors).alias("total"))
-    # Dealt by word, so that counting its places and listing the counts (one for each symbol at most) takes one shuffle.
-    rare = docs.select("numbers", "rare").mapInArrow(find_rare, "word string, last int").repartition("word").groupBy("word", "last").agg(
-        F.count(F.lit(1)).alias("n")).groupBy("word").agg(F.collect_list(F.struct("last", "n")).alias("places"), F.lit(None).cast("array<double>").alias("total"))
-    frequent.unionByName(rare).mapInArrow(fit, "word string, n long, head boolean, vector binary").write.parquet(path)
-    fitted = spark.read.parquet(path).where(F.col("vector").isNotNull())
+    columns = [f"w{k}" for k in range(1, SIZE + 1)]
+    total = [F.sum(c).alias(c) for c in columns]
+    frequent = docs.select("numbers").mapInArrow(add_frequent, "word string, " + ", ".join(f"{c} double" for c in columns)).groupBy("word").agg(
+        F.lit(0).cast("long").alias("n"), *total)
+    # Dealt by word before the vectors are joined, so that only words and symbols are shuffled.
+    rare = docs.select("numbers", "rare").mapInArrow(find_rare, "word string, last int").repartition("word").join(
+        _last_table(spark, model.last_symbols()), "last").groupBy("word").agg(F.count(F.lit(1)).alias("n"), *total).where(F.col("n") >= SEEN)
+    frequent.unionByName(rare).mapInArrow(fit, "word string, n long, head boolean, vector array<float>").write.parquet(path)
+    fitted = spark.read.parquet(path)
     sums = _total(fitted.select("word", "n", "vector").mapInArrow(wholes, "n long, total binary"))
     whole = 1 + (sums[1].reshape(SHARED, SYMBOLS) if sums else np.zeros((SHARED, SYMBOLS)))
 
@@ -370,7 +376,7 @@ def train_words(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, follow
         if word not in vocabulary.symbols:
             head[i, 0] = np.log((vocabulary.counts[word] + MORE) / mass[shared_symbol(word) - OWN])
     for r in fitted.where("head").select("word", "vector").collect():
-        head[number[r.word]] = np.frombuffer(r.vector, np.float32)
+        head[number[r.word]] = r.vector
     return WordVectors(path, head, np.log(np.maximum(whole, (MORE / mass)[:, None])))
 
 
@@ -410,7 +416,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Bil
     return model
 
 
-def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, path: str) -> DataFrame:
+def score_texts(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, model: Bilinear, path: str) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of each of (doc_id, numbers, rare).
     ``path`` is a new folder for what is known before the join with rare words."""
     spark = docs.sparkSession
@@ -434,26 +440,19 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, model: Bilinear, path:
                 "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [*starts, len(numbers)]), pa.int32()), places),
                 "base_score": pa.array(np.add.reduceat(base[numbers], starts)), "score": pa.array(np.add.reduceat(chances, starts) / np.log(10))})
 
-    def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = shared.value[1].last_symbols()
-        for batch in batches:
-            score, found = batch.column("score").to_numpy().copy(), batch.column("vector")
-            own = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
-            rows = np.frombuffer(b"".join(found.drop_null().to_pylist()), np.float32).reshape(-1, SIZE + 1)
-            score[own] = np.einsum("ij,ij->i", rows, vectors[batch.column("last").to_numpy()[own]]) / np.log(10)
-            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "n": batch.column("n"), "base": batch.column("base"), "score": pa.array(score)})
-
     docs.select("doc_id", "numbers", "rare").mapInArrow(
         score, "doc_id long, n_tokens long, rare array<struct<word: string, last: int>>, base_score double, score double") \
         .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     scored = spark.read.parquet(path)
     masses = F.array(*[F.lit(float(x)) for x in vocabulary.shared_mass()])
     n = F.coalesce("n", F.lit(0)) + MORE
-    rare = scored.select("row", F.inline("rare")).join(spark.read.parquet(model.words.path).where(~F.col("head")), "word", "left").select(
-        "row", "last", "n", "vector", F.log10(n / (vocabulary.tokens + MORE * (vocabulary.distinct + 1))).alias("base"),
-        F.log10(n / F.get(masses, _shared_symbol(F.col("word")).cast("int"))).alias("score")) \
-        .mapInArrow(add_vectors, "row long, n long, base double, score double").groupBy("row").agg(
-            F.count("n").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
+    fitted = spark.read.parquet(model.words.path).where(~F.col("head")).select("word", "vector")
+    product = reduce(add, [F.get("vector", F.lit(k)) * F.col(f"w{k}") for k in range(SIZE + 1)])
+    share = F.log10(n / F.get(masses, _shared_symbol(F.col("word")).cast("int")))
+    rare = scored.select("row", F.inline("rare")).join(words, "word", "left").join(fitted, "word", "left") \
+        .join(_last_table(spark, model.last_symbols()), "last").groupBy("row").agg(
+            F.count("n").alias("rare_known"), F.sum(F.log10(n / (vocabulary.tokens + MORE * (vocabulary.distinct + 1)))).alias("rare_base"),
+            F.sum(F.coalesce(product / float(np.log(10)), share)).alias("rare_score"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.withColumn("head_known", F.col("n_tokens") - F.size("rare")).drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", plus("head_known", "rare_known").alias("n_known"), plus("base_score", "rare_base").alias("base_score"),
@@ -465,9 +464,9 @@ def text_scores_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 10) == 0
     folder = new_run_dir(spark, "language-model")
-    _, vocabulary = count_words(docs.where(~held_out), f"{folder}/words")
+    words, vocabulary = count_words(docs.where(~held_out), f"{folder}/words")
     texts = cut_texts(docs, vocabulary, f"{folder}/texts")
     model = train_model(texts.where(~held_out), vocabulary)
-    scored = score_texts(texts, vocabulary, model, f"{folder}/scores")
+    scored = score_texts(texts, words, vocabulary, model, f"{folder}/scores")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -16,7 +16,7 @@ def test_base_scores_equal_brute_force(spark, scratch, monkeypatch):
     counts, vocabulary = lm.count_words(training, scratch + "/words")
     texts_cut = lm.cut_texts(docs, vocabulary, scratch + "/texts")
     model = lm.train_model(texts_cut.where("doc_id < 50"), vocabulary)
-    rows = lm.score_texts(texts_cut, vocabulary, model, scratch + "/scores").collect()
+    rows = lm.score_texts(texts_cut, counts, vocabulary, model, scratch + "/scores").collect()
     known = Counter(w for t in texts[:50] for w in lm.tokens(t))
     total, distinct = sum(known.values()), len(known)
     assert len(rows) == 64
@@ -53,12 +53,12 @@ def test_words_of_one_symbol_are_told_apart_by_the_word_before(spark, scratch, m
     assert set(vocabulary.symbols) == {lm.END, "one", "two"} and lm.shared_symbol("red") == lm.shared_symbol("bed")
     cut = lm.cut_texts(docs, vocabulary, scratch + "/texts")
     model = lm.train_model(cut.where("doc_id < 20"), vocabulary)
-    score = {r.doc_id: r.score for r in lm.score_texts(cut, vocabulary, model, scratch + "/scores").collect()}
+    score = {r.doc_id: r.score for r in lm.score_texts(cut, counts, vocabulary, model, scratch + "/scores").collect()}
     assert score[20] > score[21] + 0.5 and score[23] > score[22] + 0.5
 
     chances = np.zeros((lm.SHARED, lm.SYMBOLS))
     for r in spark.read.parquet(model.words.path).collect():
-        chances[lm.shared_symbol(r.word) - lm.OWN] += np.exp(model.last_symbols() @ np.frombuffer(r.vector, np.float32))
+        chances[lm.shared_symbol(r.word) - lm.OWN] += np.exp(model.last_symbols() @ np.array(r.vector))
     chances += (lm.MORE / vocabulary.shared_mass())[:, None]  # an unseen word
     assert np.allclose(chances / np.exp(model.words.wholes), 1, atol=1e-4)
 
