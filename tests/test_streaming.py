@@ -91,6 +91,23 @@ def test_order_counters_are_exact_across_replays_changes_and_restart(spark, scra
     assert sorted(r.order_key for r in spark.read.parquet(f"{wh}/topic_cdm_events").collect()) == [1, 2, 3]
 
 
+def test_notifications_are_stored_by_restaurant_and_client_and_published_from_there(spark, scratch):
+    t0 = dt.datetime(2024, 4, 1, 12, 0, tzinfo=UTC)
+    sent = [(0, i, t0, _campaign(f"r{i % 2}", f"c{i}", int(t0.timestamp()))) for i in range(12)]
+    subs = spark.createDataFrame([(f"client{i * 7 % 50}", f"r{i % 2}") for i in range(200)], "client_id string, restaurant_id string")
+    topic, out, feedback, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "feedback", "ckpt"))
+    _land(spark, sent, promos.MESSAGE_SCHEMA, topic)
+    _run(promos.run_promo_notifications(stream_read(spark, "parquet", {}, promos.MESSAGE_SCHEMA, topic), subs, feedback,
+                                        {"format": "text", "path": out}, ckpt, now=1000, trigger={"availableNow": True}))
+    stored = promos.read_feedback(spark, feedback)
+    assert stored.count() == 6 * subs.distinct().count()
+    rows = [(r.restaurant_id, r.client_id) for r in stored.collect()]
+    parts = max(stored.rdd.getNumPartitions(), len(stored.inputFiles()))
+    assert sum(a != b for a, b in zip(rows, rows[1:])) < len(set(rows)) + parts
+    published = {(v["adv_campaign_id"], v["client_id"]) for v in map(json.loads, (r.value for r in spark.read.text(out).collect()))}
+    assert published == {(r.adv_campaign_id, r.client_id) for r in stored.collect()}
+
+
 def test_batch_partitioned_sink_reads_newest_per_key(spark, scratch):
     from martworks.streaming.operators import write_batch
 
