@@ -7,8 +7,9 @@ strengths, at the share of poor documents among the labelled ones, becomes
 the threshold, and strengths are mapped to scores from 0 to 1 so that the
 threshold lies at ``CUT``.
 
-The statistics are computed by DataFrame functions within each row; only a
-bounded sample of labelled rows goes to the driver.
+All labelled documents take part.  The statistics are computed by DataFrame
+functions within each row, pairs are formed by a join, and each step of the fit
+adds up its sums over the pairs in the tasks, so only these sums reach the driver.
 
 Results in odd cases: a null text counts as an empty one and gets a score
 too; labels that are null are left out, repeated ones count again; without
@@ -19,19 +20,25 @@ and ``score`` replaces a column of that name; an empty table gives an empty one.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.llm.columns import let, remainder, words_of
+from martworks.operators.ranking import global_rank
+from martworks.session import checkpointed
 from martworks.sources.tables import read_table
 
 #: Score at the threshold: documents below it are rejected.
 CUT = 0.3
 #: Length of :func:`text_statistics`.
 STATISTICS = 12
+#: Documents of the rarer kind that each one of the commoner kind is compared with.
+PARTNERS = 4
 
 
 def text_statistics(text: Column) -> Column:
@@ -62,6 +69,12 @@ def text_statistics(text: Column) -> Column:
                     let(words_of(full), by_words), let(F.split(full, "\n"), by_lines))
 
 
+def strength(statistics: Column, weights: Sequence[float]) -> Column:
+    """Weighted sum of the statistics."""
+    products = F.zip_with(statistics, F.array(*map(F.lit, weights)), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
 @dataclass(frozen=True)
 class Ranker:
     """Weights of the statistics, and the strength at the threshold."""
@@ -71,38 +84,61 @@ class Ranker:
 
     def score(self, statistics: Column) -> Column:
         """0 to 1; ``CUT`` at the threshold."""
-        products = F.zip_with(statistics, F.array(*map(F.lit, self.weights)), lambda x, w: x * w)
-        strength = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(F.lit(self.threshold - math.log(CUT / (1 - CUT))) - strength))
-
-
-def fit_pairs(statistics: np.ndarray, good: np.ndarray, pairs: int = 200_000, ridge: float = 1e-3, steps: int = 30) -> Ranker:
-    """Fit the weights to random pairs of a good and a poor document, by Newton's method."""
-    if not len(good) or good.all() or not good.any():
-        return Ranker((0.0,) * statistics.shape[1], math.log(CUT / (1 - CUT)))
-    scale = statistics.std(axis=0) + 1e-9
-    x, rng = statistics / scale, np.random.default_rng(0)
-    difference = x[rng.choice(np.flatnonzero(good), pairs)] - x[rng.choice(np.flatnonzero(~good), pairs)]
-    w = np.zeros(x.shape[1])
+        return 1 / (1 + F.exp(F.lit(self.threshold - math.log(CUT / (1 - CUT))) - strength(statistics, self.weights)))
+
+
+def _pairs(known: DataFrame, poor: int, good: int) -> DataFrame:
+    """Differences ``d`` of the statistics of a good and a poor document.
+
+    ``known`` holds poor documents numbered from 1 and after them the good
+    ones.  Each document of the commoner kind meets ``PARTNERS`` of the other
+    kind, who take turns, so every document is in a pair."""
+    few = min(poor, good)
+    common = F.col("good") == F.lit(good > poor)
+    number = F.col("number") - 1 - F.when(F.col("good"), F.lit(poor)).otherwise(F.lit(0))
+    many = known.where(common).select("x", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(PARTNERS - 1)), lambda k: (number * PARTNERS + k) % few)).alias("turn"))
+    others = known.where(~common).select(number.alias("turn"), F.col("x").alias("y"))
+    first, second = ("x", "y") if good > poor else ("y", "x")
+    return many.join(others, "turn").select(F.zip_with(first, second, lambda a, b: a - b).alias("d"))
+
+
+def _slope_and_bend(pairs: DataFrame, scale: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivatives of the pairs' mean log-likelihood."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, slope, bend = 0, np.zeros(len(w)), np.zeros((len(w), len(w)))
+        for batch in batches:
+            d = batch.column("d").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(w)) / scale
+            lost = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))  # the chance given to the poor document
+            count, slope, bend = count + len(d), slope + d.T @ lost, bend + (d * (lost * (1 - lost))[:, None]).T @ d
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([[float(count), *slope, *bend.ravel()]], pa.list_(pa.float64()))})
+
+    sums = np.sum([r.sums for r in pairs.mapInArrow(add_up, "sums array<double>").collect()], axis=0)
+    return sums[1:len(w) + 1] / sums[0], sums[len(w) + 1:].reshape(len(w), len(w)) / sums[0]
+
+
+def train_ranker(docs: DataFrame, labels: DataFrame, label: str = "quality", ridge: float = 1e-3, steps: int = 30) -> Ranker:
+    """Learn from all labelled documents, by Newton's method."""
+    marked = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", (F.col(label) == 1).alias("good"))
+    # Statistics are far smaller than texts, so they are what the join moves.
+    known = checkpointed(docs.select("doc_id", text_statistics(F.col("text")).alias("x")).join(marked, "doc_id"))
+    x = [F.get("x", F.lit(i)) for i in range(STATISTICS)]
+    found = known.agg(F.count_if("good"), F.count_if(~F.col("good")), *map(F.stddev_pop, x)).first()
+    good, poor = found[:2]
+    if not good or not poor:
+        return Ranker((0.0,) * STATISTICS, math.log(CUT / (1 - CUT)))
+    known = global_rank(known, ["good", F.xxhash64("doc_id"), "doc_id", "x"], "number")
+    pairs, scale, w = checkpointed(_pairs(known, poor, good)), np.array(found[2:]) + 1e-9, np.zeros(STATISTICS)
     for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))  # the chance given to the poor document
-        slope = difference.T @ lost / pairs - ridge * w
-        bend = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + ridge * np.eye(len(w))
-        w += np.linalg.solve(bend, slope)
-    strength = np.sort(x @ w)
-    poor = int((~good).sum())
-    return Ranker(tuple((w / scale).tolist()), float(strength[poor - 1:poor + 1].mean()))
-
-
-def train_ranker(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 20_000) -> Ranker:
-    """Learn from labelled documents; at most ``sample`` labelled ids are
-    used, those with the least hash."""
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "good", text_statistics(F.col("text")).alias("x")).orderBy(F.xxhash64("doc_id"), "x", "good").limit(2 * sample).toPandas())
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(len(rows), STATISTICS)
-    return fit_pairs(x, rows["good"].to_numpy() == 1)
+        slope, bend = _slope_and_bend(pairs, scale, w)
+        step = np.linalg.solve(bend + ridge * np.eye(len(w)), slope - ridge * w)
+        w += step
+        if np.abs(step).max() < 1e-9:
+            break
+    weights = (w / scale).tolist()
+    # The strengths between which the share of poor documents ends.
+    strengths = global_rank(known.select(strength(F.col("x"), weights).alias("strength"), "number"), ["strength", "number"])
+    return Ranker(tuple(weights), strengths.where(F.col("rank").isin(poor, poor + 1)).agg(F.avg("strength")).first()[0])
 
 
 def score_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:

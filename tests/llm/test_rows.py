@@ -28,6 +28,21 @@ def test_ranker_tells_made_up_junk_from_prose(spark):
     assert all((r.score >= 0.3) == (r.doc_id % 2 == 1) for r in score_documents(docs, ranker).collect())
 
 
+def test_every_labelled_document_is_in_a_pair_and_sets_the_threshold(spark):
+    from martworks.llm.pairwise_ranker import PARTNERS, STATISTICS, _pairs
+
+    for poor, good in ((3, 50), (50, 3), (7, 7)):
+        # The first statistic tells which document it is.
+        known = spark.range(1, poor + good + 1).selectExpr("id number", f"id > {poor} good", f"array_repeat(double(if(id > {poor}, id * 1000, id)), {STATISTICS}) x")
+        met = [r.d[0] for r in _pairs(known, poor, good).collect()]
+        assert len(met) == PARTNERS * max(poor, good)
+        assert {-d % 1000 for d in met} == set(range(1, poor + 1)) and {(d + 999) // 1000 for d in met} == set(range(poor + 1, poor + good + 1))
+    # More labels than any fixed number: a third of them are poor, and a third of the documents is rejected.
+    docs = spark.range(45_000).selectExpr("id doc_id", "repeat('word ', int(id % 3000) + 1) text")
+    ranker = train_ranker(docs, docs.selectExpr("doc_id", "int(doc_id % 3000 >= 1000) quality"))
+    assert score_documents(docs, ranker).where("score < 0.3").count() == 15_000
+
+
 def test_shards_are_even_and_gapless(spark):
     for n in (1, 2, 5, 1000):
         assert sorted(permute(np.arange(n), n)) == list(range(n))
