@@ -91,6 +91,24 @@ def test_order_counters_are_exact_across_replays_changes_and_restart(spark, scra
     assert sorted(r.order_key for r in spark.read.parquet(f"{wh}/topic_cdm_events").collect()) == [1, 2, 3]
 
 
+def test_order_versions_are_found_by_a_join_and_again_on_a_retry(spark, scratch):
+    from martworks.streaming.state_tables import StateTable
+
+    t = dt.datetime(2024, 4, 1, 10, 0, tzinfo=UTC)
+    batch = lambda *rows: spark.createDataFrame([(i, t + dt.timedelta(minutes=m), p) for i, m, p in rows],
+                                                "object_id long, sent_dttm timestamp, payload string")
+    known = StateTable(os.path.join(scratch, "known"), ["object_id"])
+    changes = lambda rows, n: sorted((r.object_id, r.payload, r.sign) for r in order_stream.order_versions(rows, known, n).collect())
+    first = batch((1, 0, "a"), (1, 1, "b"), (2, 1, "c"))
+    assert changes(first, 0) == [(1, "b", 1), (2, "c", 1)]
+    known.store(batch((1, 1, "b"), (2, 1, "c")), 0)
+    second = batch((1, 1, "b"), (2, 0, "z"), (2, 2, "d"), (3, 0, "e"))
+    for _ in range(2):  # the second time as a retry, after its rows were stored
+        assert changes(second, 1) == [(2, "c", -1), (2, "d", 1), (3, "e", 1)]
+        known.store(batch((2, 2, "d"), (3, 0, "e")), 1)
+    assert "Pandas" not in order_stream.order_versions(second, known, 2)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_notifications_are_stored_by_restaurant_and_client_and_published_from_there(spark, scratch):
     t0 = dt.datetime(2024, 4, 1, 12, 0, tzinfo=UTC)
     sent = [(0, i, t0, _campaign(f"r{i % 2}", f"c{i}", int(t0.timestamp()))) for i in range(12)]
