@@ -4,7 +4,8 @@ The service returns objects in ascending id order for ``offset``/``limit``
 requests.  Partition ``i`` of ``n`` (per entity) reads pages i, i+n, i+2n, ...
 until a page comes back empty, so the pages are fetched by executors in
 parallel and the driver never sees the objects.  Each output row is one
-page: (entity, page number, JSON array text).
+page: (entity, page number, JSON array text).  Pages are handed to Spark one by
+one, so a process holds one page however many there are.
 
 The fetch function is named by ``fetcher`` (``"package.module:function"``),
 imported on the executors, and called as ``fetch(entity, offset, limit,
@@ -16,10 +17,12 @@ from __future__ import annotations
 import importlib
 import json
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "entity string, page int, object_value string"
+_PAGE = pa.schema([("entity", pa.string()), ("page", pa.int32()), ("object_value", pa.string())])
 
 
 def _resolve(path: str):
@@ -50,7 +53,8 @@ class _PagedReader(DataSourceReader):
             objects = fetch(partition.entity, page * self.page_size, self.page_size, self.options)
             if not objects:
                 return
-            yield (partition.entity, page, json.dumps(objects, ensure_ascii=False))
+            text = json.dumps(objects, ensure_ascii=False)
+            yield pa.RecordBatch.from_pydict({"entity": [partition.entity], "page": [page], "object_value": [text]}, schema=_PAGE)
             page += partition.stride
 
 
