@@ -1,8 +1,8 @@
 """Fast encoding of texts with a tokenizer of the ``tokenizers`` library.
 
-Byte-level tokenizers never join a token across a space that a visible
-character follows, so texts are cut there, each different piece is encoded
-once, and the ids are joined again.  The result is that of encoding the whole text.
+Byte-level tokenizers never join a token across a space or line break that a
+visible character follows, so texts are cut before it, each different piece is
+encoded once, and the ids are joined again.  The result is that of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
@@ -19,14 +20,12 @@ import numpy as np
 
 from martworks.llm.columns import give_back
 
-_CUT = re.compile(r" (?=\S)")
-_BLANKS = re.compile(r" (?!\S)")
+_CUT = re.compile(r" (?=\S)|(?=\n\S)")
+_BLANKS = re.compile(r"[ \n](?!\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_MARKS = r"!#$%&*+,./:;=?@^|~-"
-#: Words, each with perhaps a few marks, on lines of their own.  Every byte-level
-#: tokenizer takes words, runs of marks and single line breaks apart.
-_LINES = re.compile(f"\n?[{_LETTERS}]+[{_MARKS}]*(?:\n[{_LETTERS}]+[{_MARKS}]*)*")
-_WORD_AND_MARKS = re.compile(f"(\n?[{_LETTERS}]+)([{_MARKS}]*)")
+#: Every byte-level tokenizer takes a run of these apart from a word before it.
+_MARKS = "!#$%&*+,./:;=?@^|~-"
+_WORD = re.compile(f"\n?[{_LETTERS}]+")
 #: Pieces that a task remembers: those used since the last turn, and as many older ones.
 _REMEMBERED = 250_000
 #: Pieces that the process keeps between tasks, some 10 MB.
@@ -54,26 +53,28 @@ class _Marks(dict):
 
 class _Pieces(dict):
     """Ids of pieces that follow a space, as bytes; encoded when first asked for.
-    Words go straight to the tokenizer's model, once each, whatever marks and
-    line breaks surround them; everything else goes through all of the
-    tokenizer.  A key that starts with a line break stands for itself, without a space."""
+    Words go straight to the tokenizer's model, once each, whatever marks follow
+    them; everything else goes through all of the tokenizer.  A piece that starts
+    with a line break stands for itself, without a space."""
 
     def __init__(self, tokenizer):
         super().__init__()
         from tokenizers.pre_tokenizers import ByteLevel
 
-        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS} ]", c)]
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.letters = str.maketrans({c: as_bytes(c)[0][0] for c in letters})
-        self.space = " ".translate(self.letters)
+        signs = ["\ufffe"] * 256  # the model's sign for each byte of a letter
+        for c in filter(re.compile(f"[{_LETTERS} ]").match, map(chr, range(256))):
+            for byte, sign in zip(c.encode(), as_bytes(c)[0][0]):
+                signs[byte] = sign
+        self.tokenizer, self.model, self.signs = tokenizer, tokenizer.model, "".join(signs)
+        self.space = signs[ord(" ")]
         self.marks, self.older = _Marks(self._whole), {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
-        return self._ids(word.translate(self.letters))
+        return self._ids(charmap_decode(word.encode(), "strict", self.signs)[0])
 
     def _ids(self, word: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
@@ -93,16 +94,14 @@ class _Pieces(dict):
         if found is None:
             if piece.isascii() and piece.isalpha():  # most of them
                 found = self._ids(self.space + piece)
-            elif not _LINES.fullmatch(piece):
-                found = self._whole(" " + piece)
-            elif piece.isalpha():
-                found = self._word(" " + piece)
+            elif not _WORD.fullmatch(word := piece.rstrip(_MARKS)):
+                found = self._whole(piece if piece.startswith("\n") else " " + piece)
+            elif len(word) < len(piece):
+                found = self[word] + self.marks[piece[len(word):]]
+            elif piece.startswith("\n"):
+                found = self.marks["\n"] + self._word(piece[1:])
             else:
-                parts = _WORD_AND_MARKS.findall(piece)
-                if parts == [(piece, "")]:
-                    found = self.marks["\n"] + self._word(piece[1:])
-                else:
-                    found = b"".join([self[word] + self.marks[marks] for word, marks in parts])
+                found = self._word(" " + piece)
         self[piece] = found
         return found
 
@@ -125,7 +124,7 @@ class Encoder:
         last, get, out = array("I", [end]).tobytes(), self.pieces.__getitem__, []
         for text in texts:
             text = text or ""
-            first, *rest = _CUT.split(text) if _BLANKS.search(text) else text.split(" ")
+            first, *rest = _CUT.split(text) if _BLANKS.search(text) else text.replace("\n", " \n").split(" ")
             start = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
             out.append(np.frombuffer(b"".join([start, *map(get, rest), last]), dtype="<u4"))
         return out

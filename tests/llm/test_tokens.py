@@ -24,6 +24,13 @@ def test_pieces_encode_like_whole_texts(plain):
     assert [x.tolist() for x in Encoder(tokenizer_json()).encode(TEXTS, 7)] == [plain[t] + [7] for t in TEXTS]
 
 
+def test_lines_and_marks_are_encoded_like_whole_texts(plain):
+    own = Encoder(tokenizer_json())
+    texts = ["one two.\nThree, four", "\nA", "a\n", "a \nb", "a\t\nb\n c", "a,\n,b É\nÉé, é***", "1.\n2\r\n3", "a\x1c\nb\n\x1cc", "a\n\n\nb"]
+    assert [x.tolist() for x in own.encode(texts, 7)] == [own.tokenizer.encode(t, add_special_tokens=False).ids + [7] for t in texts]
+    assert "two.\nThree," not in own.pieces and "two" in own.pieces  # words are remembered without their lines
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(0)
     for size in (1, 2, 50, 5000):
