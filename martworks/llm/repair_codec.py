@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from martworks.llm.columns import few_rows
 from martworks.llm.token_ids import encoding, tokenizer_json
-from martworks.session import new_run_dir
+from martworks.session import new_run_dir, short_batches
 from martworks.sources.tables import read_table
 
 SHARD_IDS = 2_000_000
@@ -35,13 +35,22 @@ _FORMAT = ("shard long, first_symbol long, doc_ids array<long>, doc_lengths arra
            "expansions binary")
 
 
-def _count(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that occur ``least`` times or more, in order, and how often."""
-    ordered = np.sort(pairs)
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else ordered
+def _count(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of neighbours that occur ``least`` times or more, in order, and how
+    often.  Only symbols that are as frequent can be in one; these are numbered
+    anew, so that a pair mostly fits into 32 bits, which sort faster."""
+    often = np.bincount(symbols) >= least
+    names = np.flatnonzero(often)
+    number = np.cumsum(often) - 1
+    number = number.astype(np.uint32 if len(names) <= 1 << 16 else np.uint64)
+    bits = number.dtype.itemsize * 4
+    both = often[symbols]
+    numbers = number[symbols]
+    ordered = np.sort((numbers[:-1] << bits | numbers[1:])[both[:-1] & both[1:]])
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, dtype=np.int64)
     counts = np.diff(np.append(starts, len(ordered)))
-    often = counts >= least
-    return ordered[starts[often]], counts[often]
+    found = ordered[starts[counts >= least]]
+    return names[found >> bits] << 32 | names[found & ((1 << bits) - 1)], counts[counts >= least]
 
 
 def _choose(pairs: np.ndarray, counts: np.ndarray, at_once: int) -> np.ndarray:
@@ -72,16 +81,18 @@ def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_
     to date.  The rounds end when one saves less than a hundredth of the symbols."""
     symbols, rules = ids.astype(np.int64), [np.zeros((0, 2), dtype=np.int64)]
     for _ in range(rounds):
-        pairs = _choose(*_count(symbols[:-1] << 32 | symbols[1:], least), at_once)
+        pairs = _choose(*_count(symbols, least), at_once)
         if not len(pairs):
             break
-        left, right = np.zeros(first, dtype=bool), np.zeros(first, dtype=bool)
-        left[pairs >> 32], right[pairs & 0xFFFFFFFF] = True, True
-        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
-        code = symbols[at] << 32 | symbols[at + 1]
-        rule = np.minimum(np.searchsorted(pairs, code), len(pairs) - 1)
-        same = pairs[rule] == code
-        at, rule = at[same], rule[same]
+        # A table of rules by the numbers of both sides; symbols on neither side have number 0.
+        (lefts, row), (rights, column) = (np.unique(x, return_inverse=True) for x in (pairs >> 32, pairs & 0xFFFFFFFF))
+        left, right = np.zeros(first, dtype=np.int64), np.zeros(first, dtype=np.int64)
+        left[lefts], right[rights] = np.arange(1, len(lefts) + 1) * (len(rights) + 1), np.arange(1, len(rights) + 1)
+        rules_at = np.full((len(lefts) + 1) * (len(rights) + 1), -1, dtype=np.int32)
+        rules_at[(row + 1) * (len(rights) + 1) + column + 1] = np.arange(len(pairs))
+        rule = rules_at[left[symbols[:-1]] + right[symbols[1:]]]
+        at = np.flatnonzero(rule >= 0)
+        rule = rule[at]
         # In a run of one symbol every second pair is replaced.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         second = (np.arange(len(at)) - run) % 2 == 0
@@ -154,8 +165,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                 yield shard(number, own.size, names, ids)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(parts, "doc_id")
-     .sortWithinPartitions("doc_id", "text").mapInArrow(shards, _FORMAT).write.parquet(path))
+    with short_batches(spark):
+        (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(parts, "doc_id")
+         .sortWithinPartitions("doc_id", "text").mapInArrow(shards, _FORMAT).write.parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,14 @@ def test_grammar_round_trip_and_random_access():
     assert len(symbols) < size / 2
 
 
+def test_pairs_are_counted_among_more_symbols_than_16_bits_hold():
+    ids = np.concatenate([np.arange(70_000), np.arange(70_000)])
+    symbols, rules = repair_codec.compress(ids, 70_000, least=2, at_once=100)
+    lengths = repair_codec.expansion_lengths(rules, 70_000)
+    assert len(rules) and len(symbols) == len(ids) - 2 * len(rules)
+    assert (repair_codec.decode(symbols, rules, lengths, 70_000) == ids).all()
+
+
 def _rows(spark):
     rows = [(None if i == 3 else i // 2, t, 1) for i, t in enumerate(TEXTS * 2)]
     return spark.createDataFrame(rows, "doc_id long, text string, shard int")
