@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from martworks.llm.columns import few_rows, give_back
 from martworks.llm.token_ids import encoding, tokenizer_json
-from martworks.session import new_run_dir
+from martworks.session import new_run_dir, short_batches
 from martworks.sources.tables import read_table
 
 SEQUENCE = 2048
@@ -77,7 +77,8 @@ def encode_documents(docs: DataFrame, path: str, tokenizer: str | None = None, e
                     **{name: pa.array(vectors[:, i].astype(float)) for i, name in enumerate(names)}})
 
     schema = "doc_id long, ids binary, " + ", ".join(f"{name} double" for name in names)
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
+    with short_batches(docs.sparkSession):
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -3,10 +3,13 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martworks.llm import curve_packing, repair_codec
 from martworks.llm.token_ids import Encoder, tokenizer_json
+from martworks.session import short_batches
 
 TEXTS = [None, "", " ", "a", "a  b \n c\t d  ", "\n\n x\n  y", "It's 12 o'clock!! don't", "é ü  z  w", "ab " * 3000,
          " lead", "trail ", "\x1c x \x1c y", "<|endoftext|> a", "x" * 5000]
@@ -31,6 +34,18 @@ def test_lines_and_marks_are_encoded_like_whole_texts(plain):
     assert "two.\nThree," not in own.pieces and "two" in own.pieces  # words are remembered without their lines
 
 
+def test_encoding_hands_few_texts_at_once_to_python(spark, plain, scratch, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before, write = spark.conf.get(name), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **b: (seen.append(int(spark.conf.get(name))), write(*a, **b))[1])
+    curve_packing.encode_documents(_rows(spark), scratch + "/few-ids")
+    repair_codec.write_token_files(_rows(spark), scratch + "/few-files")
+    assert len(seen) == 2 and max(seen) <= 500 and spark.conf.get(name) == before
+    with short_batches(spark, 3):
+        sizes = spark.range(10, numPartitions=1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long").collect()
+    assert max(r.n for r in sizes) <= 3
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(0)
     for size in (1, 2, 50, 5000):
