@@ -16,7 +16,7 @@ are packed again; an empty table gives an empty one; other columns are dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -82,18 +82,25 @@ def encode_documents(docs: DataFrame, path: str, tokenizer: str | None = None, e
     return docs.sparkSession.read.parquet(path)
 
 
-def _curve_key(encoded: DataFrame) -> Column:
-    """Hilbert key of each vector; the cells span three deviations around the mean of all documents."""
+def _curve_places(encoded: DataFrame) -> Callable[[np.ndarray], Column]:
+    """For cuts of the curve, each document's ``place`` on it and the ``part`` between the
+    cuts; the curve's cells span three deviations around the mean vector of all documents."""
     names = [f"v{i}" for i in range(DIMENSIONS)]
     found = encoded.agg(*[f(n) for n in names for f in (F.avg, F.stddev_pop)]).first()
     mean, spread = (np.array([x or 0.0 for x in found[i::2]]) for i in (0, 1))
+    # Documents with one key follow each other by hash, so a group of copies can be cut too.
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+
+    def between(cuts: np.ndarray) -> Column:
+        @F.pandas_udf("place long, part int")
+        def found_at(order: pd.Series, *vectors: pd.Series) -> pd.DataFrame:
+            z = (np.stack(vectors, axis=1) - mean) / (spread + 1e-12)
+            place = (hilbert_key(np.clip((z + 3) / 6 * (1 << BITS), 0, (1 << BITS) - 1)) << 32) + order.to_numpy()
+            return pd.DataFrame({"place": place, "part": np.searchsorted(cuts, place, side="right")})
 
-    @F.pandas_udf("long")
-    def key(*vectors: pd.Series) -> pd.Series:
-        z = (np.stack(vectors, axis=1) - mean) / (spread + 1e-12)
-        return pd.Series(hilbert_key(np.clip((z + 3) / 6 * (1 << BITS), 0, (1 << BITS) - 1)))
+        return found_at(order, *names)
 
-    return key(*names)
+    return between
 
 
 def _even_cuts(placed: DataFrame, parts: int) -> np.ndarray:
@@ -158,16 +165,10 @@ def pack_documents(encoded: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
         give_back()
 
     parts = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Documents with one key follow each other by hash, so a group of copies can be cut too.
-    place = _curve_key(encoded) * F.lit(1 << 32) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
-    placed = encoded.select("doc_id", "ids", place.alias("place"))
-    cuts = _even_cuts(placed, parts)
-
-    @F.pandas_udf("int")
-    def part(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, place.to_numpy(), side="right"))
-
-    return (placed.repartitionById(parts, part("place")).sortWithinPartitions("place", "doc_id", "ids").drop("place").mapInArrow(
+    between = _curve_places(encoded)
+    cuts = _even_cuts(encoded.select("ids", between(np.zeros(0, dtype=np.int64))["place"].alias("place")), parts)
+    placed = encoded.select("doc_id", "ids", between(cuts).alias("at"))
+    return (placed.repartitionById(parts, F.col("at.part")).sortWithinPartitions("at.place", "doc_id", "ids").drop("at").mapInArrow(
         pack, "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"))
 
 

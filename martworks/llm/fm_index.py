@@ -30,7 +30,6 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,10 +194,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text", item_text: str = "text",
-                  item_id: str = "item_id", block_bytes: int = 16 << 20) -> DataFrame:
+                  item_id: str = "item_id", block_bytes: int = 16 << 20, cut_text: str | None = None) -> DataFrame:
     """Add ``n_words``, ``spans`` (the words [first, last) that lie in benchmark
     phrases, merged) and ``items`` (ids of the items found, sorted as text).
-    ``block_bytes`` bounds the benchmark text that is sent out at once."""
+    ``block_bytes`` bounds the benchmark text that is sent out at once.  A column
+    ``cut_text``, if named, gets the texts without their spans, null where there are none."""
     spark = docs.sparkSession
     items = items.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("string").alias("i"), F.col(item_text).alias("t"))
     size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
@@ -206,25 +206,30 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, text_col:
     docs = docs.drop("n_words", "spans", "items")
     schema = StructType(docs.schema.fields + StructType.fromDDL(SPANS).fields)
     for block in range(blocks):
+        cut = cut_text if block == blocks - 1 else None  # once all spans are known
+        if cut:
+            schema = StructType(schema.fields + StructType.fromDDL(f"`{cut}` string").fields)
         rows = [(str(r.i), r.t) for r in items.where(F.pmod(F.xxhash64("t"), F.lit(blocks)) == block).collect()]
         phrases = spark.sparkContext.broadcast(Phrases(rows, window))
 
-        def search(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], phrases=phrases, cut=cut) -> Iterator[pa.RecordBatch]:
             for batch in few_rows(batches, 2000):
-                counts, found = phrases.value.find(batch.column(text_col).to_pylist())
+                texts = batch.column(text_col).to_pylist()
+                counts, found = phrases.value.find(texts)
                 spans, ids = [[] for _ in counts], [[] for _ in counts]
                 if "spans" in batch.schema.names:  # of earlier blocks
                     spans = [[(x["first"], x["last"]) for x in y] for y in batch.column("spans").to_pylist()]
                     ids = batch.column("items").to_pylist()
                 for doc, (new_spans, new_ids) in found.items():
                     spans[doc], ids[doc] = _merged(spans[doc] + new_spans), sorted({*ids[doc], *new_ids})
+                new = [pa.array([without_spans(t, x) if x else None for t, x in zip(texts, spans)], pa.string())] if cut else []
                 spans = [[{"first": a, "last": b} for a, b in x] for x in spans]
                 own = [pa.array(counts, pa.int64()),
                        pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
-                       pa.array(ids, pa.list_(pa.string()))]
+                       pa.array(ids, pa.list_(pa.string())), *new]
                 kept = [i for i, name in enumerate(batch.schema.names) if name not in ("n_words", "spans", "items")]
                 yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *own],
-                                                 [*(batch.schema.names[i] for i in kept), "n_words", "spans", "items"])
+                                                 [*(batch.schema.names[i] for i in kept), "n_words", "spans", "items", *([cut] if cut else [])])
 
         docs = docs.mapInArrow(search, schema)
     return docs
@@ -254,15 +259,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pipeline stage: benchmark passages are cut out of the texts.  Documents
     left without a word by that go; all others keep their columns."""
     row, columns = F.col("row"), docs.columns
-
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, [(x["first"], x["last"]) for x in s]) if len(s) else None for t, s in zip(text, spans)], dtype=object)
-
     others = F.struct(*[docs[c] for c in columns if c != "text"], F.lit(0).alias("_none"))  # each text is sent to Python once
-    found = find_passages(docs.select("text", others.alias("row")), read_table(spark, root, "benchmark"))
+    found = find_passages(docs.select("text", others.alias("row")), read_table(spark, root, "benchmark"), cut_text="new_text")
     hit = F.size("spans") > 0
-    new = found.withColumn("new_text", cut("text", "spans")).where(~hit | F.col("new_text").rlike("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]"))
+    new = found.where(~hit | F.col("new_text").rlike("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]"))
     value = {"text": F.when(hit, F.col("new_text")).otherwise(F.col("text")),
              "n_chars": F.when(hit, F.length("new_text")).otherwise(row["n_chars"] if "n_chars" in columns else 0).cast("long")}
     return new.select(*[(value[c] if c in value else row[c]).alias(c) for c in columns])

@@ -62,3 +62,15 @@ def test_cutting_keeps_clean_and_null_texts(spark, scratch):
     found = cut_passages(spark, docs, scratch)
     assert found.columns == docs.columns
     assert {r.doc_id: r.text and r.text.split() for r in found.collect()} == {1: ["clean", "text"], 2: None, 3: ["before", "after"]}
+
+
+def test_texts_are_cut_where_they_are_searched(spark, scratch):
+    items = [(i, f"a{i} b{i} c{i}") for i in range(6)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x a0 b0 c0 y a5 b5 c5 z"), (2, "x y"), (3, None)], "doc_id long, text string")
+    for block_bytes in (1 << 24, 10):  # one pass over the texts, and several
+        found = find_passages(docs, bench, window=3, block_bytes=block_bytes, cut_text="rest")
+        assert {r.doc_id: r.rest and r.rest.split() for r in found.collect()} == {1: ["x", "y", "z"], 2: None, 3: None}
+    bench.write.parquet(scratch + "/benchmark.parquet")
+    plan = cut_passages(spark, docs, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan  # one Python process for each task

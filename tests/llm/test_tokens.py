@@ -102,6 +102,12 @@ def test_packing_keeps_every_id_once(spark, plain, scratch):
         assert at <= 64 and at & at - 1 == 0
 
 
+def test_places_and_ranges_are_found_in_one_python_step(spark, plain, scratch):
+    packed = curve_packing.pack_documents(curve_packing.encode_documents(_rows(spark), scratch + "/ids-of-ranges"))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     cells = np.array(list(product(range(8), repeat=3)))
     key = curve_packing.hilbert_key(cells, bits=3)
