@@ -38,19 +38,22 @@ _FORMAT = ("shard long, first_symbol long, doc_ids array<long>, doc_lengths arra
 def _count(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of neighbours that occur ``least`` times or more, in order, and how
     often.  Only symbols that are as frequent can be in one; these are numbered
-    anew, so that a pair mostly fits into 32 bits, which sort faster."""
+    anew, so that a pair mostly fits into 32 bits, which sort faster.  All others
+    share the number 0."""
     often = np.bincount(symbols) >= least
-    names = np.flatnonzero(often)
-    number = np.cumsum(often) - 1
-    number = number.astype(np.uint32 if len(names) <= 1 << 16 else np.uint64)
+    names = np.append(0, np.flatnonzero(often))
+    number = np.where(often, np.cumsum(often), 0).astype(np.uint32 if len(names) <= 1 << 16 else np.uint64)
     bits = number.dtype.itemsize * 4
-    both = often[symbols]
     numbers = number[symbols]
-    ordered = np.sort((numbers[:-1] << bits | numbers[1:])[both[:-1] & both[1:]])
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, dtype=np.int64)
-    counts = np.diff(np.append(starts, len(ordered)))
-    found = ordered[starts[counts >= least]]
-    return names[found >> bits] << 32 | names[found & ((1 << bits) - 1)], counts[counts >= least]
+    ordered = numbers[:-1] << bits
+    ordered |= numbers[1:]
+    ordered.sort()
+    ends = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], len(ordered) > 0))
+    counts = np.diff(ends, prepend=-1)
+    found = ordered[ends]
+    left, right = found >> bits, found & ((1 << bits) - 1)
+    kept = (counts >= least) & (left > 0) & (right > 0)
+    return names[left[kept]] << 32 | names[right[kept]], counts[kept]
 
 
 def _choose(pairs: np.ndarray, counts: np.ndarray, at_once: int) -> np.ndarray:
@@ -88,15 +91,15 @@ def compress(ids: np.ndarray, first: int, least: int = 16, rounds: int = 12, at_
         (lefts, row), (rights, column) = (np.unique(x, return_inverse=True) for x in (pairs >> 32, pairs & 0xFFFFFFFF))
         left, right = np.zeros(first, dtype=np.int64), np.zeros(first, dtype=np.int64)
         left[lefts], right[rights] = np.arange(1, len(lefts) + 1) * (len(rights) + 1), np.arange(1, len(rights) + 1)
-        rules_at = np.full((len(lefts) + 1) * (len(rights) + 1), -1, dtype=np.int32)
+        rules_at = np.full((len(lefts) + 1) * (len(rights) + 1), -1, dtype=np.int16 if len(pairs) < 1 << 15 else np.int32)
         rules_at[(row + 1) * (len(rights) + 1) + column + 1] = np.arange(len(pairs))
         rule = rules_at[left[symbols[:-1]] + right[symbols[1:]]]
         at = np.flatnonzero(rule >= 0)
-        rule = rule[at]
-        # In a run of one symbol every second pair is replaced.
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        second = (np.arange(len(at)) - run) % 2 == 0
-        at, rule = at[second], rule[second]
+        rule = rule[at].astype(np.int64)
+        if len(same := np.flatnonzero((pairs >> 32 == pairs & 0xFFFFFFFF)[rule])):  # in a run of one symbol every second pair is replaced
+            run = np.maximum.accumulate(np.where(np.diff(at[same], prepend=-2) > 1, np.arange(len(same)), 0))
+            other = same[(np.arange(len(same)) - run) % 2 == 1]
+            at, rule = np.delete(at, other), np.delete(rule, other)
         symbols[at] = first + rule
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
@@ -154,13 +157,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         number = TaskContext.get().partitionId() << 32
         ids: list[np.ndarray] = []
         names: list[int | None] = []
+        texts: list[str | None] = []  # not yet encoded; a word in many of them is looked up once
+        size = 0
         with encoding(definition.value) as own:
             for part in few_rows(batches, 500):
-                ids += own.encode(part.column("text").to_pylist(), end)
+                texts += part.column("text").to_pylist()
                 names += part.column("doc_id").to_pylist()
+                size += part.nbytes
+                if size < 2 * shard_ids:
+                    continue
+                ids += own.encode(texts, end)
+                texts, size = [], 0
                 if sum(map(len, ids)) >= shard_ids:
                     yield shard(number, own.size, names, ids)
                     ids, names, number = [], [], number + 1
+            ids += own.encode(texts, end)
             if ids:
                 yield shard(number, own.size, names, ids)
 

@@ -3,6 +3,7 @@
 Byte-level tokenizers never join a token across a space or line break that a
 visible character follows, so texts are cut before it, each different piece is
 encoded once, and the ids are joined again.  The result is that of encoding the whole text.
+Arrow cuts the texts, numbers the pieces and joins the ids, so Python sees a piece once a batch.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from martworks.llm.columns import give_back
 
-_CUT = re.compile(r" (?=\S)|(?=\n\S)")
-_BLANKS = re.compile(r"[ \n](?!\S)")
+_BLANK = re.compile(r"(?!\n?\S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Every byte-level tokenizer takes a run of these apart from a word before it.
 _MARKS = "!#$%&*+,./:;=?@^|~-"
 _WORD = re.compile(f"\n?[{_LETTERS}]+")
 #: Pieces that a task remembers: those used since the last turn, and as many older ones.
-_REMEMBERED = 250_000
-#: Pieces that the process keeps between tasks, some 10 MB.
-_KEPT = 50_000
+_REMEMBERED = 400_000
+#: Pieces that the process keeps between tasks, some 50 MB.
+_KEPT = 300_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -55,7 +57,8 @@ class _Pieces(dict):
     """Ids of pieces that follow a space, as bytes; encoded when first asked for.
     Words go straight to the tokenizer's model, once each, whatever marks follow
     them; everything else goes through all of the tokenizer.  A piece that starts
-    with a line break stands for itself, without a space."""
+    with a line break stands for itself, without a space.  One without a visible
+    character at its start belongs to the piece before it, and has None."""
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -68,9 +71,9 @@ class _Pieces(dict):
                 signs[byte] = sign
         self.tokenizer, self.model, self.signs = tokenizer, tokenizer.model, "".join(signs)
         self.space = signs[ord(" ")]
-        self.marks, self.older = _Marks(self._whole), {}
+        self.marks, self.older = _Marks(self.whole), {}
 
-    def _whole(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
@@ -85,17 +88,20 @@ class _Pieces(dict):
         self.clear()
 
     def shrink(self) -> None:
-        """Keep the pieces that were met first, which are frequent ones."""
-        self.older = dict(islice((self.older or self).items(), _KEPT))
+        """Keep the pieces that this task met first, which are frequent ones, and then older ones."""
+        self.older = dict(islice((self | self.older).items(), _KEPT))
         self.clear()
 
     def __missing__(self, piece: str) -> bytes:
         found = self.older.get(piece)
         if found is None:
-            if piece.isascii() and piece.isalpha():  # most of them
-                found = self._ids(self.space + piece)
-            elif not _WORD.fullmatch(word := piece.rstrip(_MARKS)):
-                found = self._whole(piece if piece.startswith("\n") else " " + piece)
+            word = piece.rstrip(_MARKS)
+            if word.isascii() and word.isalpha():  # most of them
+                found = self._ids(self.space + piece) if word == piece else self[word] + self.marks[piece[len(word):]]
+            elif _BLANK.match(piece):
+                return None
+            elif not _WORD.fullmatch(word):
+                found = self.whole(piece if piece.startswith("\n") else " " + piece)
             elif len(word) < len(piece):
                 found = self[word] + self.marks[piece[len(word):]]
             elif piece.startswith("\n"):
@@ -116,17 +122,41 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
         self.pieces = _Pieces(self.tokenizer)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text (a null is empty) with ``end`` after them."""
         if len(self.pieces) > _REMEMBERED:
             self.pieces.turn()
-        last, get, out = array("I", [end]).tobytes(), self.pieces.__getitem__, []
-        for text in texts:
-            text = text or ""
-            first, *rest = _CUT.split(text) if _BLANKS.search(text) else text.replace("\n", " \n").split(" ")
-            start = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
-            out.append(np.frombuffer(b"".join([start, *map(get, rest), last]), dtype="<u4"))
+        # An added token also ends the white space before it, so texts with one are not cut.
+        uncut = {i: self.pieces.whole(t) for i, t in enumerate(texts) if t and any(a in t for a in self.added)}
+        texts = [None if i in uncut else t for i, t in enumerate(texts)] if uncut else texts
+        cut = pc.split_pattern(pc.replace_substring(pc.fill_null(pa.array(texts, pa.large_string()), ""), "\n", " \n"), " ")
+        coded, starts = cut.values.dictionary_encode(), cut.offsets.to_numpy()
+        pieces, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        ids = list(map(self.pieces.__getitem__, pieces))
+        # The first piece of a text follows no space, and blank pieces belong to the one before them.
+        blank = pa.array(ids, pa.large_binary()).is_null().to_numpy(zero_copy_only=False)[at]
+        first = np.zeros(len(at) + 1, dtype=bool)
+        first[starts] = True
+        blank &= ~first[:-1]
+        whole = np.flatnonzero(first[:-1] | ~blank & np.append(blank[1:], False))
+        stops = np.flatnonzero(np.append(~blank, True))
+        stops = stops[np.searchsorted(stops, whole, side="right")]
+        joined = []
+        for i, stop in zip(whole.tolist(), stops.tolist()):
+            piece = pieces[at[i]] + "".join(p if p.startswith("\n") else " " + p for p in map(pieces.__getitem__, at[i + 1:stop]))
+            joined.append(self.pieces.whole(piece) if first[i] else self.pieces[piece])
+        at[whole] = np.arange(len(ids), len(ids) + len(joined))
+        ids += [*joined, b"", array("I", [end]).tobytes()]
+        at[blank] = len(ids) - 2
+        at = np.insert(at, starts[1:], len(ids) - 1)
+        found = pa.array(ids, pa.large_binary()).take(pa.array(at))
+        flat = np.frombuffer(found.buffers()[2], dtype="<u4")
+        ends = np.frombuffer(found.buffers()[1], dtype=np.int64)[starts + np.arange(len(starts))] // 4
+        out = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        for i, raw in uncut.items():
+            out[i] = np.append(np.frombuffer(raw, dtype="<u4"), out[i])
         return out
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from martworks.llm import curve_packing, repair_codec
-from martworks.llm.token_ids import Encoder, tokenizer_json
+from martworks.llm.token_ids import Encoder, encoding, tokenizer_json
 from martworks.session import short_batches
 
 TEXTS = [None, "", " ", "a", "a  b \n c\t d  ", "\n\n x\n  y", "It's 12 o'clock!! don't", "é ü  z  w", "ab " * 3000,
@@ -34,6 +34,32 @@ def test_lines_and_marks_are_encoded_like_whole_texts(plain):
     assert "two.\nThree," not in own.pieces and "two" in own.pieces  # words are remembered without their lines
 
 
+def test_white_space_before_an_added_token_is_encoded_like_whole_texts(plain):
+    own = Encoder(tokenizer_json())
+    texts = ["a\n\n<|endoftext|>b", "a b", "  <|endoftext|>", "\n\n", "a \n\t b\n\n\nc  "]
+    assert [x.tolist() for x in own.encode(texts, 7)] == [own.tokenizer.encode(t, add_special_tokens=False).ids + [7] for t in texts]
+
+
+def test_a_repeated_word_is_looked_up_once(plain):
+    own, asked = Encoder(tokenizer_json()), []
+
+    class Asked(type(own.pieces)):
+        def __getitem__(self, piece):
+            asked.append(piece)
+            return super().__getitem__(piece)
+
+    own.pieces = Asked(own.tokenizer)
+    own.encode(["one two " * 100 + "end"] * 5, 7)
+    assert sorted(asked) == ["end", "one", "two"]
+
+
+def test_words_of_every_task_are_remembered(plain):
+    for word in ("first", "second", "third"):
+        with encoding(tokenizer_json()) as own:
+            own.encode([f"the {word}"], 7)
+    assert {"first", "second", "third"} <= own.pieces.older.keys()
+
+
 def test_encoding_hands_few_texts_at_once_to_python(spark, plain, scratch, monkeypatch):
     name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
     before, write = spark.conf.get(name), DataFrameWriter.parquet
