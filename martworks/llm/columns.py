@@ -60,6 +60,20 @@ def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
     give_back()
 
 
+def many_bytes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``least`` bytes or somewhat more; the last may be smaller."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= least:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, size = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def give_back() -> None:
     """Return unused memory to the system.  Spark keeps the Python processes of
     finished tasks for later ones, maybe of stages that need no Python."""

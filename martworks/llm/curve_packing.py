@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import few_rows, give_back
+from martworks.llm.columns import few_rows, give_back, many_bytes
 from martworks.llm.token_ids import encoding, tokenizer_json
 from martworks.session import new_run_dir, short_batches
 from martworks.sources.tables import read_table
@@ -67,7 +67,7 @@ def encode_documents(docs: DataFrame, path: str, tokenizer: str | None = None, e
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with encoding(definition.value) as own:
             direction = np.random.default_rng(0).standard_normal((own.size, DIMENSIONS), dtype=np.float32)
-            for part in few_rows(batches, 500):
+            for part in many_bytes(few_rows(batches, 500), 4_000_000):
                 ids = own.encode(part.column("text").to_pylist(), end)
                 sizes = np.array([len(x) for x in ids])
                 vectors = np.add.reduceat(direction[np.concatenate(ids)], np.cumsum(sizes) - sizes, axis=0)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martworks.llm.columns import few_rows
+from martworks.llm.columns import few_rows, many_bytes
 from martworks.llm.token_ids import encoding, tokenizer_json
 from martworks.session import new_run_dir, short_batches
 from martworks.sources.tables import read_table
@@ -157,21 +157,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         number = TaskContext.get().partitionId() << 32
         ids: list[np.ndarray] = []
         names: list[int | None] = []
-        texts: list[str | None] = []  # not yet encoded; a word in many of them is looked up once
-        size = 0
         with encoding(definition.value) as own:
-            for part in few_rows(batches, 500):
-                texts += part.column("text").to_pylist()
+            for part in many_bytes(few_rows(batches, 500), 2 * shard_ids):
+                ids += own.encode(part.column("text").to_pylist(), end)
                 names += part.column("doc_id").to_pylist()
-                size += part.nbytes
-                if size < 2 * shard_ids:
-                    continue
-                ids += own.encode(texts, end)
-                texts, size = [], 0
                 if sum(map(len, ids)) >= shard_ids:
                     yield shard(number, own.size, names, ids)
                     ids, names, number = [], [], number + 1
-            ids += own.encode(texts, end)
             if ids:
                 yield shard(number, own.size, names, ids)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from martworks.llm import curve_packing, repair_codec
+from martworks.llm.columns import many_bytes
 from martworks.llm.token_ids import Encoder, encoding, tokenizer_json
 from martworks.session import short_batches
 
@@ -53,6 +54,11 @@ def test_a_repeated_word_is_looked_up_once(plain):
     assert sorted(asked) == ["end", "one", "two"]
 
 
+def test_small_batches_are_joined():
+    batches = [pa.RecordBatch.from_pydict({"n": [i]}) for i in range(7)]
+    assert [b.column("n").to_pylist() for b in many_bytes(iter(batches), 24)] == [[0, 1, 2], [3, 4, 5], [6]]
+
+
 def test_words_of_every_task_are_remembered(plain):
     for word in ("first", "second", "third"):
         with encoding(tokenizer_json()) as own:
