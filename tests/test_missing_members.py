@@ -47,6 +47,13 @@ def test_links_cover_all_orders_and_replays_add_nothing(spark, scratch):
     assert {k: kinds.count(k) for k in kinds} == {"order_user": 2, "order_product": 3, "product_category": 3, "product_restaurant": 1}
 
 
+def test_links_of_lines_are_hashed_after_repeats_are_gone(spark):
+    staged = spark.createDataFrame([], "object_id long, object_type string, sent_dttm timestamp, payload string")
+    for kind, rows in order_stream.order_vault_links(staged).items():
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert kind == "order_user" or "md5" not in plan.partition("Aggregate")[2].partition("\n")[2]
+
+
 def test_day_extract_returns_rows_without_a_key(spark, scratch):
     rows = spark.createDataFrame([(None, 1, 2, 430, "NO", "done", "sale", 100), ("op", None, None, None, None, None, None, None)],
                                  "operation_id string, account_number_from long, account_number_to long, currency_code short, country string, "

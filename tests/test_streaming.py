@@ -91,6 +91,24 @@ def test_order_counters_are_exact_across_replays_changes_and_restart(spark, scra
     assert sorted(r.order_key for r in spark.read.parquet(f"{wh}/topic_cdm_events").collect()) == [1, 2, 3]
 
 
+def test_a_batch_of_orders_works_out_its_rows_once(spark, scratch, monkeypatch):
+    from martworks.streaming.state_tables import StateTable
+
+    written, split = [], []
+    write, lines = StateTable._write, order_stream.closed_lines_with_time
+    monkeypatch.setattr(StateTable, "_write", lambda self, rows, path, *more: (written.append(path), write(self, rows, path, *more)))
+    monkeypatch.setattr(order_stream, "closed_lines_with_time", lambda *a: (split.append(1), lines(*a))[1])
+    t = dt.datetime(2024, 4, 1, 10, 0, tzinfo=UTC)
+    schema = "object_id long, object_type string, sent_dttm timestamp, payload string"
+    topic, wh, ckpt = (os.path.join(scratch, n) for n in ("topic", "wh", "ckpt"))
+    _land(spark, [(1, "order", t, _order(1, "CLOSED", [("p1", "soup"), ("p2", None)]))], schema, topic)
+    _run(order_stream.run_order_counters(stream_read(spark, "parquet", {}, spark.read.parquet(topic).schema, topic), wh, ckpt, {"availableNow": True}))
+    assert len(split) == 1
+    # Writing the table of newest orders drops the persisted changes, which come from it.
+    assert [p.split("/")[-2] for p in written] == ["user_category_counters", "user_product_counters", "newest_orders"]
+    assert sorted((r.category_name, r.order_cnt) for r in order_stream.read_counters(spark, wh).fillna("none").collect()) == [("none", 1), ("soup", 1)]
+
+
 def test_order_versions_are_found_by_a_join_and_again_on_a_retry(spark, scratch):
     from martworks.streaming.state_tables import StateTable
 
