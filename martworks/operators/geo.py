@@ -44,6 +44,19 @@ def _neighbour_cells(lat: Column, lon: Column, size_km: float) -> Column:
     ])
 
 
+def _within_reach(x: Column, y: Column, z: Column, cell: Column, size_km: float) -> Column:
+    """Whether a point of the sphere at most ``size_km`` from (x, y, z) can lie
+    in ``cell``: the cube must come that near and must hold some of the surface.
+    A millimetre is added for rounding."""
+    gap = centre = F.lit(0.0)
+    for p, c in ((x, cell["cx"]), (y, cell["cy"]), (z, cell["cz"])):
+        low = c * F.lit(size_km)
+        off, middle = F.greatest(low - p, p - low - size_km, F.lit(0.0)), low + size_km / 2
+        gap, centre = gap + off * off, centre + middle * middle
+    half_diagonal = 0.8661 * size_km
+    return (gap <= (size_km * (1 + 1e-6) + 1e-6) ** 2) & (F.abs(F.sqrt(centre) - EARTH_RADIUS_KM) <= half_diagonal + 1e-6)
+
+
 def nearest_place(points: DataFrame, places: DataFrame, lat: str = "lat", lon: str = "lon",
                   place_id: str = "id", place_lat: str = "lat", place_lon: str = "lng",
                   out_id: str = "place_id", out_distance: str = "distance_km",
@@ -131,17 +144,25 @@ def radius_join(left: DataFrame, right: DataFrame, km: float, left_lat: str = "l
                 extra_keys: list[tuple[str, str]] | None = None) -> DataFrame:
     """All pairs (left row, right row) at most ``km`` apart by haversine.
 
-    The right side is copied into the 27 cubes of side ``km`` around it and
-    equi-joined on the left side's own cube (plus any ``extra_keys`` pairs of
-    equal columns), then filtered by exact distance.  Each pair is found
+    The right side is copied into the cubes of side ``km`` around it that a
+    match can lie in (about half of 27) and equi-joined on the left side's own
+    cube (plus any ``extra_keys`` pairs of equal columns), then filtered by
+    exact distance.  Each pair is found
     exactly once; rows without coordinates never match.  Column names of the
     two sides must not clash.
     """
     size = max(float(km), 1e-6)
     l = left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull()) \
         .withColumn("_cell", _cell(F.col(left_lat), F.col(left_lon), size))
+    # The steps to the 27 cubes are constants and the point's place is a column,
+    # or the place would be worked out again for every cube.
+    x, y, z = sphere_xyz(F.col(right_lat), F.col(right_lon))
+    steps = F.array(*[F.struct(*[F.lit(d).alias(c) for d, c in zip(offset, ("cx", "cy", "cz"))]) for offset in _OFFSETS])
     r = right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull()) \
-        .withColumn("_cell", F.explode(_neighbour_cells(F.col(right_lat), F.col(right_lon), size)))
+        .withColumns({"_x": x, "_y": y, "_z": z, "_own": _cell(F.col(right_lat), F.col(right_lon), size)}) \
+        .withColumn("_step", F.explode(steps)) \
+        .withColumn("_cell", F.struct(*[(F.col(f"_own.{c}") + F.col(f"_step.{c}")).alias(c) for c in ("cx", "cy", "cz")])) \
+        .where(_within_reach(F.col("_x"), F.col("_y"), F.col("_z"), F.col("_cell"), size)).drop("_x", "_y", "_z", "_own", "_step")
     cond = l["_cell"] == r["_cell"]
     for lk, rk in extra_keys or []:
         cond = cond & (l[lk] == r[rk])

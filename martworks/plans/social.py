@@ -60,8 +60,7 @@ def user_current_city(events: DataFrame, cities: DataFrame) -> DataFrame:
     located = _messages(events).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         _ev("message_from").alias("user_id"), "date", parse_timestamp(_ev("datetime")).alias("event_ts"),
         _ev("message_id").alias("message_id"), F.col("lat").alias("last_lat"), F.col("lon").alias("last_lon"))
-    last = latest_per_key(located, ["user_id"], ["date", "event_ts", "message_id", "last_lat", "last_lon"],
-                          ["last_lat", "last_lon"])
+    last = latest_per_key(located, ["user_id"], ["date", "event_ts", "message_id"], ["last_lat", "last_lon"])  # ties: the greater position
     return label_city(last, cities, "last_lat", "last_lon").select(
         "user_id", F.col("city_id").alias("act_city"), "last_lat", "last_lon")
 
@@ -261,7 +260,8 @@ def friend_suggestions(events: DataFrame, cities: DataFrame, km: float = 1.0, mi
     The grid join also matches on the channel, so only users in neighbouring
     cells who share a channel are ever paired; pairs are then counted by
     shared channels, known contacts are removed with an anti-join, and the
-    survivors are labelled.
+    survivors are labelled.  Both orders of a pair agree in all of this, so
+    only the one with the smaller user first is carried until the end.
     """
     city = cities_parse(cities)
     positions = user_current_city(events, city).select("user_id", "last_lat", "last_lon")
@@ -272,21 +272,23 @@ def friend_suggestions(events: DataFrame, cities: DataFrame, km: float = 1.0, mi
     right = located.select(F.col("user_id").alias("user_right"), F.col("last_lat").alias("r_lat"),
                            F.col("last_lon").alias("r_lon"), F.col("channel").alias("r_channel"))
     close = radius_join(left, right, km, "l_lat", "l_lon", "r_lat", "r_lon", extra_keys=[("l_channel", "r_channel")])
-    shared = close.where(F.col("user_left") != F.col("user_right")).groupBy("user_left", "user_right").agg(
-        F.count_distinct("l_channel").alias("_shared"),
-        F.first("l_lat").alias("l_lat"), F.first("l_lon").alias("l_lon"),
-        F.first("r_lat").alias("r_lat"), F.first("r_lon").alias("r_lon"))
+    pairs = close.where(F.col("user_left") < F.col("user_right")).select(
+        "user_left", "user_right", ((F.col("l_lat") + F.col("r_lat")) / 2).alias("mid_lat"),
+        ((F.col("l_lon") + F.col("r_lon")) / 2).alias("mid_lon"))
+    # A user has each channel once, so a pair has one row per shared channel.
+    shared = pairs.groupBy("user_left", "user_right").agg(
+        F.count(F.lit(1)).alias("_shared"), F.first("mid_lat").alias("mid_lat"), F.first("mid_lon").alias("mid_lon"))
     candidates = shared.where(F.col("_shared") >= min_shared)
-    contacts = user_contact_edges(events)
+    contacts = user_contact_edges(events).where(F.col("user_id") < F.col("contact_id"))
     strangers = candidates.join(contacts, (candidates["user_left"] == contacts["user_id"])
                                 & (candidates["user_right"] == contacts["contact_id"]), "left_anti")
-    mid = strangers.select("user_left", "user_right", ((F.col("l_lat") + F.col("r_lat")) / 2).alias("mid_lat"),
-                           ((F.col("l_lon") + F.col("r_lon")) / 2).alias("mid_lon"))
-    zoned = label_city(mid, city, "mid_lat", "mid_lon")
+    zoned = label_city(strangers.drop("_shared"), city, "mid_lat", "mid_lon")
     zones = city.select(F.col("city_id").alias("zone_id"), "timezone")
     stamp = timestamp_literal(now) if now is not None else F.current_timestamp()
+    orders = F.array(*[F.struct(F.col(a).alias("user_left"), F.col(b).alias("user_right"))
+                       for a, b in (("user_left", "user_right"), ("user_right", "user_left"))])
     return zoned.select("user_left", "user_right", F.col("city_id").alias("zone_id")).join(zones, "zone_id", "left") \
-        .select("user_left", "user_right", "zone_id", "timezone", stamp.alias("processed_dttm"))
+        .select(F.inline(orders), "zone_id", "timezone", stamp.alias("processed_dttm"))
 
 
 def geo_events_quality(events: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
+import datetime as dt
 import math
 import random
 
 from pyspark.sql import functions as F
 
+from martworks.operators import geo
 from martworks.operators.geo import nearest_place, radius_join
 
 
@@ -44,6 +46,22 @@ def test_radius_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_radius_join_copies_points_only_where_a_match_can_lie(spark):
+    rnd = random.Random(5)
+    pts = [(i, math.degrees(math.asin(rnd.uniform(-1, 1))), rnd.uniform(-180, 180)) for i in range(2000)]
+    # A neighbour just inside the radius in every direction, and just outside it.
+    near = [(i, la + math.degrees(d / 6371.0) * math.cos(i), lo + math.degrees(d / 6371.0) * math.sin(i) / math.cos(math.radians(la)))
+            for i, la, lo in pts for d in (0.9999, 1.0001)]
+    left = spark.createDataFrame(near, "a long, la double, lo double")
+    right = spark.createDataFrame(pts + [(-1, float("nan"), 0.0)], "b long, ra double, ro double")
+    joined = radius_join(left, right, 1.0, "la", "lo", "ra", "ro")
+    at = {p[0]: p for p in pts}
+    assert sorted((r.a, r.b, r.la) for r in joined.collect()) == sorted((i, i, la) for i, la, lo in near if _hav(la, lo, *at[i][1:]) <= 1.0)
+    x, y, z = geo.sphere_xyz("ra", "ro")
+    cells = right.where("b >= 0").withColumns({"x": x, "y": y, "z": z, "cell": F.explode(geo._neighbour_cells(F.col("ra"), F.col("ro"), 1.0))})
+    assert cells.where(geo._within_reach(F.col("x"), F.col("y"), F.col("z"), F.col("cell"), 1.0)).count() < 16 * len(pts)
+
+
 def test_nearest_place_literal_and_grid_agree(spark):
     rnd = random.Random(3)
     places = [(i, rnd.uniform(-60, 60), rnd.uniform(-180, 180)) for i in range(1, 60)] + [(99, 89.95, 10.0)]
@@ -58,3 +76,22 @@ def test_nearest_place_literal_and_grid_agree(spark):
             continue
         want.add((pid, min(places, key=lambda c: (_hav(la, lo, c[1], c[2]), c[0]))[0]))
     assert literal == want and grid == want
+
+
+def test_both_orders_of_friends_come_from_one_reading(spark):
+    from martworks.plans import social
+
+    # made-up events for the test: 1, 2 and 3 stand together and follow channel 7 (1 and 2 also 8); 1 has written to 3
+    event = "struct<message_id:long,message_from:long,message_to:long,user:long,subscription_channel:long,datetime:string>"
+    said = lambda i, a, b: ("message", (i, a, b, None, None, "2024-04-01 10:00:00"), 10.0, 20.0, dt.date(2024, 4, 1))
+    follows = lambda user, channel: ("subscription", (None, None, None, user, channel, None), None, None, dt.date(2024, 4, 1))
+    events = spark.createDataFrame([said(1, 1, 3), said(2, 2, 9), said(3, 3, 9), said(4, 2, 2), said(5, None, 3), said(6, 4, None),
+                                    *[follows(u, 7) for u in (1, 2, 3, 3, None)], follows(1, 8), follows(2, 8), follows(4, None)],
+                                   f"event_type string, event {event}, lat double, lon double, date date")
+    cities = spark.createDataFrame([("1", "Here", "10,0", "20,0", "Australia/Sydney")], "id string, city string, lat string, lng string, timezone string")
+    found = lambda n: sorted((r.user_left, r.user_right, r.zone_id) for r in social.friend_suggestions(events, cities, min_shared=n).collect())
+    assert found(1) == [(1, 2, 1), (2, 1, 1), (2, 3, 1), (3, 2, 1)]
+    assert found(2) == [(1, 2, 1), (2, 1, 1)]
+    edges = social.user_contact_edges(events)
+    assert sorted(edges.collect()) == [(1, 3), (2, 2), (2, 9), (3, 1), (3, 9), (9, 2), (9, 3)]
+    assert "Union" not in edges._jdf.queryExecution().optimizedPlan().toString()
