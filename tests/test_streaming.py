@@ -52,6 +52,23 @@ def test_campaign_dedupe_keeps_first_by_offset_across_restart(spark, scratch):
     assert rows == {("r1", "c1"): (0, 3), ("r3", "c3"): (1, 1)}
 
 
+def test_campaigns_created_long_before_others_are_kept_without_state_in_python(spark, scratch):
+    t0 = dt.datetime(2024, 4, 1, 12, 0, tzinfo=UTC)
+    at = lambda hours: t0 + dt.timedelta(hours=hours)
+    batches = [[(0, 1, at(5), _campaign("r1", "c1", int(at(5).timestamp()))), (None, 0, at(5), _campaign("r1", "c1", int(at(5).timestamp())))],
+               [(0, 3, at(5), _campaign("r1", "c2", int(at(5).timestamp())))],
+               [(0, i, at(0), _campaign("r2", "c1", int(at(0).timestamp()))) for i in (9, 8, 8)] + [(0, 0, at(0), _campaign("r1", "c1", int(at(0).timestamp())))]]
+    topic, out, ckpt = (os.path.join(scratch, n) for n in ("topic", "out", "ckpt"))
+    for rows in batches:
+        _land(spark, rows, promos.MESSAGE_SCHEMA, topic)
+        stream = stream_read(spark, "parquet", {}, promos.MESSAGE_SCHEMA, topic)
+        _run(promos.run_campaign_dedupe(stream, out, ckpt, {"availableNow": True}))
+    kept = sorted((r.restaurant_id, r.adv_campaign_id, r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert kept == [("r1", "c1", 0, 1), ("r1", "c2", 0, 3), ("r2", "c1", 0, 8)]
+    assert len([f for f in os.listdir(out) if f.startswith("batch_id=")]) == len(batches)
+    assert "WithState" not in promos.deduped_campaign_stream(stream)._jdf.queryExecution().analyzed().toString()
+
+
 def _order(oid, status, products, user="u1"):
     # made-up order payload for the test
     return json.dumps({"id": oid, "date": "2024-04-01 10:00:00", "cost": 10, "payment": 10, "status": status,
